@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from tests.sample_rows import FREE, app, connection, frame, week
 from weektally.master.tokens import TokenTable
-from weektally.sinks.load_table import LoadTable
+from weektally.sinks.load_table import MAX_FOLDERS, LoadTable
 from weektally.storage import Folder
 from weektally.trends.history import ReportHistory
 
@@ -21,19 +21,33 @@ def add_up(rows):
 
 @pytest.fixture
 def table(spark, tmp_path) -> LoadTable:
-    table = LoadTable(spark, str(tmp_path), SCHEMA, F.col("key"))
-    table.merge("first", spark.createDataFrame([(1, 10), (2, 20), (None, 5)], SCHEMA), add_up)
+    table = LoadTable(spark, str(tmp_path), SCHEMA, F.col("key"), add_up)
+    table.add("first", spark.createDataFrame([(1, 10), (2, 20), (None, 5)], SCHEMA))
     return table
 
 
 def test_a_load_rewrites_only_its_partitions_and_counts_once(spark, table):
     untouched = table.read(["2"]).inputFiles()
     for _ in range(2):
-        table.merge("the-second", spark.createDataFrame([(1, 1), (None, 1), (3, 1)], SCHEMA), add_up)
+        table.add("the-second", spark.createDataFrame([(1, 1), (None, 1), (3, 1)], SCHEMA))
     assert rows_of(table.read()) == [(None, 6), (1, 11), (2, 20), (3, 1)]
     assert table.read(["2"]).inputFiles() == untouched
     assert table.loads() == ["first", "the-second"]
-    assert sorted(Path(path).name for path in table.unused_paths()) == ["part=1", "part=none"]
+    assert {Path(path).name for path in table.unused_paths()} == {"part=1", "part=none"}
+
+
+def test_small_updates_wait_beside_a_large_partition_until_they_pile_up(spark, tmp_path):
+    table = LoadTable(spark, str(tmp_path), SCHEMA, F.lit(0), add_up)
+    table.add("large", spark.range(200_000).selectExpr("int(id) AS key", "id AS amount"))
+    large = set(table.read().inputFiles())
+    update = spark.range(1).selectExpr("0 AS key", "1L AS amount")
+    table.add("1", update)
+    assert large < set(table.read().inputFiles())
+    assert rows_of(table.read().where("key < 2")) == [(0, 1), (1, 1)]
+    for load in range(2, MAX_FOLDERS):
+        table.add(str(load), update)
+    assert large.isdisjoint(table.read().inputFiles())
+    assert rows_of(table.read().where("key < 2")) == [(0, MAX_FOLDERS - 1), (1, 1)]
 
 
 def test_a_load_that_dies_before_its_commit_is_invisible(spark, table, monkeypatch):
@@ -44,9 +58,9 @@ def test_a_load_that_dies_before_its_commit_is_invisible(spark, table, monkeypat
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
         patch.setattr(Folder, "rename", die)
-        table.merge("second", changes, add_up)
+        table.add("second", changes)
     assert rows_of(table.read()) == before
-    table.merge("second", changes, add_up)
+    table.add("second", changes)
     assert rows_of(table.read(["1"])) == [(1, 11)]
 
 

@@ -16,7 +16,7 @@ from weektally.operators.columns import (
     require_types,
 )
 from weektally.operators.components import connected_components
-from weektally.operators.hot_keys import mark_first, with_group_values
+from weektally.operators.hot_keys import keep_first, mark_first, with_group_values
 from weektally.operators.loads import split_by_arrival
 from weektally.operators.numbering import number_rows
 from weektally.operators.snapshots import weeks_with_history
@@ -57,13 +57,27 @@ def test_group_values_equal_a_window(skewed):
     assert rows_of(result.select("id", "low", "all")) == rows_of(expected)
 
 
-def test_one_row_per_group_is_first_even_among_copies(skewed):
+@pytest.mark.parametrize("hot_rows", [1000, 3000])
+def test_one_row_per_group_is_first_even_among_copies(skewed, hot_rows):
     rows = skewed.drop("id")
-    marked = mark_first(rows, ["key"], [F.desc("value")], "wins")
+    marked = mark_first(rows, ["key"], [F.desc("value")], "wins", hot_rows)
     assert rows_of(marked.where("wins").drop("wins")) == rows_of(rows.groupBy("key").max("value"))
     assert Counter(row[:2] for row in marked.collect()) == Counter(rows_of(rows))
 
 
+def test_a_hot_group_of_copies_is_marked_in_several_tasks(spark, many_tasks):
+    copies = spark.range(3000, numPartitions=6).selectExpr("id DIV 3000 AS key")
+    marked = mark_first(copies, ["key"], [], "wins", hot_rows=1000)
+    tasks = marked.groupBy(F.spark_partition_id(), "wins").count()
+    assert max(row["count"] for row in tasks.collect()) <= 1000
+
+
+def test_keeping_the_first_drops_rows_before_the_shuffle(skewed):
+    first = keep_first(skewed, ["key"], [F.desc("id")]).select("key", "id")
+    assert "row_number(), 1, Partial" in first._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(first) == rows_of(skewed.groupBy("key").max("id"))
+
+
 def least_reachable(links: list[tuple[int, int]]) -> dict[int, int]:
     neighbours = defaultdict(set)
     for one, other in links:

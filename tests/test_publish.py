@@ -1,7 +1,9 @@
+import os
 from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from tests.sample_rows import export_file, frame
 from weektally.delivery.publish import backlog_waves, catch_up, publish
@@ -28,6 +30,20 @@ def test_publishing_twice_leaves_one_copy_of_each_export(spark, places):
     assert held(places[0]) == sorted(file["body"] for file in FILES)
 
 
+def test_a_task_that_dies_halfway_leaves_one_copy_and_one_receipt_per_file(spark, places):
+    class Dying(FolderReceiver):
+        def send(self, path, content):
+            attempt = TaskContext.get().attemptNumber()
+            if content == b"b1" and attempt == 0:
+                os._exit(1)
+            return super().send(path, content)._replace(response=str(attempt))
+
+    target, receipts_dir = places
+    receipts = publish(frame(spark, "export_files", FILES).coalesce(1), Dying(target), receipts_dir)
+    assert receipts.select("ok", "response").collect() == [(True, "1")] * len(FILES)
+    assert held(target) == sorted(file["body"] for file in FILES)
+
+
 def test_reading_the_receipts_sends_nothing(spark, places):
     receipts = publish(frame(spark, "export_files", FILES[:1]), *places)
     Path(FolderReceiver(places[0]).location(FILES[0]["path"])).write_text("changed")

@@ -15,7 +15,7 @@ from weektally.functions.export_names import export_time
 from weektally.functions.measures import all_present
 from weektally.functions.text import ascii_lower, int_or_zero, null_if_empty
 from weektally.model import EXPORT_LAYOUT, MEASURES, REPORT_KEYS
-from weektally.session import materialize, work_folder
+from weektally.session import stage, work_folder
 from weektally.sinks.load_table import LoadTable
 from weektally.sources.tables import read_table
 
@@ -88,14 +88,18 @@ class ExportHistory:
     def ingest(self, files: DataFrame) -> None:
         """Take in the exports that are new or were written again; their earlier rows go.
 
-        The ledger is committed last, so a run that dies in between is simply repeated.
+        They are found without reading any body. The ledger is committed last, so a run that dies
+        in between is simply repeated.
         """
-        fresh = files.join(self._ledger.read(), ["path", "modified_at"], "left_anti")
+        if self._ledger.loads():
+            version = ["path", "modified_at"]
+            unseen = files.select(version).join(self._ledger.read(), version, "left_anti")
+            files = files.join(stage(unseen.select("path")), "path", "left_semi")
         rejected_body = F.when(F.col("reason").isNotNull(), F.col("body"))
-        parsed = materialize(parse_exports(fresh).withColumn("body", rejected_body))
+        parsed = stage(parse_exports(files).withColumn("body", rejected_body))
         load, keys = uuid.uuid4().hex, parsed.select("path", "exported_at")
         self._rows.replace(load, keys, typed_rows(parsed))
-        self._ledger.replace(load, keys, parsed.select(*keys.columns, "modified_at", "reason", "body"))
+        self._ledger.replace(load, keys, parsed.drop("places", "rows"))
 
     def rows(self) -> DataFrame:
         return self._rows.read()

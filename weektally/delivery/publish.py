@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from weektally.functions.export_names import export_time
 from weektally.functions.measures import is_success, or_zero
-from weektally.session import work_folder
+from weektally.session import stage, work_folder
 from weektally.sinks.load_table import bucket_of
 from weektally.sinks.receivers import Receiver
 from weektally.sinks.upload import deliver, held_copies, open_receiver, read_receipts
@@ -28,9 +28,15 @@ def publish(files: DataFrame, target: str | Receiver, receipts_dir: str) -> Data
 
 
 def pending_exports(files: DataFrame, attempts: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The exports that neither the uploader's log nor a receipt shows as delivered."""
-    delivered = attempts.where(is_success()).select("path").union(receipts.where("ok").select("path"))
-    return finished_exports(files).join(delivered.distinct(), "path", "left_anti")
+    """The exports that neither the uploader's log nor a receipt shows as delivered.
+
+    They are found by their paths alone. Unless the backlog is huge, no body is shuffled.
+    """
+    exports = finished_exports(files)
+    logged = attempts.where(is_success()).select("path")
+    delivered = logged.union(receipts.where("ok").select("path")).distinct()
+    pending = stage(exports.select("path").join(delivered, "path", "left_anti"))
+    return exports.join(pending, "path", "left_semi")
 
 
 def backlog_waves(
@@ -45,7 +51,8 @@ def backlog_waves(
     receiver = open_receiver(spark, target)
     pending = pending_exports(files, attempts, read_receipts(spark, receipts_dir))
     for wave in range(waves):
-        yield deliver(pending.where(bucket_of("path", buckets=waves) == wave), receiver, receipts_dir)
+        in_wave = bucket_of("path", buckets=waves) == wave
+        yield deliver(pending.where(in_wave), receiver, receipts_dir)
 
 
 def catch_up(

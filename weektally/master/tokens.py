@@ -53,17 +53,18 @@ class TokenTable:
     """A stored table in ``root`` with one current token per application, and its quarantine."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
-        schema = table_schema("apps")
-        by_app = bucket_of("app_id", buckets=buckets)
-        self._tokens = LoadTable(spark, f"{root}/tokens", f"{schema}, first_load int", by_app)
-        self._rejected = LoadTable(spark, f"{root}/rejected", f"{schema}, load int", F.col("load"))
+        columns, by_app = table_schema("apps"), bucket_of("app_id", buckets=buckets)
+        self._tokens = LoadTable(
+            spark, f"{root}/tokens", f"{columns}, first_load int", by_app, self._one_per_app
+        )
+        self._rejected = LoadTable(spark, f"{root}/rejected", f"{columns}, load int", F.col("load"))
 
     def apply(self, load: int, apps: DataFrame) -> None:
         """Merge a load. An older row never replaces a newer one, so loads may come in any order."""
         rejected = apps.where(~has_token()).withColumn("load", F.lit(load))
         accepted = apps.where(has_token()).withColumn("first_load", F.lit(load))
-        self._rejected.commit(str(load), rejected)
-        self._tokens.merge(str(load), self._one_per_app(accepted), self._one_per_app)
+        self._rejected.add(str(load), rejected)
+        self._tokens.add(str(load), accepted)
 
     def tokens(self) -> DataFrame:
         return self._tokens.read()

@@ -10,16 +10,15 @@ from weektally.functions.measures import is_live, or_zero
 from weektally.lifecycle.timelines import dated_rows
 from weektally.model import CONNECTION_KEYS
 from weektally.models.scorecard import Backtest, backtest
-from weektally.operators.hot_keys import with_group_values
 from weektally.operators.snapshots import WEEK, latest_week
-from weektally.session import materialize
+from weektally.session import stage
 from weektally.sources.tables import read_table
 
 BANDS = {
     "tier_lift": (0.6, 0.75, 0.95, 1.1, 1.5, 2.2, 3.5),
     "app_lift": (0.6, 0.75, 0.9, 1.1, 1.3, 1.6),
     "age_days": (0, 14, 28, 56, 112),
-    "account_apps": (2, 3, 5, 10),
+    "n_apps": (2, 3, 5, 10),
 }
 
 # A tier or application counts as average until it has had about this many losses.
@@ -81,15 +80,18 @@ def backtest_disconnects(connections: DataFrame) -> Backtest:
     Only outcomes that were known before that snapshot are learned from, and a case's features look
     no further than its own week.
     """
-    cases = materialize(weekly_cases(connections))
+    cases = stage(weekly_cases(connections))
     rates = loss_rates(cases.where(F.col("days_ago") > WEEK))
     usual_rate = median(rates.values() or [0.0])
     cases = cases.withColumn("teaches", F.col("week_end").isin(list(rates)))
-    features = materialize(
-        with_group_values(cases, ["account_id", "week_end"], "app_id", account_apps=(F.sum, F.lit(1)))
-        .join(past_lift(cases, "app_id", "app_lift", usual_rate), ["app_id", "week_end"])
-        .join(past_lift(cases, "tier", "tier_lift", usual_rate), ["tier", "week_end"])
-    )
+    facts = {
+        "account_id": cases.groupBy("account_id", "week_end").agg(F.count("*").alias("n_apps")),
+        "app_id": past_lift(cases, "app_id", "app_lift", usual_rate),
+        "tier": past_lift(cases, "tier", "tier_lift", usual_rate),
+    }
+    features = cases
+    for key, per_week in facts.items():
+        features = features.join(stage(per_week), [key, "week_end"])
     held_out = features.where(F.col("days_ago") == WEEK)
     return backtest(features.where("teaches"), held_out, CONNECTION_KEYS, BANDS, "risk", "lost")
 

@@ -16,7 +16,7 @@ from weektally.lifecycle.timelines import dated_rows
 from weektally.model import CONNECTION_KEYS
 from weektally.operators.numbering import number_rows
 from weektally.operators.snapshots import latest_week
-from weektally.session import materialize
+from weektally.session import materialize, stage
 from weektally.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -62,7 +62,7 @@ def find_segments(known: DataFrame, popularity: DataFrame, passes: int) -> DataF
             )
         )
         segments = (
-            known.join(materialize(votes), "app_id")
+            known.join(stage(votes), "app_id")
             .groupBy("account_id", "segment")
             .agg(F.sum("vote").alias("vote"), F.count("*").alias("n_known"))
             .groupBy("account_id")
@@ -80,7 +80,7 @@ def suggest(known: DataFrame, places: int = 5, passes: int = 2) -> tuple[DataFra
     ``known`` holds distinct pairs of ``account_id`` and ``app_id``.
     """
     n_accounts = max(known.select("account_id").distinct().count(), 1)
-    popularity = materialize(known.groupBy("app_id").agg((F.count("*") / n_accounts).alias("share")))
+    popularity = stage(known.groupBy("app_id").agg((F.count("*") / n_accounts).alias("share")))
     segments = find_segments(known, popularity, passes)
 
     prior = PRIOR_ACCOUNTS * F.col("share")

@@ -4,14 +4,11 @@ The method is from Kiveris et al., "Connected Components in MapReduce and Beyond
 few steps even for long chains, and the number of links never grows.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weektally.operators.hot_keys import with_group_values
-from weektally.session import work_folder
-from weektally.sinks.tables import write_table
+from weektally.session import stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,15 +18,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     cuts the lineage and gives Spark true sizes to plan the next step with.
     """
     one, other = links.columns
-    folder = work_folder(links.sparkSession, "components")
     links = links.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     )
-    for step in count():
-        links = write_table(links.distinct(), folder, f"step-{step}")
-        if _only_stars(links):
-            return links
-        links = _small_star(_large_star(links))
+    links = stage(links.distinct())
+    while not _only_stars(links):
+        links = stage(_small_star(_large_star(links)).distinct())
+    return links
 
 
 def _with_least_root(links: DataFrame) -> DataFrame:

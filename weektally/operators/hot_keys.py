@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 LANES = 4096
 
+# A group of up to this many rows is no burden for one task.
+HOT_ROWS = 100_000
+
 Reduction = tuple[Callable[[Column | str], Column], Column | str]
 
 
@@ -34,19 +37,36 @@ def with_group_values(
     return laned.join(per_group, [*keys, "_lane"]).drop("_lane")
 
 
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each group. Spark drops all but each task's first before the shuffle."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
 def mark_first(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    name: str,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Keep every row and add a flag ``name`` that is true for one row per group: its first.
 
-    Each input partition is a lane, so even identical rows are spread. Only the lanes' winners then
-    meet. All columns break ties, so a task that is run again picks the same winner.
+    A count on the keys' hashes tells whether any group has more than ``hot_rows``. If not, the rows
+    are shuffled once. If so, each input partition is a lane, which spreads even identical rows, and
+    only the lanes' winners meet in a second shuffle. Either way the result is in ranges of
+    ``keys``. All columns break ties, so a task that is run again picks the same winner.
     """
-    ranking = [*order, *rows.columns]
-    wins = F.row_number().over(Window.partitionBy(*keys, "_lane").orderBy(*ranking)) == 1
-    return (
-        rows.withColumn("_lane", F.spark_partition_id())
-        .withColumn("_lane", F.when(~wins, F.col("_lane")))
-        .withColumn(name, F.col("_lane").isNull() & wins)
-        .drop("_lane")
-    )
+    lane = F.col("_lane")
+    ranking = Window.partitionBy(*keys, lane).orderBy(*order, *rows.columns)
+    wins = F.row_number().over(ranking) == 1
+    sizes = rows.groupBy(F.xxhash64(*keys)).count()
+    if sizes.where(F.col("count") > hot_rows).isEmpty():
+        laned = rows.withColumn("_lane", F.lit(None).cast("int")).repartitionByRange(*keys)
+    else:
+        laned = (
+            rows.withColumn("_lane", F.spark_partition_id())
+            .withColumn("_lane", F.when(~wins, lane))
+            .repartitionByRange(*keys, lane)
+        )
+    return laned.withColumn(name, lane.isNull() & wins).drop("_lane")

@@ -33,9 +33,10 @@ def judge_rows(connections: DataFrame) -> DataFrame:
 def clean_load(connections: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Replace the tables ``clean``, stored by week, and ``quarantine`` in ``folder``; return both."""
     judged, kept = materialize(judge_rows(connections)), F.col("outcome") == "kept"
+    clean, others = judged.where(kept).drop("outcome"), judged.where(~kept)
     return (
-        write_table(judged.where(kept).drop("outcome"), folder, "clean", ["week_end"]),
-        write_table(judged.where(~kept), folder, "quarantine", ["outcome"]),
+        write_table(clean, folder, "clean", ["week_end"], gather=False),
+        write_table(others, folder, "quarantine", ["outcome"]),
     )
 
 

@@ -54,6 +54,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """``materialize`` as a Parquet table, for the side of a join that is usually small.
+
+    Spark then knows its true size when it plans the join. It broadcasts the table if that is under
+    the session's threshold, without ever shuffling the other side, and joins by shuffle otherwise.
+    """
+    path = work_folder(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def time_limit(spark: SparkSession, seconds: float) -> Iterator[None]:
     """Cancel the block's Spark jobs and raise ``TimeoutError`` after ``seconds``; 0 is no limit."""

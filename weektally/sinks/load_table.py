@@ -1,9 +1,8 @@
 """A Parquet table that takes loads one at a time, each exactly once.
 
 Overwriting Parquet in place loses data if the job dies halfway, and cannot tell whether a load is
-in already. Here a load writes the partitions that it changes into a new folder, then commits a
-small list of the folders that make up each partition. Readers follow the newest list. There must be
-only one writer at a time.
+in already. Here a load writes to new folders only, and then commits a small list of the folders
+that make up each partition. Readers follow the newest list. There must be one writer at a time.
 """
 
 import json
@@ -13,12 +12,19 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weektally.session import materialize
 from weektally.sources.tables import empty_table
 from weektally.storage import Folder
 
 DEFAULT_BUCKETS = 8
 
+# A partition is rewritten once it is spread over this many folders, or once the updates waiting
+# beside it reach this share of its size.
+MAX_FOLDERS = 16
+MAX_WAITING_SHARE = 0.1
+
+# The folders of each partition, oldest first, with their sizes in bytes.
+Contents = dict[str, dict[str, int]]
+
 
 def bucket_of(*keys: str, buckets: int = DEFAULT_BUCKETS) -> Column:
     """A partitioning by hash. A bucket is the unit of rewriting; many tasks can share one."""
@@ -26,20 +32,31 @@ def bucket_of(*keys: str, buckets: int = DEFAULT_BUCKETS) -> Column:
 
 
 class LoadTable:
-    """The table in ``root``. ``partition`` gives each row's date or bucket number."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: str, partition: Column):
-        self._spark, self._root, self._schema = spark, root, schema
+    """The table in ``root``.
+
+    :param partition: each row's date or bucket number.
+    :param combine: for a table with a key, reduces rows to one per key. It must be able to take its
+        own results as input. Without it, loads are appended.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        partition: Column,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ):
+        self._spark, self._schema, self._combine = spark, schema, combine
         self._partition = F.coalesce(partition.cast("string"), F.lit("none"))
-        self._commits = Folder(spark, f"{root}/commits")
+        self._data, self._commits = Folder(spark, f"{root}/data"), Folder(spark, f"{root}/commits")
 
     def loads(self) -> list[str]:
         """The names of the applied loads, oldest first."""
         return [name.partition("-")[2].removesuffix(".json") for name in self._commit_names()]
 
     def partitions(self) -> list[str]:
-        """All partitions that a load has written or emptied."""
-        return sorted(self._folders())
+        return sorted(self._contents())
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into: at most one per date or bucket."""
@@ -47,67 +64,84 @@ class LoadTable:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table, or some of its partitions, as of the last finished load."""
-        folders = self._folders()
-        paths = [
-            f"{self._root}/data/{folder}/part={name}"
-            for name in (folders if partitions is None else partitions)
-            for folder in folders.get(name, [])
-        ]
-        if not paths:
-            return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        contents = self._contents()
+        return self._read(contents, contents if partitions is None else partitions)
+
+    def add(self, load: str, rows: DataFrame, opening: Iterable[str] = ()) -> None:
+        """Insert new keys and update known ones, unless ``load`` is in already.
 
-    def merge(
-        self, load: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Upsert: ``combine`` reduces the stored and the changed rows to one row per key."""
-        if load not in self.loads():
-            changes = materialize(changes)
-            touched = self.partitions_of(changes)
-            self.commit(load, combine(self.read(touched).unionByName(changes)), touched)
+        Partitions without new rows are not touched. An update that is small beside its partition
+        waits there and is applied on reading, so that the cost of a load follows the load's size
+        and not the table's. The partitions ``opening`` exist afterwards even if they are empty.
+        """
+        if self._has(load):
+            return
+        contents = {name: {} for name in opening} | self._contents()
+        for name, folders in self._write(self._combine(rows) if self._combine else rows).items():
+            contents[name] = contents.get(name, {}) | folders
+        if due := [name for name, folders in contents.items() if self._is_due(folders)]:
+            contents |= self._write(self._read(contents, due))
+        self._commit(load, contents)
 
     def replace(self, load: str, keys: DataFrame, rows: DataFrame) -> None:
-        """Drop the stored rows that match ``keys`` and put ``rows`` in their place."""
-        if load not in self.loads():
-            touched = self.partitions_of(keys)
-            kept = self.read(touched).join(keys, keys.columns, "left_anti")
-            self.commit(load, kept.unionByName(rows), touched)
-
-    def commit(self, load: str, rows: DataFrame, replacing: Iterable[str] = ()) -> None:
-        """Empty the partitions ``replacing`` and add ``rows``, unless ``load`` is in already."""
-        applied = self.loads()
-        if load in applied:
+        """Put ``rows`` in place of those that match ``keys``, unless ``load`` is in already."""
+        if self._has(load):
             return
+        contents, touched = self._contents(), self.partitions_of(keys)
+        kept = self._read(contents, touched).join(keys, keys.columns, "left_anti")
+        emptied = {name: {} for name in touched}
+        self._commit(load, contents | emptied | self._write(kept.unionByName(rows)))
+
+    def unused_paths(self) -> list[str]:
+        """Folders that were replaced or never committed, for the operator's own housekeeping."""
+        used = {folder for folders in self._contents().values() for folder in folders}
+        stored = (part for write in self._data.names() for part in self._written(write).values())
+        return [f"{self._data.uri}/{path}" for part in stored for path in part if path not in used]
+
+    def _has(self, load: str) -> bool:
         if "/" in load:
             raise ValueError(f"A load's name cannot hold a slash: {load!r}")
-        folder = uuid.uuid4().hex
-        path = f"{self._root}/data/{folder}"
+        return load in self.loads()
+
+    def _is_due(self, folders: dict[str, int]) -> bool:
+        settled, *waiting = folders.values() or [0]
+        outgrown = self._combine is not None and sum(waiting) > MAX_WAITING_SHARE * settled
+        return outgrown or len(folders) >= MAX_FOLDERS
+
+    def _read(self, contents: Contents, partitions: Iterable[str]) -> DataFrame:
+        settled, unsettled = [], []
+        for folders in (contents.get(name, {}) for name in partitions):
+            (unsettled if self._combine and len(folders) > 1 else settled).extend(folders)
+        rows = self._scan(settled)
+        return rows.unionByName(self._combine(self._scan(unsettled))) if unsettled else rows
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self._spark, self._schema)
+        paths = (f"{self._data.uri}/{folder}" for folder in folders)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame) -> Contents:
+        write = uuid.uuid4().hex
         parted = rows.withColumn("part", self._partition).hint("rebalance", "part")
-        parted.write.partitionBy("part").parquet(path)
+        parted.write.partitionBy("part").parquet(f"{self._data.uri}/{write}")
+        return self._written(write)
 
-        folders = self._folders() | {name: [] for name in replacing}
-        for name in self._partitions_in(folder):
-            folders.setdefault(name, []).append(folder)
-        self._commits.write_text(f"{folder}.draft", json.dumps(folders))
-        self._commits.rename(f"{folder}.draft", f"{len(applied):010d}-{load}.json")
+    def _written(self, write: str) -> Contents:
+        return {
+            name.removeprefix("part="): {f"{write}/{name}": self._data.size(f"{write}/{name}")}
+            for name in Folder(self._spark, f"{self._data.uri}/{write}").names()
+            if name.startswith("part=")
+        }
 
-    def unused_paths(self) -> list[str]:
-        """Folders that were replaced or never committed, for the operator's own housekeeping."""
-        folders = self._folders()
-        return [
-            f"{self._root}/data/{folder}/part={name}"
-            for folder in Folder(self._spark, f"{self._root}/data").names()
-            for name in self._partitions_in(folder)
-            if folder not in folders.get(name, [])
-        ]
-
-    def _partitions_in(self, folder: str) -> list[str]:
-        names = Folder(self._spark, f"{self._root}/data/{folder}").names()
-        return [name.removeprefix("part=") for name in names if name.startswith("part=")]
+    def _commit(self, load: str, contents: Contents) -> None:
+        draft = f"{uuid.uuid4().hex}.draft"
+        self._commits.write_text(draft, json.dumps(contents))
+        self._commits.rename(draft, f"{len(self._commit_names()):010d}-{load}.json")
 
     def _commit_names(self) -> list[str]:
         return [name for name in self._commits.names() if name.endswith(".json")]
 
-    def _folders(self) -> dict[str, list[str]]:
+    def _contents(self) -> Contents:
         names = self._commit_names()
         return json.loads(self._commits.read_text(names[-1])) if names else {}

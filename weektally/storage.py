@@ -9,27 +9,29 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        root = self._new_path(path)
-        self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self.uri: str = self._fs.makeQualified(root).toString()
+        self._root = self._new_path(path)
+        self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.uri: str = self._fs.makeQualified(self._root).toString()
 
     def _child(self, name: str):
         return self._new_path(f"{self.uri}/{name}")
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._root)
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
-    def sizes(self) -> dict[str, int]:
-        """The size in bytes of each entry, by name."""
-        root = self._new_path(self.uri)
-        entries = self._fs.listStatus(root) if self._fs.exists(root) else []
-        return {entry.getPath().getName(): entry.getLen() for entry in entries}
-
     def names(self) -> list[str]:
-        return sorted(self.sizes())
+        entries = self._fs.listStatus(self._root) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files of a subfolder."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
 
     def create(self) -> None:
-        self._fs.mkdirs(self._new_path(self.uri))
+        self._fs.mkdirs(self._root)
 
     def rename(self, name: str, new_name: str) -> None:
         if not self._fs.rename(self._child(name), self._child(new_name)):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weektally.delivery.publish import finished_exports
 from weektally.functions.export_names import base_name, export_time, folder_name
 from weektally.functions.measures import is_success
-from weektally.session import materialize, work_folder
+from weektally.session import stage, work_folder
 from weektally.sinks.load_table import DEFAULT_BUCKETS, LoadTable, bucket_of
 from weektally.sinks.receivers import Receiver
 from weektally.sinks.upload import RECEIPT_SCHEMA, held_copies, open_receiver, send_files
@@ -29,7 +29,7 @@ class ExportPublisher(StreamJob):
         return finished_exports(stream)
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        self._receipts.commit(load, send_files(batch, self.receiver))
+        self._receipts.add(load, send_files(batch, self.receiver))
 
     def receipts(self) -> DataFrame:
         return self._receipts.read()
@@ -60,8 +60,9 @@ class RunWatch(StreamJob):
     ):
         super().__init__(spark, root)
         self._within = F.make_dt_interval(mins=F.lit(within_minutes))
+        month = F.trunc(F.coalesce("run_at", "sent_at"), "month")
         bucket = bucket_of("run_id", buckets=buckets)
-        self._log = LoadTable(spark, f"{root}/log", self.log_schema, bucket)
+        self._log = LoadTable(spark, f"{root}/log", self.log_schema, month)
         self._alerts = LoadTable(spark, f"{root}/alerts", self.alert_schema, bucket)
 
     def prepare(self, runs: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -72,10 +73,11 @@ class RunWatch(StreamJob):
         return events.where(F.col("run_id").isNotNull())
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        self._log.commit(load, batch)
-        mentioned = materialize(batch.select("run_id").distinct())
-        stored = self._log.read(self._log.partitions_of(mentioned))
-        events = stored.join(mentioned, "run_id", "left_semi").distinct()
+        self._log.add(load, batch)
+        mentioned = stage(batch.select("run_id").distinct())
+        # Where ids rise with time, this range lets the scan skip the older part of the log.
+        in_range = F.col("run_id").between(*mentioned.agg(F.min("run_id"), F.max("run_id")).first())
+        events = self._log.read().where(in_range).join(mentioned, "run_id", "left_semi").distinct()
         self._alerts.replace(load, mentioned, self._unconfirmed(events))
 
     def alerts(self) -> DataFrame:

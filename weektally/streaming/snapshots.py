@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from weektally.functions.measures import sum_or_zero
 from weektally.lifecycle.timelines import dated_rows
 from weektally.model import CONNECTION_KEYS, MEASURES, REPORT_KEYS, table_schema
+from weektally.operators.hot_keys import keep_first
 from weektally.plans.report import build_report
 from weektally.session import work_folder
 from weektally.sinks.load_table import DEFAULT_BUCKETS, LoadTable, bucket_of
@@ -15,7 +16,7 @@ from weektally.streaming.replay import replay
 
 
 class LiveReport(StreamJob):
-    """Keeps the report on the newest week current. A batch rewrites that week's report alone."""
+    """Keeps the report on the newest week current. Rows of older weeks are not even read."""
 
     inputs = {"connections": "loaded_at"}
     schema = (
@@ -26,25 +27,26 @@ class LiveReport(StreamJob):
     def __init__(self, spark: SparkSession, root: str, apps: DataFrame):
         super().__init__(spark, root)
         self._apps = apps
-        self._table = LoadTable(spark, f"{root}/report", self.schema, F.col("week_end"))
+        self._table = LoadTable(
+            spark, f"{root}/report", self.schema, F.col("week_end"), self._add_up
+        )
 
     def apply(self, batch: DataFrame, load: str) -> None:
         (arrived,) = batch.agg(F.max("week_end").cast("string")).first()
         if arrived is None or any(arrived < week for week in self._table.partitions()):
             return
         rows = batch.where(F.col("week_end") == F.lit(arrived).cast("date"))
-        report = (
-            self._table.read([arrived])
-            .unionByName(build_report(rows, self._apps, per=["week_end"]))
-            .groupBy("week_end", *REPORT_KEYS)
-            .agg(*(F.sum(name).alias(name) for name in MEASURES))
-        )
-        # The week's partition is recorded even if it stays empty, which retires the week before.
-        self._table.commit(load, report, replacing=[arrived])
+        # The week's partition is opened even if it stays empty, which retires the week before.
+        self._table.add(load, build_report(rows, self._apps, per=["week_end"]), opening=[arrived])
 
     def report(self) -> DataFrame:
         return self._table.read(self._table.partitions()[-1:]).drop("week_end")
 
+    @staticmethod
+    def _add_up(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in MEASURES)
+        return rows.groupBy("week_end", *REPORT_KEYS).agg(*sums)
+
 
 class DistinctRows(StreamJob):
     """Appends the rows that it has not seen before, however long ago that would have been.
@@ -58,13 +60,15 @@ class DistinctRows(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._table = LoadTable(spark, f"{root}/rows", table_schema("connections"), F.col("week_end"))
+        schema = table_schema("connections")
+        self._table = LoadTable(spark, f"{root}/rows", schema, F.col("week_end"))
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        new = batch.dropDuplicates(self.identity)
-        seen = self._table.read(self._table.partitions_of(batch))
-        same = [new[name].eqNullSafe(seen[name]) for name in self.identity]
-        self._table.commit(load, new.join(seen, same, "left_anti"))
+        stored = self._table.read(self._table.partitions_of(batch))
+        seen = stored.select(*self.identity, F.lit(True).alias("seen"))
+        rivals = batch.unionByName(seen, allowMissingColumns=True)
+        first = keep_first(rivals, self.identity, [F.desc("seen"), "loaded_at"])
+        self._table.add(load, first.where(F.col("seen").isNull()).drop("seen"))
 
     def rows(self) -> DataFrame:
         return self._table.read()
@@ -82,16 +86,17 @@ class ConnectionStates(StreamJob):
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, root)
         bucket = bucket_of(*CONNECTION_KEYS, buckets=buckets)
-        self._table = LoadTable(spark, f"{root}/states", self.schema, bucket)
+        self._table = LoadTable(spark, f"{root}/states", self.schema, bucket, self._newest)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return dated_rows(stream).withColumn("first_week", F.col("week_end"))
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        self._table.merge(load, self._newest(batch), self._newest)
+        self._table.add(load, batch)
 
     def states(self) -> DataFrame:
-        return self._table.read().select(*CONNECTION_KEYS, "first_week", "week_end", "tier", "active")
+        columns = (*CONNECTION_KEYS, "first_week", "week_end", "tier", "active")
+        return self._table.read().select(*columns)
 
     @staticmethod
     def _newest(rows: DataFrame) -> DataFrame:
@@ -114,7 +119,8 @@ def stream_snapshot_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replay the snapshots into a table without repeats, and return its totals per week."""
     job = DistinctRows(spark, work_folder(spark, "distinct-rows"))
     replay(job, sf_dir)
-    return job.rows().groupBy("week_end").agg(
+    weeks = job.rows().groupBy("week_end")
+    return weeks.agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("account_id").alias("n_accounts"),
         sum_or_zero("active").alias("active_sum"),

@@ -26,13 +26,13 @@ class ReportHistory:
     """Totals per week, name and short id, stored by week in ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = LoadTable(spark, root, SCHEMA, F.col("week_end"))
+        self._table = LoadTable(spark, root, SCHEMA, F.col("week_end"), self._add_up)
 
     def apply(self, load: int, connections: DataFrame) -> None:
         """Add a load's rows to their weeks. Other weeks are not read, and a load counts once."""
         sums = tier_sums(connections.where(F.col("week_end").isNotNull()), KEYS)
         changes = sums.withColumns({"first_load": F.lit(load), "last_load": F.lit(load)})
-        self._table.merge(str(load), changes, self._add_up)
+        self._table.add(str(load), changes)
 
     def totals(self) -> DataFrame:
         return self._table.read()

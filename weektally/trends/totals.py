@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from weektally.functions.measures import all_present, in_reported_tier, is_live, sum_or_zero
 from weektally.operators.snapshots import WEEK
-from weektally.session import materialize
+from weektally.session import stage
 from weektally.sources.tables import read_table
 
 
@@ -49,7 +49,7 @@ def leading_apps(connections: DataFrame, places: int = 10) -> DataFrame:
     earlier place is found by counting the applications that were level with a leader or ahead.
     """
     board = ["week_end", "tier"]
-    totals = materialize(app_totals(connections, per=board).where(F.col("total") > 0))
+    totals = stage(app_totals(connections, per=board).where(F.col("total") > 0))
     place = F.row_number().over(Window.partitionBy(*board).orderBy(F.desc("total"), "app_id"))
     leaders = totals.withColumn("place", place).where(F.col("place") <= places)
 
@@ -59,10 +59,10 @@ def leading_apps(connections: DataFrame, places: int = 10) -> DataFrame:
         "app_id",
         F.struct((-F.col("total")).alias("behind"), "app_id").alias("standing"),
     )
-    rivals = week_before.select(*board, F.col("standing").alias("rival"))
+    leaders = stage(leaders.join(week_before, [*board, "app_id"], "left"))
     previous_places = (
-        leaders.join(week_before, [*board, "app_id"])
-        .join(rivals, board)
+        week_before.select(*board, F.col("standing").alias("rival"))
+        .join(leaders, board)
         .where(F.col("rival") <= F.col("standing"))
         .groupBy(*board, "app_id")
         .agg(F.count("*").cast("int").alias("previous_place"))
