@@ -137,8 +137,8 @@ def _apps(rng: random.Random) -> list[dict]:
 
 
 def _runs(rng: random.Random) -> list[dict]:
-    folders = ["out", "out/", "Out", "a b/\u00e4", "../up", "/", "", " ", "_x/[*]%41", "d" * 300, None]
-    timeouts = ["5", " -7\n", "+042", "2147483648", "-2147483648", "1.5", "\u00a03", "\x0b", "", None]
+    folders = ["out", "out/", "Out", "a b/\u00e4", "../up", "/", "", " ", "_x/[*]%41", "d" * 300]
+    timeouts = ["5", " -7\n", "+042", "2147483648", "-2147483648", "1.5", "\u00a03", "\x0b", ""]
     # The first time falls into the hour that summer time skips in New York.
     times = [datetime(2024, 3, 10, 2, 30), datetime(2023, 12, 31, 23, 59, 59), datetime(2024, 1, 1)]
     times += [datetime(2024, 1, 2, 13) + timedelta(days=5 * step) for step in range(14)]
@@ -147,8 +147,8 @@ def _runs(rng: random.Random) -> list[dict]:
             "run_id": run_id,
             "run_at": rng.choice(times) + timedelta(seconds=rng.choice([0, 0, 0.2, 0.999999])),
             "dsn": rng.choice(["DSN=made-up", "", " \t", "\u00a0", None]),
-            "out_dir": rng.choice(folders),
-            "timeout_text": rng.choice(timeouts),
+            "out_dir": rng.choice([*folders, None]),
+            "timeout_text": rng.choice([*timeouts, None]),
             "upload_url": rng.choice(["https://one.example", "https://two.example", "", None]),
         }
         for run_id in rng.sample(range(1000), 200)
@@ -159,7 +159,8 @@ def awkward_body(rng: random.Random) -> str:
     """A CSV file that is sound, saved again in another form, or damaged."""
     records = [HEADER.split(",")]
     for total in sorted(str(rng.randrange(-2, 120)) for _ in range(rng.randrange(5))):
-        records.append([rng.choice(AWKWARD_TEXTS), "007", rng.choice(["t", ""]), total, total, "", "0"])
+        name, token = rng.choice(AWKWARD_TEXTS), rng.choice(["t", ""])
+        records.append([name, "007", token, total, total, "", "0"])
     for _ in range(rng.choice([0, 0, 1, 1, 2])):
         change, row = rng.randrange(7), rng.choice(records)
         if change == 0:
@@ -184,16 +185,18 @@ def awkward_body(rng: random.Random) -> str:
         return field if plain else '"{}"'.format(field.replace('"', '""'))
 
     end = rng.choice(["\r\n", "\r\n", "\n", "\r\n\r\n"])
-    body = rng.choice(["", "", "\ufeff", "\n"]) + "".join(",".join(map(quote, r)) + end for r in records)
+    body = rng.choice(["", "", "\ufeff", "\n"])
+    body += "".join(",".join(map(quote, r)) + end for r in records)
     cut = rng.randrange(len(body))
-    return rng.choice([*[body] * 9, body.rstrip(), body[:cut], f'{body[:cut]}"{body[cut:]}', "", "\r\n"])
+    stray_quote = f'{body[:cut]}"{body[cut:]}'
+    return rng.choice([*[body] * 9, body.rstrip(), body[:cut], stray_quote, "", "\r\n"])
 
 
 def _files(rng: random.Random, runs: list[dict]) -> list[dict]:
     logged = (run for run in runs if run["out_dir"] is not None and rng.random() < 0.85)
     sound = export_path("out", datetime(2024, 2, 29))
-    paths = {export_path(run["out_dir"], run["run_at"]) for run in logged}
-    paths |= {sound, sound[4:], sound + ".tmp", sound + "\n", sound.upper(), sound + "/x.csv", "out/"}
+    paths = {export_path(run["out_dir"], run["run_at"]) for run in logged} | {"out/"}
+    paths |= {sound, sound[4:], sound + ".tmp", sound + "\n", sound.upper(), sound + "/x.csv"}
     paths |= {
         f"out/Appliveconnections-{stamp}.csv"
         for stamp in ("29-02-2023-10-00-00", "01-01-2024-24-00-00", "01-01-2024-10-00-60")

@@ -3,17 +3,19 @@
 import random
 import re
 from datetime import datetime
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows, rows_of
 from tests.sample_rows import HEADER, awkward_body, export_file, frame, write_tables
-from weektally.archive import archive_ingest, archive_validation
+from weektally.archive import archive_changes, archive_ingest, archive_validation
 from weektally.archive.ingest import ExportHistory
 from weektally.functions.csv_text import csv_records
 
 TITLES = HEADER.split(",")
+NAME = "Appliveconnections-%d-%m-%Y-%H-%M-%S.csv"
 
 
 def read_by_character(body: str) -> list[list[str]] | None:
@@ -65,17 +67,18 @@ def expected_count(text: str) -> int:
     return int(text) if valid else 0
 
 
-def expected_history(path: str, body: str) -> list[tuple]:
-    name, pattern = path.rpartition("/")[2], "Appliveconnections-%d-%m-%Y-%H-%M-%S.csv"
+def expected_history(path: str, body: str) -> list[tuple] | None:
+    """The rows of a readable export."""
+    name = path.rpartition("/")[2]
     try:
-        at = datetime.strptime(name, pattern)
+        at = datetime.strptime(name, NAME)
     except ValueError:
-        return []
+        return None
     header, *rows = read_by_character(body) or [[]]
     titles = [title.encode().lower().decode() for title in header]
     missing = {title.lower() for title in TITLES} - {"application token", *titles}
-    if at.strftime(pattern) != name or missing or any(len(row) != len(header) for row in rows):
-        return []
+    if at.strftime(NAME) != name or missing or any(len(row) != len(header) for row in rows):
+        return None
     history = []
     for number, row in enumerate(rows, start=1):
         values = [row[titles.index(t.lower())] if t.lower() in titles else "" for t in TITLES]
@@ -87,7 +90,7 @@ def expected_history(path: str, body: str) -> list[tuple]:
 @pytest.fixture(scope="module")
 def damaged_dir(tmp_path_factory) -> str:
     rng = random.Random(5)
-    files = [export_file(f"f{number}", body=awkward_body(rng)) for number in range(1500)]
+    files = [export_file(f"f{day % 3}", day, awkward_body(rng)) for day in range(1500)]
     return write_tables(tmp_path_factory.mktemp("damaged"), export_files=files)
 
 
@@ -129,10 +132,28 @@ def test_the_damaged_files_cover_every_status(spark, damaged_dir):
 
 def test_ingest(spark, archive):
     folder, bodies = archive
-    expected = [row for path, body in bodies.items() for row in expected_history(path, body)]
+    expected = [row for path, body in bodies.items() for row in expected_history(path, body) or []]
     assert_same_rows(archive_ingest(spark, folder).collect(), expected)
 
 
+def test_changes(spark, archive):
+    folder, bodies = archive
+    exports = []
+    for path, body in bodies.items():
+        if (rows := expected_history(path, body)) is not None:
+            source, _, name = path.rpartition("/")
+            codes, total = {row[4] for row in rows}, sum(row[6] for row in rows)
+            exports.append((source, datetime.strptime(name, NAME), path, codes, total))
+    exports.sort()
+    expected = [
+        (path, older, len(now & then), len(now - then), len(then - now), total - old_total)
+        for (was, _, older, then, old_total), (source, _, path, now, total) in pairwise(exports)
+        if source == was
+    ]
+    assert expected
+    assert_same_rows(archive_changes(spark, folder).collect(), expected)
+
+
 def test_reruns_add_new_files_replace_changed_ones_and_keep_the_rest(spark, tmp_path):
     def body(*names: str) -> str:
         return HEADER + "".join(f"\r\n{name},c,t,1,1,0,0" for name in names)

@@ -1,11 +1,13 @@
 """Listing, checking and loading the CSV files that past runs left behind."""
 
 from weektally.archive.catalog import archive_catalog
+from weektally.archive.changes import archive_changes
 from weektally.archive.ingest import archive_ingest
 from weektally.archive.validation import archive_validation
 
 __all__ = [
     "archive_catalog",
+    "archive_changes",
     "archive_ingest",
     "archive_validation",
 ]

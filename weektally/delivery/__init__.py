@@ -1,6 +1,7 @@
 """Uploading stored exports, and auditing the logs of runs and uploads."""
 
-from weektally.delivery.audit import delivery_audit, missed_export_weeks
+from weektally.delivery.audit import delivery_audit, missed_export_weeks, stale_deliveries
+from weektally.delivery.outages import receiver_outages
 from weektally.delivery.publish import publish_backlog, publish_exports
 from weektally.delivery.run_log import int_or_zero, run_settings, stamp_label
 
@@ -10,6 +11,8 @@ __all__ = [
     "missed_export_weeks",
     "publish_backlog",
     "publish_exports",
+    "receiver_outages",
     "run_settings",
+    "stale_deliveries",
     "stamp_label",
 ]

@@ -64,12 +64,30 @@ def weeks_without_delivery(runs: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
+def changed_since_delivery(files: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The files that were written again after their last successful upload.
+
+    The audit and the backlog both take them for delivered, but the receiver's copy is out of date.
+    """
+    delivered = attempts.where(is_success()).groupBy("path").agg(F.max("sent_at").alias("at"))
+    return (
+        files.join(delivered, "path")
+        .where(F.col("modified_at") > F.col("at"))
+        .select("path", "modified_at", F.col("at").alias("delivered_at"))
+    )
+
+
 def delivery_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every known export path with its runs, its file, its upload attempts and their outcome."""
     tables = read_tables(spark, sf_dir, "export_runs", "export_files", "upload_attempts")
     return trace_exports(*tables)
 
 
+def stale_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stored files of which the receiver holds only an earlier version."""
+    return changed_since_delivery(*read_tables(spark, sf_dir, "export_files", "upload_attempts"))
+
+
 def missed_export_weeks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The weeks in which an installation never ran, or ran without getting an upload through."""
     return weeks_without_delivery(*read_tables(spark, sf_dir, "export_runs", "upload_attempts"))

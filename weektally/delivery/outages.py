@@ -1,0 +1,47 @@
+"""Telling a receiver that was down from uploads that failed one by one."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from weektally.functions.measures import is_success
+from weektally.functions.text import is_blank
+from weektally.sources.tables import read_tables
+
+
+def find_outages(runs: DataFrame, attempts: DataFrame, min_attempts: int = 5) -> DataFrame:
+    """Stretches in which at least ``min_attempts`` uploads to a receiver failed and none succeeded.
+
+    A stretch is made of whole clock hours; an hour without attempts does not end it. ``recovered_at``
+    is the next success, null while the receiver is still down. Attempts are summed per hour first,
+    so even the busiest receiver has no more rows than the calendar has hours.
+    """
+    hourly = (
+        attempts.select("attempt_id", "run_id", "sent_at", "http_status")
+        .distinct()
+        .join(runs.where(~is_blank(F.col("upload_url"))), "run_id")
+        .groupBy("upload_url", F.to_date("sent_at"), F.hour("sent_at"))
+        .agg(
+            F.count("*").alias("n_attempts"),
+            F.min("sent_at").alias("first_at"),
+            F.max("sent_at").alias("last_at"),
+            F.min(F.when(is_success(), F.col("sent_at"))).alias("success_at"),
+        )
+    )
+    from_here_on = Window.partitionBy("upload_url").orderBy(F.desc("first_at"))
+    return (
+        hourly.withColumn("recovered_at", F.min("success_at").over(from_here_on))
+        .where(F.col("success_at").isNull())
+        .groupBy("upload_url", "recovered_at")
+        .agg(
+            F.min("first_at").alias("first_failure_at"),
+            F.max("last_at").alias("last_failure_at"),
+            F.sum("n_attempts").alias("n_attempts"),
+        )
+        .where(F.col("n_attempts") >= min_attempts)
+        .select("upload_url", "first_failure_at", "last_failure_at", "recovered_at", "n_attempts")
+    )
+
+
+def receiver_outages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """When each receiver was down, how many uploads that cost, and when it came back."""
+    return find_outages(*read_tables(spark, sf_dir, "export_runs", "upload_attempts"))
