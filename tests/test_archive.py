@@ -1,4 +1,7 @@
-"""The archive jobs against a plain reading of each file. Damaged files are made up for the tests."""
+"""The archive jobs against a plain reading of each file.
+
+The damaged files are made up for the tests.
+"""
 
 import random
 import re
@@ -103,7 +106,8 @@ def archive(request) -> tuple[str, dict[str, str]]:
 
 def test_records_of_random_text(spark):
     rng = random.Random(2)
-    bits = ["a", " ", ",", ",", '"', '""', '"x"', "\r\n", "\n", "\r", "\ufeff", "\U0001f4d2", "\x85"]
+    bits = ["a", " ", ",", ",", '"', '""', '"x"', "\r\n", "\n", "\r"]
+    bits += ["\ufeff", "\U0001f4d2", "\x85"]
     bodies = {"".join(rng.choices(bits, k=rng.randrange(9))) for _ in range(20000)}
     parsed = spark.createDataFrame([(body,) for body in bodies], "body string")
     found = dict(parsed.select("body", csv_records("body")).collect())
@@ -118,7 +122,7 @@ def test_long_files_and_fields_are_read_whole(spark):
 
 def test_validation(spark, archive):
     folder, bodies = archive
-    parsed = {path: read_by_character(body) for path, body in bodies.items() if path.endswith(".csv")}
+    parsed = {path: read_by_character(bodies[path]) for path in bodies if path.endswith(".csv")}
     expected = [
         (path, expected_status(records), len(records) - 1 if records else None)
         for path, records in parsed.items()
@@ -170,6 +174,7 @@ def test_reruns_add_new_files_replace_changed_ones_and_keep_the_rest(spark, tmp_
     assert ingest(*files) == ingest(*files) == (["x", "x", "y"], sorted(broken.items()))
 
     later = datetime(2024, 3, 1)
-    changed = [export_file("a", 1, body("z"), later), export_file("empty", 1, body("mended"), later)]
+    changed = [export_file("a", 1, body("z"), later)]
+    changed.append(export_file("empty", 1, body("mended"), later))
     del broken["empty"]
     assert ingest(*changed) == (["mended", "y", "z"], sorted(broken.items()))

@@ -58,7 +58,8 @@ def test_another_prefix_is_taken_literally(spark):
 
 def test_other_names_have_no_time(spark):
     stamps = ["30-02-2024-00-00-00", "01-13-2024-00-00-00", "00-01-2024-00-00-00"]
-    stamps += ["01-01-2024-24-00-00", "01-01-2024-00-00-60", "1-01-2024-00-00-00", "01-01-0000-00-00-00"]
+    stamps += ["01-01-2024-24-00-00", "01-01-2024-00-00-60"]
+    stamps += ["1-01-2024-00-00-00", "01-01-0000-00-00-00"]
     sound = export_name(datetime(2024, 1, 1))
     paths = [f"Appliveconnections-{stamp}.csv" for stamp in stamps]
     paths += [sound + "\n", sound + ".tmp", "x" + sound, sound.lower(), sound + "/", "", None]

@@ -97,4 +97,5 @@ def test_the_newest_token_wins_in_any_order_of_loads(spark, tmp_path, order):
     for load in order * 2:
         table.apply(load, frame(spark, "apps", loads[load]))
     assert rows_of(table.tokens()) == [(1, " a", new, 1), (2, "b", old, 1), (3, "a", old, 1)]
-    assert rows_of(table.quarantine()) == [(None, "lost", None, 1), (2, "", new, 2), (4, None, None, 2)]
+    rejected = [(None, "lost", None, 1), (2, "", new, 2), (4, None, None, 2)]
+    assert rows_of(table.quarantine()) == rejected

@@ -97,7 +97,8 @@ def test_components_of_long_chains_hubs_and_tangles(spark):
     rng = random.Random(1)
     shuffled = rng.sample(range(1000, 1200), 200)
     links = [(node, node + 1) for node in range(-100, 100)] + list(zip(shuffled, shuffled[1:]))
-    links += [(2500, node) for node in range(2000, 3000)] + [(7000, 7000), (8001, 8000), (8000, 8001)]
+    links += [(2500, node) for node in range(2000, 3000)]
+    links += [(7000, 7000), (8001, 8000), (8000, 8001)]
     links += [(rng.randrange(4000, 4400), rng.randrange(4000, 4400)) for _ in range(260)]
     found = connected_components(spark.createDataFrame([*links, (None, 1)], "a bigint, b bigint"))
     assert rows_of(found) == sorted(least_reachable(links).items())

@@ -16,17 +16,19 @@ from weektally.sources.tables import read_table
 
 
 def compare_with_previous(files: DataFrame) -> DataFrame:
-    """Per readable export but a folder's first, the short ids kept, added and dropped since the last.
+    """Per export, the short ids kept, added and dropped since its folder's previous export.
 
     Files that the history table would reject are passed over. A missing short id is one more id.
     """
     parsed = stage(parse_exports(files).drop("body")).where(F.col("reason").isNull())
     listed = parsed.select("path", folder_name("path").alias("folder"), "exported_at")
     exports = number_rows(listed, ["exported_at", "path"], "place", within=["folder"])
-    before = exports.select("folder", F.col("place") + 1, "path").toDF("folder", "place", "previous")
-    pairs = stage(exports.join(before, ["folder", "place"]).select("path", "previous"))
+    before = exports.select(
+        "folder", (F.col("place") + 1).alias("place"), F.col("path").alias("previous_path")
+    )
+    pairs = stage(exports.join(before, ["folder", "place"]).select("path", "previous_path"))
 
-    either = F.explode(F.array("path", "previous"))
+    either = F.explode(F.array("path", "previous_path"))
     sides = pairs.select(F.col("path").alias("later"), either.alias("path"))
     is_later, now, then = F.col("path") == F.col("later"), F.col("now"), F.col("then")
     changes = (
@@ -45,7 +47,7 @@ def compare_with_previous(files: DataFrame) -> DataFrame:
             F.sum(or_zero(now) - or_zero(then)).alias("total_change"),
         )
     )
-    return pairs.withColumnRenamed("previous", "previous_path").join(changes, "path", "left").fillna(0)
+    return pairs.join(changes, "path", "left").fillna(0)
 
 
 def archive_changes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,9 +11,9 @@ from weektally.sources.tables import read_tables
 def find_outages(runs: DataFrame, attempts: DataFrame, min_attempts: int = 5) -> DataFrame:
     """Stretches in which at least ``min_attempts`` uploads to a receiver failed and none succeeded.
 
-    A stretch is made of whole clock hours; an hour without attempts does not end it. ``recovered_at``
-    is the next success, null while the receiver is still down. Attempts are summed per hour first,
-    so even the busiest receiver has no more rows than the calendar has hours.
+    A stretch is made of whole clock hours; an hour without attempts does not end it. The next
+    success is ``recovered_at``, null while the receiver is still down. Attempts are summed per hour
+    first, so even the busiest receiver has no more rows than the calendar has hours.
     """
     hourly = (
         attempts.select("attempt_id", "run_id", "sent_at", "http_status")

@@ -1,5 +1,6 @@
 WITH named AS (
-    SELECT *, 'Appliveconnections-' || strftime(run_at, '%d-%m-%Y-%H-%M-%S') || '.csv' AS export_name
+    SELECT *,
+           'Appliveconnections-' || strftime(run_at, '%d-%m-%Y-%H-%M-%S') || '.csv' AS export_name
     FROM export_runs
 )
 SELECT run_id, export_name,

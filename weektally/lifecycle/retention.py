@@ -32,7 +32,8 @@ def live_spells(connections: DataFrame) -> DataFrame:
         timelines(connections)
         .select(*CONNECTION_KEYS, firsts, lasts)
         .select(*CONNECTION_KEYS, F.inline(F.arrays_zip("first_week", "last_week")))
-        .withColumns({"n_weeks": n_weeks, "ongoing": F.col("last_week") == latest_week(connections)})
+        .withColumn("n_weeks", n_weeks)
+        .withColumn("ongoing", F.col("last_week") == latest_week(connections))
     )
 
 

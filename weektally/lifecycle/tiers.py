@@ -75,7 +75,7 @@ def project_tier_mix(connections: DataFrame, weeks: int = 12) -> DataFrame:
     """The expected tiers of each application's present connections, for 1 to ``weeks`` weeks ahead.
 
     It is a Markov chain on ``weekly_rates`` in which a connection that leaves does not return. The
-    powers of that 3 by 3 matrix are constants, so each application's counts are multiplied in place.
+    powers of that 3 by 3 matrix are constants, so the weeks ahead need no join or shuffle.
     """
     state = F.col("state")
     present = (

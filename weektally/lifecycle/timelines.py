@@ -1,8 +1,8 @@
 """One row per connection with the weeks in which it was live.
 
-A connection is live in a week if any of its rows there has the flag 1. Sets of dates absorb repeated
-rows on the map side and cannot outgrow the calendar, so one shuffle without hot keys turns every
-question about a connection's history into array arithmetic.
+A connection is live in a week if any of its rows there has the flag 1. Sets of dates absorb
+repeated rows on the map side and cannot outgrow the calendar, so one shuffle without hot keys turns
+every question about a connection's history into array arithmetic.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,7 @@ def dated_rows(connections: DataFrame) -> DataFrame:
 
 
 def timelines(connections: DataFrame) -> DataFrame:
-    """Each connection's ``live`` weeks, and those among them in tier ``paid``, ``free``, ``trial``."""
+    """Each connection's ``live`` weeks, and of those its ``paid``, ``free`` and ``trial`` ones."""
     in_tier = (
         F.collect_set(F.when(F.col("tier") == label, F.col("week_end"))).alias(name)
         for name, label in TIERS.items()
@@ -35,7 +35,8 @@ def week_steps(connections: DataFrame) -> DataFrame:
     """
     comparable = weeks_with_history(dated_rows(connections), 1)
     weeks = F.array_intersect(F.array_union("live", weeks_later("live")), comparable)
-    return timelines(connections).withColumn("weeks", weeks).withColumn("week_end", F.explode("weeks"))
+    with_weeks = timelines(connections).withColumn("weeks", weeks)
+    return with_weeks.withColumn("week_end", F.explode("weeks"))
 
 
 def was_in(state: str, week: Column) -> Column:

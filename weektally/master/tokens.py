@@ -32,7 +32,7 @@ def current_tokens(apps: DataFrame) -> DataFrame:
 
 
 def with_token_as_of(weekly: DataFrame, apps: DataFrame) -> DataFrame:
-    """Add to rows, one per ``app_id`` and ``week_end``, the token that their report would have seen.
+    """Add to rows, one per ``app_id`` and ``week_end``, the token that their report saw.
 
     A report runs the day after its week ends, and master rows without a time were always there.
     The master is cut to one row per application and day and merged into the weeks, so the window

@@ -66,5 +66,5 @@ def backtest_conversions(connections: DataFrame, horizon_days: int = HORIZON_DAY
 
 
 def trial_conversion_score(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The trial accounts of four weeks ago with their learned score, and whether they paid since."""
+    """The trial accounts of four weeks ago with their learned score, and whether they paid."""
     return backtest_conversions(read_table(spark, sf_dir, "connections")).scores

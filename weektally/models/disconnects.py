@@ -69,7 +69,9 @@ def past_lift(cases: DataFrame, key: str, name: str, usual_rate: float) -> DataF
     expected = or_zero(F.sum("n_cases").over(earlier)) * usual_rate + PRIOR_LOSSES
     return (
         cases.groupBy(key, "week_end")
-        .agg(F.count_if(taught).alias("n_cases"), F.count_if(taught & F.col("lost")).alias("n_lost"))
+        .agg(
+            F.count_if(taught).alias("n_cases"), F.count_if(taught & F.col("lost")).alias("n_lost")
+        )
         .select(key, "week_end", (observed / expected).alias(name))
     )
 

@@ -141,7 +141,7 @@ def backtest_recommendations(
         adopted.join(offers, list(CONNECTION_KEYS)).select("account_id").distinct().count()
         for offers in (personal, popular)
     )
-    log.info("%d accounts adopted a suggestion; %d one of the most popular apps", hits, popular_hits)
+    log.info("%d accounts adopted a suggestion; %d one by popularity alone", hits, popular_hits)
     return Recommendations(personal, hits, popular_hits)
 
 

@@ -76,11 +76,17 @@ def assess(scores: DataFrame, score: str, label: str) -> Quality:
 
 
 def backtest(
-    training: DataFrame, held_out: DataFrame, keys: Sequence[str], bands: Bands, score: str, label: str
+    training: DataFrame,
+    held_out: DataFrame,
+    keys: Sequence[str],
+    bands: Bands,
+    score: str,
+    label: str,
 ) -> Backtest:
     """Fit on ``training`` and give ``keys, score, label`` for ``held_out``; 0.5 without a model."""
     model = fit(training, bands, label)
-    predicted = model.transform(held_out) if model else held_out.withColumn("prediction", F.lit(0.5))
+    guessed = held_out.withColumn("prediction", F.lit(0.5))
+    predicted = model.transform(held_out) if model else guessed
     scores = materialize(predicted.select(*keys, F.col("prediction").alias(score), label))
     quality = assess(scores, score, label)
     log.info("Held-out %s against %s: %s", score, label, quality)

@@ -31,7 +31,9 @@ def require_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """``pick_columns`` for ``{name: type}``, refusing any other type rather than converting it."""
     picked = pick_columns(rows, types)
     wrong = [
-        f"{name} is {kind}, not {types[name]}" for name, kind in picked.dtypes if kind != types[name]
+        f"{name} is {kind}, not {types[name]}"
+        for name, kind in picked.dtypes
+        if kind != types[name]
     ]
     if wrong:
         raise SchemaError(f"Wrong column types: {'; '.join(wrong)}.")

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def split_by_arrival(rows: DataFrame, arrival: str, cutoffs: Sequence[date]) -> dict[int, DataFrame]:
-    """The loads by number, from 1. Each cut-off starts a load; the first takes rows without a time."""
+def split_by_arrival(
+    rows: DataFrame, arrival: str, cutoffs: Sequence[date]
+) -> dict[int, DataFrame]:
+    """The loads by number, from 1. Each cut-off starts one; rows without a time come first."""
     loads, rest = {}, rows
     for number, cutoff in enumerate(sorted(cutoffs), start=1):
         start_of_next = F.lit(cutoff.isoformat()).cast("timestamp_ntz")

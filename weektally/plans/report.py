@@ -54,7 +54,7 @@ def read_report(spark: SparkSession, folder: str) -> DataFrame:
 def export_order(numeric: bool = False) -> list[Column]:
     """Ascending by total, then by name, short id and token.
 
-    Receivers are used to totals that are compared as text, with 10 before 2, so that is the default.
+    Receivers are used to totals compared as text, with 10 before 2, so that is the default.
     """
     total = F.col("total") if numeric else F.col("total").cast("string")
     return [total, *map(F.col, REPORT_KEYS)]

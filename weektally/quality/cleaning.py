@@ -25,13 +25,14 @@ def judge_rows(connections: DataFrame) -> DataFrame:
         .when(F.col("tier").isNull() | (F.trim("tier") == ""), "no_tier")
     )
     checked = require_types(connections, TABLES["connections"]).withColumn("outcome", fault)
-    marked = mark_first(checked, [*KEYS, "outcome"], [F.desc("loaded_at"), F.desc("active")], "wins")
+    last_arrival = [F.desc("loaded_at"), F.desc("active")]
+    marked = mark_first(checked, [*KEYS, "outcome"], last_arrival, "wins")
     verdict = F.when(F.col("wins"), "kept").otherwise("superseded")
     return marked.withColumn("outcome", F.coalesce("outcome", verdict)).drop("wins")
 
 
 def clean_load(connections: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Replace the tables ``clean``, stored by week, and ``quarantine`` in ``folder``; return both."""
+    """Replace and return the tables ``clean``, stored by week, and ``quarantine``."""
     judged, kept = materialize(judge_rows(connections)), F.col("outcome") == "kept"
     clean, others = judged.where(kept).drop("outcome"), judged.where(~kept)
     return (

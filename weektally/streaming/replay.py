@@ -1,4 +1,4 @@
-"""Feeding stored tables to a streaming job, to build up its state or to check it against history."""
+"""Feeding stored tables to a streaming job, to build up its state or to test it on history."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
