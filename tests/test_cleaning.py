@@ -12,7 +12,7 @@ def test_every_row_is_stored_unchanged_on_one_side(spark, awkward_dir, tmp_path)
     connections = read_table(spark, awkward_dir, "connections")
     clean, quarantine = clean_load(connections.repartition(5), str(tmp_path))
     assert rows_of(clean.union(quarantine.drop("outcome"))) == rows_of(connections)
-    one_week = spark.read.parquet(f"{tmp_path}/clean.parquet/week_end={week(25)}")
+    one_week = spark.read.parquet(f"{tmp_path}/checked.parquet/zone=clean/week_end={week(25)}")
     assert one_week.count() == one_week.select("account_id", "app_id").distinct().count() > 0
 
 
@@ -28,3 +28,11 @@ def test_a_wrong_type_stops_the_load_before_it_writes(spark, awkward_dir, tmp_pa
     with pytest.raises(SchemaError, match="active is string"):
         clean_load(connections.withColumn("active", F.col("active").cast("string")), str(tmp_path))
     assert list(tmp_path.iterdir()) == []
+
+
+def test_a_rerun_leaves_no_earlier_week_behind(spark, awkward_dir, tmp_path, configure):
+    configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+    connections = read_table(spark, awkward_dir, "connections")
+    for number in (24, 25):
+        outputs = clean_load(connections.where(F.col("week_end") == week(number)), str(tmp_path))
+    assert {row.week_end for rows in outputs for row in rows.collect()} == {week(25)}

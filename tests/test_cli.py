@@ -70,7 +70,7 @@ def test_export(tables, tmp_path):
     [
         (["backfill"], f"week_end={week(0)}/*.csv"),
         (["export-details"], "*.csv/*.csv"),
-        (["clean"], "clean.parquet/*/*.parquet"),
+        (["clean"], "checked.parquet/zone=clean/*/*.parquet"),
         (["query", "idle_apps"], "idle_apps.parquet/*.parquet"),
     ],
 )

@@ -33,7 +33,8 @@ def test_a_load_rewrites_only_its_partitions_and_counts_once(spark, table):
     assert rows_of(table.read()) == [(None, 6), (1, 11), (2, 20), (3, 1)]
     assert table.read(["2"]).inputFiles() == untouched
     assert table.loads() == ["first", "the-second"]
-    assert {Path(path).name for path in table.unused_paths()} == {"part=1", "part=none"}
+    replaced = {"part=1", "part=__HIVE_DEFAULT_PARTITION__"}
+    assert {Path(path).name for path in table.unused_paths()} == replaced
 
 
 def test_small_updates_wait_beside_a_large_partition_until_they_pile_up(spark, tmp_path):

@@ -5,8 +5,13 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, database, rows_of
 from tests.sample_rows import FREE, PAID, app, connection, export_file, frame, land, week
+from weektally import streaming
+from weektally.equivalent_sql import equivalent_sql
+from weektally.model import TABLES
+from weektally.sinks.tables import write_table
+from weektally.sources.tables import read_table
 from weektally.streaming.deliveries import ExportPublisher, RunWatch
 from weektally.streaming.snapshots import ConnectionStates, DistinctRows, LiveReport
 
@@ -120,3 +125,34 @@ def test_alerts_are_raised_updated_and_withdrawn(spark, tmp_path, feed):
     assert alerts_after([3, 1], [failed, unanswered, too_late]) == [(1, 2, None), (2, 0, None)]
     assert alerts_after([], [(5, 1, 60, 204)]) == [(2, 0, None)]
     assert alerts_after([], [(6, 2, 1, 200), (7, 1, 30, 500)]) == []
+
+
+def test_weeks_may_land_as_partitions_after_the_job_has_started(spark, tmp_path):
+    (tmp_path / "landing/connections").mkdir(parents=True)
+    job = ConnectionStates(spark, f"{tmp_path}/state")
+    query = job.start(f"{tmp_path}/landing", every="200 milliseconds")
+    try:
+        rows = frame(spark, "connections", [connection(1, 2, week(0)), connection(1, 2, week(1))])
+        rows.write.partitionBy("week_end").parquet(f"{tmp_path}/landing/connections", "append")
+        # The first wait may end on a listing that began before the files were there.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.states()) == [(1, 2, week(0), week(1), PAID, 1)]
+
+
+@pytest.fixture(scope="module")
+def tables_of_many_files(spark, awkward_dir, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("files"))
+    for table in TABLES:
+        rows = read_table(spark, awkward_dir, table).repartition(1 if table == "export_runs" else 4)
+        write_table(rows, folder, table, ["week_end"] if table == "connections" else [])
+    return folder
+
+
+@pytest.mark.parametrize("name", streaming.__all__)
+def test_tables_of_many_files_are_replayed_in_place(spark, awkward_dir, tables_of_many_files, name):
+    query = getattr(streaming, name)
+    expected = database(awkward_dir).sql(equivalent_sql(query)).fetchall()
+    assert_same_rows(query(spark, tables_of_many_files).collect(), expected)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weektally.functions.export_names import export_name
 from weektally.functions.measures import sum_or_zero
-from weektally.model import REPORT_INPUTS, TABLES, TIERS
+from weektally.model import REPORT_INPUTS, TIERS, table_schema
 from weektally.operators.columns import pick_columns
 from weektally.operators.snapshots import at_latest_week
 from weektally.session import work_folder
@@ -19,7 +19,7 @@ from weektally.sources.tables import empty_table, read_table
 from weektally.storage import Folder
 
 DETAIL_COLUMNS = REPORT_INPUTS["connections"]
-DETAIL_SCHEMA = ", ".join(f"{name} {TABLES['connections'][name]}" for name in DETAIL_COLUMNS)
+DETAIL_SCHEMA = table_schema("connections", DETAIL_COLUMNS)
 
 # Time and tier of each run. The first two fall into the same second, and so share a name.
 TRIAL_RUNS = (

@@ -1,12 +1,23 @@
 """How long connections last: their spells, their weekly comings and goings, and their cohorts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from weektally.functions.bits import lowest_bit, only_bit, without_bits
 from weektally.functions.measures import or_zero
-from weektally.lifecycle.timelines import dated_rows, timelines, was_in, week_steps
+from weektally.lifecycle.timelines import (
+    PAGE_WEEKS,
+    dated_rows,
+    first_week,
+    follows_a_snapshot,
+    holds,
+    live_weeks,
+    timelines,
+    week_of,
+    week_steps,
+)
 from weektally.model import CONNECTION_KEYS
-from weektally.operators.snapshots import WEEK, latest_week, weeks_later, weeks_with_history
+from weektally.operators.snapshots import WEEK, latest_week, weeks_with_history
 from weektally.session import work_folder
 from weektally.sinks.tables import write_table
 from weektally.sources.tables import read_table
@@ -15,23 +26,30 @@ from weektally.sources.tables import read_table
 def live_spells(connections: DataFrame) -> DataFrame:
     """One row per run of live weeks that are exactly seven days apart.
 
-    A missing week ends a spell; a snapshot on another weekday neither extends nor breaks it. Sorted
-    by weekday and date, a connection's n-th first week and n-th last week belong together.
+    A missing week ends a spell; a snapshot on another weekday neither extends nor breaks it. Each
+    first week takes the next last week, from its own page or else from a later one.
     """
-    firsts, lasts = (
-        F.sort_array(
-            F.transform(
-                F.array_except("live", weeks_later("live", shift)),
-                lambda week: F.struct(F.weekday(week).alias("weekday"), week.alias("week")),
-            )
-        ).week.alias(name)
-        for name, shift in (("first_week", 1), ("last_week", -1))
+    live, last_weeks = F.col("live"), F.col("last_weeks")
+    # Whether a spell ends with a page's final week shows only on the next page.
+    goes_on = F.shiftright(live, 1).bitwiseOR(only_bit(F.lit(PAGE_WEEKS)))
+    later_pages = (
+        Window.partitionBy(*CONNECTION_KEYS, F.weekday("page"))
+        .orderBy(F.desc("page"))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
+    on_this_page = week_of(lowest_bit(without_bits(last_weeks, only_bit(F.col("bit")) - 1)))
     n_weeks = (F.date_diff("last_week", "first_week") / WEEK + 1).cast("bigint")
     return (
         timelines(connections)
-        .select(*CONNECTION_KEYS, firsts, lasts)
-        .select(*CONNECTION_KEYS, F.inline(F.arrays_zip("first_week", "last_week")))
+        .withColumn("last_weeks", without_bits(live, goes_on))
+        .withColumn("on_a_later_page", F.min(week_of(lowest_bit(last_weeks))).over(later_pages))
+        .transform(week_steps)
+        .where(~holds("live", -1))
+        .select(
+            *CONNECTION_KEYS,
+            F.col("week_end").alias("first_week"),
+            F.coalesce(on_this_page, "on_a_later_page").alias("last_week"),
+        )
         .withColumn("n_weeks", n_weeks)
         .withColumn("ongoing", F.col("last_week") == latest_week(connections))
     )
@@ -39,29 +57,25 @@ def live_spells(connections: DataFrame) -> DataFrame:
 
 def weekly_movements(connections: DataFrame) -> DataFrame:
     """Per week and application, the connections kept, new, returned after a gap, and lost."""
-    week = F.col("week_end")
-    now, before = was_in("live", week), was_in("live", F.date_sub(week, WEEK))
-    movement = (
-        F.when(~now, "lost")
-        .when(before, "kept")
-        .when(week == F.array_min("live"), "new")
-        .otherwise("returned")
-    )
-    counts = (
-        F.count_if(F.col("movement") == kind).alias(f"n_{kind}")
-        for kind in ("kept", "new", "returned", "lost")
+    now, before, is_first = holds("live"), holds("live", -1), F.col("week_end") == F.col("first")
+    return (
+        week_steps(timelines(connections).withColumn("first", first_week("live")))
+        .groupBy("week_end", "app_id")
+        .agg(
+            F.count_if(now & before).alias("n_kept"),
+            F.count_if(is_first).alias("n_new"),
+            F.count_if(now & ~before & ~is_first).alias("n_returned"),
+            F.count_if(~now).alias("n_lost"),
+        )
+        .where(follows_a_snapshot(connections))
     )
-    steps = week_steps(connections).withColumn("movement", movement)
-    return steps.groupBy("week_end", "app_id").agg(*counts)
 
 
 def retention_by_cohort(connections: DataFrame) -> DataFrame:
     """The share of connections live in each later snapshot, by the week they were first live."""
     cohorts = (
-        timelines(connections)
-        .withColumn("cohort_week", F.array_min("live"))
-        .select("cohort_week", F.explode("live").alias("week"))
-        .groupBy("cohort_week", "week")
+        live_weeks(timelines(connections).withColumn("cohort_week", first_week("live")))
+        .groupBy("cohort_week", F.col("week_end").alias("week"))
         .count()
         .groupBy("cohort_week")
         .agg(F.map_from_entries(F.collect_list(F.struct("week", "count"))).alias("live_in"))

@@ -1,35 +1,36 @@
 """How connections move between subscription tiers, and where that leads."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weektally.lifecycle.timelines import dated_rows, timelines, was_in, week_steps
-from weektally.model import TIERS
-from weektally.operators.snapshots import WEEK, at_latest_week, latest_week
+from weektally.lifecycle.timelines import (
+    dated_rows,
+    first_week,
+    follows_a_snapshot,
+    holds,
+    live_weeks,
+    state,
+    timelines,
+    week_steps,
+)
+from weektally.model import CONNECTION_KEYS, TIERS
+from weektally.operators.snapshots import at_latest_week, latest_week
 from weektally.sources.tables import read_table
 
 
-def _state(week: Column) -> Column:
-    """A timeline's state in a week. Where rows disagree, paid beats free and free beats trial."""
-    in_tier = (F.when(was_in(name, week), name) for name in TIERS)
-    return F.coalesce(*in_tier, F.when(was_in("live", week), "other").otherwise("none"))
-
-
 def count_transitions(connections: DataFrame) -> DataFrame:
     """Per week, the connections by their state a week before and now, and each move's share.
 
     The states are the three reported tiers, ``other`` and, for a connection that is not live,
     ``none``.
     """
-    week = F.col("week_end")
     leaving = F.sum("n_connections").over(Window.partitionBy("week_end", "from_state"))
     return (
-        week_steps(connections)
-        .groupBy(
-            week, _state(F.date_sub(week, WEEK)).alias("from_state"), _state(week).alias("to_state")
-        )
+        week_steps(timelines(connections))
+        .groupBy("week_end", state(-1).alias("from_state"), state().alias("to_state"))
         .agg(F.count("*").alias("n_connections"))
+        .where(follows_a_snapshot(connections))
         .withColumn("share", F.col("n_connections") / leaving)
     )
 
@@ -39,20 +40,22 @@ def trial_outcomes(connections: DataFrame, within_days: int = 56) -> DataFrame:
 
     A trial that has not yet had that much time is left out, since it would lower the rate.
     """
-    start = F.col("start")
-    first_paid = F.array_min(F.filter("paid", lambda week: week > start))
-    wait = F.when(F.col("days") <= within_days, F.col("days"))
-    return (
+    trials = (
         timelines(connections.where(F.col("tier").isin(TIERS["trial"], TIERS["paid"])))
-        .withColumn("start", F.array_min("trial"))
-        .where(start <= latest_week(connections, days_before=within_days))
-        .withColumn("days", F.date_diff(first_paid, start))
+        .withColumn("start", first_week("trial"))
+        .where(F.col("start") <= latest_week(connections, days_before=within_days))
+    )
+    days = F.date_diff("week_end", "start")
+    return (
+        live_weeks(trials)
+        .groupBy(*CONNECTION_KEYS)
+        .agg(F.min(F.when(holds("paid") & days.between(1, within_days), days)).alias("wait"))
         .groupBy("app_id")
         .agg(
             F.count("*").alias("n_trials"),
-            F.count(wait).alias("n_converted"),
-            (F.count(wait) / F.count("*")).alias("conversion_rate"),
-            F.avg(wait).alias("mean_wait_days"),
+            F.count("wait").alias("n_converted"),
+            (F.count("wait") / F.count("*")).alias("conversion_rate"),
+            F.avg("wait").alias("mean_wait_days"),
         )
     )
 
@@ -77,13 +80,11 @@ def project_tier_mix(connections: DataFrame, weeks: int = 12) -> DataFrame:
     It is a Markov chain on ``weekly_rates`` in which a connection that leaves does not return. The
     powers of that 3 by 3 matrix are constants, so the weeks ahead need no join or shuffle.
     """
-    state = F.col("state")
     present = (
-        timelines(at_latest_week(dated_rows(connections)))
-        .withColumn("state", _state(F.array_max("live")))
-        .where(state.isin(*TIERS))
+        live_weeks(timelines(at_latest_week(dated_rows(connections))))
+        .where(state().isin(*TIERS))
         .groupBy("app_id")
-        .agg(*(F.count_if(state == tier).alias(tier) for tier in TIERS))
+        .agg(*(F.count_if(state() == tier).alias(tier) for tier in TIERS))
     )
     rates = weekly_rates(connections)
     powers = (F.lit(np.linalg.matrix_power(rates, n).ravel()) for n in range(1, weeks + 1))

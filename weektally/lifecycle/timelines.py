@@ -1,16 +1,25 @@
-"""One row per connection with the weeks in which it was live.
+"""Each connection's history as bit masks, with one bit per week.
 
-A connection is live in a week if any of its rows there has the flag 1. Sets of dates absorb
-repeated rows on the map side and cannot outgrow the calendar, so one shuffle without hot keys turns
-every question about a connection's history into array arithmetic.
+A connection is live in a week if any of its rows there has the flag 1. Combining bits absorbs
+repeated rows before the shuffle and keeps a row at a fixed size, so no connection is a hot key.
+
+A mask covers one page of the calendar: bit ``n`` stands for the date ``n`` weeks after ``page``.
+Other weekdays and longer histories get further pages. A page's last week is also the first of the
+next, so any two successive weeks can be compared within one row.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weektally.functions.bits import has_bit, highest_bit, lowest_bit, only_bit
 from weektally.functions.measures import all_present, is_live
 from weektally.model import CONNECTION_KEYS, TIERS
-from weektally.operators.snapshots import weeks_later, weeks_with_history
+from weektally.operators.snapshots import WEEK, weeks_with_history
+
+# Bits 0 to 62 are used, which leaves the sign bit alone.
+PAGE_WEEKS = 62
 
 
 def dated_rows(connections: DataFrame) -> DataFrame:
@@ -18,27 +27,72 @@ def dated_rows(connections: DataFrame) -> DataFrame:
     return connections.where(all_present(*CONNECTION_KEYS, "week_end"))
 
 
-def timelines(connections: DataFrame) -> DataFrame:
-    """Each connection's ``live`` weeks, and of those its ``paid``, ``free`` and ``trial`` ones."""
+def timelines(connections: DataFrame, *aggregates: Column, per: Sequence[str] = ()) -> DataFrame:
+    """Per connection and ``page``, the masks ``live``, ``paid``, ``free`` and ``trial``.
+
+    ``aggregates`` are further columns, computed over the page's live rows. With ``per``, a
+    connection has separate pages for each value of those columns.
+    """
+    place = F.pmod(F.floor(F.unix_date("week_end") / WEEK), PAGE_WEEKS).cast("int")
+    on_each_page = F.sequence(place, F.lit(PAGE_WEEKS), F.lit(PAGE_WEEKS))
+    mask = only_bit(F.col("bit"))
     in_tier = (
-        F.collect_set(F.when(F.col("tier") == label, F.col("week_end"))).alias(name)
+        F.bit_or(F.when(F.col("tier") == label, mask).otherwise(0)).alias(name)
         for name, label in TIERS.items()
     )
-    live = dated_rows(connections).where(is_live())
-    return live.groupBy(*CONNECTION_KEYS).agg(F.collect_set("week_end").alias("live"), *in_tier)
+    return (
+        dated_rows(connections)
+        .where(is_live())
+        .withColumn("bit", F.explode(on_each_page))
+        .withColumn("page", F.date_sub("week_end", WEEK * F.col("bit")))
+        .groupBy(*CONNECTION_KEYS, "page", *per)
+        .agg(F.bit_or(mask).alias("live"), *in_tier, *aggregates)
+    )
+
+
+def week_of(bit: Column) -> Column:
+    return F.date_add("page", WEEK * bit)
+
+
+def first_week(mask: str) -> Column:
+    """The earliest week in ``mask`` on any of the connection's pages; null if there is none."""
+    return F.min(week_of(lowest_bit(F.col(mask)))).over(Window.partitionBy(*CONNECTION_KEYS))
 
 
-def week_steps(connections: DataFrame) -> DataFrame:
+def live_weeks(pages: DataFrame) -> DataFrame:
+    """``timelines`` once per ``week_end`` in which the connection is live.
+
+    The rows can be asked about that week and the next.
+    """
+    return _per_week(pages).where((F.col("bit") < PAGE_WEEKS) & holds("live"))
+
+
+def week_steps(pages: DataFrame) -> DataFrame:
     """``timelines`` once per ``week_end`` in which the connection is live or was so a week before.
 
-    Only weeks that have a snapshot, and one a week before, can be compared and are returned.
+    The rows can be asked about that week and the one before.
     """
-    comparable = weeks_with_history(dated_rows(connections), 1)
-    weeks = F.array_intersect(F.array_union("live", weeks_later("live")), comparable)
-    with_weeks = timelines(connections).withColumn("weeks", weeks)
-    return with_weeks.withColumn("week_end", F.explode("weeks"))
+    weeks = _per_week(pages).where(F.col("bit").between(1, PAGE_WEEKS))
+    return weeks.where(holds("live") | holds("live", -1))
+
+
+def holds(mask: str, weeks_later: int = 0) -> Column:
+    """Whether ``mask`` has the row's ``week_end``, or the week ``weeks_later``."""
+    return has_bit(F.col(mask), F.col("bit") + weeks_later)
+
+
+def state(weeks_later: int = 0) -> Column:
+    """A tier's name, ``other`` or ``none``. Where rows disagree, paid beats free beats trial."""
+    in_tier = (F.when(holds(name, weeks_later), name) for name in TIERS)
+    return F.coalesce(*in_tier, F.when(holds("live", weeks_later), "other").otherwise("none"))
+
+
+def follows_a_snapshot(connections: DataFrame) -> Column:
+    """Whether there is a snapshot at ``week_end``, and one a week before to compare it with."""
+    return F.array_contains(weeks_with_history(dated_rows(connections), 1), F.col("week_end"))
 
 
-def was_in(state: str, week: Column) -> Column:
-    """Whether a timeline has ``week`` among its weeks of ``state``."""
-    return F.array_contains(state, week)
+def _per_week(pages: DataFrame) -> DataFrame:
+    """One row per week, from a page's first live week to the one after its last."""
+    span = F.sequence(lowest_bit(F.col("live")), highest_bit(F.col("live")) + 1)
+    return pages.withColumn("bit", F.explode(span)).withColumn("week_end", week_of(F.col("bit")))

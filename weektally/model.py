@@ -1,5 +1,7 @@
 """The input tables, and the fixed values that the warehouse and the receiver expect."""
 
+from collections.abc import Iterable
+
 # Tier labels as the warehouse spells them, by the report column that counts each.
 TIERS = {"paid": "QBO Sub", "free": "QBO Free", "trial": "QBO Trial"}
 
@@ -66,6 +68,7 @@ REPORT_INPUTS = {
 }
 
 
-def table_schema(table: str) -> str:
-    """The DDL schema of an input table."""
-    return ", ".join(f"{column} {kind}" for column, kind in TABLES[table].items())
+def table_schema(table: str, columns: Iterable[str] | None = None) -> str:
+    """The DDL schema of an input table, or of some of its columns."""
+    types = TABLES[table]
+    return ", ".join(f"{column} {types[column]}" for column in columns or types)

@@ -22,15 +22,16 @@ BANDS = {
 
 def trial_cases(connections: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """One row per account and week on trial and not paying, and whether it then ``converted``."""
+    pays = F.col("tier") == TIERS["paid"]
     by_day = Window.partitionBy("account_id").orderBy("day")
     ahead = by_day.rangeBetween(1, horizon_days)
     first_connected = F.min("connected_on").over(by_day)
     return (
         connections.where(all_present("account_id", "week_end"))
         .where(F.col("tier").isin(TIERS["trial"], TIERS["paid"]))
-        .groupBy("account_id", "week_end", "app_id")
+        .groupBy("account_id", "week_end", F.when(~pays, F.col("app_id")).alias("app_id"))
         .agg(
-            F.bool_or(F.col("tier") == TIERS["paid"]).alias("pays"),
+            F.bool_or(pays).alias("pays"),
             F.bool_or(is_live()).alias("live"),
             F.min("connected_on").alias("connected_on"),
         )
@@ -45,7 +46,7 @@ def trial_cases(connections: DataFrame, horizon_days: int = HORIZON_DAYS) -> Dat
         .withColumns(
             {
                 "trial_weeks": F.count_if(~F.col("pays")).over(by_day),
-                "age_days": F.coalesce(F.date_diff("week_end", first_connected), F.lit(-1)),
+                "age_days": F.date_diff("week_end", first_connected),
                 "converted": or_zero(F.count_if("pays").over(ahead)) > 0,
                 "days_ago": F.date_diff(latest_week(connections), "week_end"),
             }

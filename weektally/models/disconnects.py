@@ -1,4 +1,8 @@
-"""Learning which live connections will be gone a week later."""
+"""Learning which live connections will be gone a week later.
+
+A case is one live week of one connection. Features are joined to the connections' timelines, and
+cases are unfolded from those only to be counted or scored, so the cases are never shuffled.
+"""
 
 from datetime import date
 from statistics import median
@@ -6,9 +10,10 @@ from statistics import median
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weektally.functions.measures import is_live, or_zero
-from weektally.lifecycle.timelines import dated_rows
-from weektally.model import CONNECTION_KEYS
+from weektally.functions.bits import without_bits
+from weektally.functions.measures import or_zero
+from weektally.lifecycle.timelines import holds, live_weeks, timelines
+from weektally.model import CONNECTION_KEYS, TIERS
 from weektally.models.scorecard import Backtest, backtest
 from weektally.operators.snapshots import WEEK, latest_week
 from weektally.session import stage
@@ -18,34 +23,45 @@ BANDS = {
     "tier_lift": (0.6, 0.75, 0.95, 1.1, 1.5, 2.2, 3.5),
     "app_lift": (0.6, 0.75, 0.9, 1.1, 1.3, 1.6),
     "age_days": (0, 14, 28, 56, 112),
-    "n_apps": (2, 3, 5, 10),
 }
 
 # A tier or application counts as average until it has had about this many losses.
 PRIOR_LOSSES = 8
 
+# Accounts are dealt into this many folds, and each fold's lifts come from the others.
+FOLDS = 8
 
-def weekly_cases(connections: DataFrame) -> DataFrame:
-    """One row per connection and live week before the latest, and whether it was then ``lost``."""
-    same_weekday = Window.partitionBy(*CONNECTION_KEYS, F.weekday("week_end")).orderBy("week_end")
-    days_to_next = F.date_diff(F.lead("week_end").over(same_weekday), "week_end")
+
+def tier_timelines(connections: DataFrame) -> DataFrame:
+    """``timelines`` per tier, reported or not. Each live week is ``in_tier`` in exactly one row."""
+    latest = latest_week(connections)
+    connected_on = F.min(F.when(F.col("week_end") < latest, F.col("connected_on")))
+    by_tier = Window.partitionBy(*CONNECTION_KEYS, "page").orderBy(F.desc("tier"))
+    taken, live = (
+        F.bit_or("live").over(by_tier.rowsBetween(Window.unboundedPreceding, end))
+        for end in (-1, Window.unboundedFollowing)
+    )
     return (
-        dated_rows(connections)
-        .where(is_live())
-        .groupBy(*CONNECTION_KEYS, "week_end")
-        .agg(F.max("tier").alias("tier"), F.min("connected_on").alias("connected_on"))
-        .select(
-            *CONNECTION_KEYS,
-            "week_end",
-            F.coalesce(F.lower(F.trim("tier")), F.lit("")).alias("tier"),
-            F.coalesce(F.date_diff("week_end", "connected_on"), F.lit(-1)).alias("age_days"),
-            F.date_diff(latest_week(connections), "week_end").alias("days_ago"),
-            (~days_to_next.eqNullSafe(WEEK)).alias("lost"),
-        )
-        .where(F.col("days_ago") >= WEEK)
+        timelines(connections, connected_on.alias("connected_on"), per=["tier"])
+        .withColumns({"live": live, "in_tier": without_bits(F.col("live"), or_zero(taken))})
+        .withColumn("tier", F.coalesce(F.lower(F.trim("tier")), F.lit("")))
+        .withColumn("fold", F.pmod(F.xxhash64("account_id"), FOLDS))
+        .withColumn("latest_week", latest)
+        .drop(*TIERS)
     )
 
 
+def weekly_cases(pages: DataFrame) -> DataFrame:
+    """One row per connection and live week before the latest, and whether it was then ``lost``."""
+    facts = {
+        "days_ago": F.date_diff("latest_week", "week_end"),
+        "age_days": F.date_diff("week_end", "connected_on"),
+        "lost": ~holds("live", 1),
+    }
+    cases = live_weeks(pages).where(holds("in_tier")).withColumns(facts)
+    return cases.where(F.col("days_ago") >= WEEK)
+
+
 def loss_rates(cases: DataFrame) -> dict[date, float]:
     """The share lost after each week that can be learned from.
 
@@ -57,45 +73,40 @@ def loss_rates(cases: DataFrame) -> dict[date, float]:
     return {week: rate for week, rate in rates.items() if 1 - rate >= 0.8 * usual_survival}
 
 
-def past_lift(cases: DataFrame, key: str, name: str, usual_rate: float) -> DataFrame:
-    """Per ``key`` and week, its losses in earlier weeks as a multiple of the usual ones."""
-    taught = F.col("teaches")
-    earlier = (
-        Window.partitionBy(key)
-        .orderBy(F.unix_date("week_end"))
-        .rangeBetween(Window.unboundedPreceding, -WEEK)
+def lift(cases: DataFrame, key: str, name: str, rates: dict[date, float]) -> DataFrame:
+    """Per ``key`` and fold, its losses in the weeks of ``rates`` as a multiple of the usual ones.
+
+    Only the other folds count, so no case's own outcome is among its features.
+    """
+    teaches = F.col("week_end").isin(list(rates))
+    n_cases, n_lost = (
+        F.sum(count).over(Window.partitionBy(key)) - F.col(count) for count in ("n_cases", "n_lost")
     )
-    observed = or_zero(F.sum("n_lost").over(earlier)) + PRIOR_LOSSES
-    expected = or_zero(F.sum("n_cases").over(earlier)) * usual_rate + PRIOR_LOSSES
+    expected = n_cases * median(rates.values() or [0.0])
     return (
-        cases.groupBy(key, "week_end")
+        cases.groupBy(key, "fold")
         .agg(
-            F.count_if(taught).alias("n_cases"), F.count_if(taught & F.col("lost")).alias("n_lost")
+            F.count_if(teaches).alias("n_cases"),
+            F.count_if(teaches & F.col("lost")).alias("n_lost"),
         )
-        .select(key, "week_end", (observed / expected).alias(name))
+        .select(key, "fold", ((n_lost + PRIOR_LOSSES) / (expected + PRIOR_LOSSES)).alias(name))
     )
 
 
 def backtest_disconnects(connections: DataFrame) -> Backtest:
     """Score the connections that were live a week before the latest snapshot.
 
-    Only outcomes that were known before that snapshot are learned from, and a case's features look
-    no further than its own week.
+    Only outcomes that were known before that snapshot are learned from.
     """
-    cases = stage(weekly_cases(connections))
+    pages = stage(tier_timelines(connections))
+    cases = weekly_cases(pages)
     rates = loss_rates(cases.where(F.col("days_ago") > WEEK))
-    usual_rate = median(rates.values() or [0.0])
-    cases = cases.withColumn("teaches", F.col("week_end").isin(list(rates)))
-    facts = {
-        "account_id": cases.groupBy("account_id", "week_end").agg(F.count("*").alias("n_apps")),
-        "app_id": past_lift(cases, "app_id", "app_lift", usual_rate),
-        "tier": past_lift(cases, "tier", "tier_lift", usual_rate),
-    }
-    features = cases
-    for key, per_week in facts.items():
-        features = features.join(stage(per_week), [key, "week_end"])
-    held_out = features.where(F.col("days_ago") == WEEK)
-    return backtest(features.where("teaches"), held_out, CONNECTION_KEYS, BANDS, "risk", "lost")
+    for key, name in (("tier", "tier_lift"), ("app_id", "app_lift")):
+        pages = pages.join(stage(lift(cases, key, name, rates)), [key, "fold"])
+    described = weekly_cases(pages)
+    training = described.where(F.col("week_end").isin(list(rates)))
+    held_out = described.where(F.col("days_ago") == WEEK)
+    return backtest(training, held_out, CONNECTION_KEYS, BANDS, "risk", "lost")
 
 
 def disconnect_risk(spark: SparkSession, sf_dir: str) -> DataFrame:

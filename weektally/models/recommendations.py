@@ -53,7 +53,9 @@ def find_segments(known: DataFrame, popularity: DataFrame, passes: int) -> DataF
     )
     for _ in range(passes):
         votes = (
-            _segment_counts(known, materialize(segments))
+            known.join(materialize(segments), "account_id")
+            .groupBy("segment", "app_id")
+            .count()
             .groupBy("app_id")
             .agg(
                 F.max(F.struct("count", "segment")).segment.alias("segment"),
@@ -74,53 +76,60 @@ def find_segments(known: DataFrame, popularity: DataFrame, passes: int) -> DataF
     return materialize(segments)
 
 
-def suggest(known: DataFrame, places: int = 5, passes: int = 2) -> tuple[DataFrame, DataFrame]:
-    """``account_id, place, app_id`` by segment, and the same by popularity alone.
+class Recommender:
+    """Learns from ``known``, distinct pairs of ``account_id`` and ``app_id``.
 
-    ``known`` holds distinct pairs of ``account_id`` and ``app_id``.
+    Suggestions are rows of ``account_id, place, app_id``, best first, and never known pairs.
     """
-    n_accounts = max(known.select("account_id").distinct().count(), 1)
-    popularity = stage(known.groupBy("app_id").agg((F.count("*") / n_accounts).alias("share")))
-    segments = find_segments(known, popularity, passes)
-
-    prior = PRIOR_ACCOUNTS * F.col("share")
-    overall = popularity.select("app_id", prior.alias("score"))
-    in_segment = (
-        _segment_counts(known, segments)
-        .join(popularity, "app_id")
-        .select("segment", "app_id", (F.col("count") + prior).alias("score"))
-    )
-    popular = materialize(_best_unknown(_candidates(segments, overall, [], places), known, places))
-    own = _candidates(segments, in_segment, ["segment"], places)
-    personal = _best_unknown(own.unionByName(popular.drop("place")), known, places)
-    return personal.drop("score"), popular.drop("score")
-
-
-def _segment_counts(known: DataFrame, segments: DataFrame) -> DataFrame:
-    return known.join(segments, "account_id").groupBy("segment", "app_id").count()
 
+    def __init__(self, known: DataFrame, places: int = 5, passes: int = 2):
+        self._known, self._places = known, places
+        n_accounts = known.agg(F.count_distinct("account_id")).scalar()
+        shares = known.groupBy("app_id").count().withColumn("share", F.col("count") / n_accounts)
+        self._popularity = stage(_ranked(shares.drop("count"), "share"))
+        self._segments = find_segments(known, self._popularity, passes)
+
+    def by_segment(self) -> DataFrame:
+        """For every account. The most popular applications fill up a segment that has too few."""
+        depths = self._segments.groupBy("segment").agg(F.max("n_known").alias("n_known"))
+        fillers = self._head(depths, self._popularity).select("segment", "app_id")
+        scores = (
+            self._known.join(self._segments, "account_id")
+            .unionByName(fillers, allowMissingColumns=True)
+            .groupBy("segment", "app_id")
+            .agg(F.count("account_id").alias("members"))
+            .join(self._popularity, "app_id")
+            .withColumn("score", F.col("members") + PRIOR_ACCOUNTS * F.col("share"))
+            .select("segment", "app_id", "score")
+        )
+        ranking = _ranked(scores, "score", "segment")
+        return self._best_unknown(self._head(self._segments, ranking, "segment"))
+
+    def by_popularity(self, accounts: DataFrame) -> DataFrame:
+        """The baseline to beat, for ``accounts (account_id)``."""
+        chosen = self._segments.join(accounts, "account_id", "left_semi")
+        return self._best_unknown(self._head(chosen, self._popularity))
+
+    def _head(self, takers: DataFrame, ranking: DataFrame, *per: str) -> DataFrame:
+        """The head of each taker's ranking: deep enough to fill its places with unknown apps."""
+        depth = F.col("n_known") + self._places
+        return (
+            takers.withColumn("page", F.explode(F.sequence(F.lit(1), F.ceil(depth / PAGE))))
+            .join(ranking.withColumn("page", F.ceil(F.col("rank") / PAGE)), [*per, "page"])
+            .where(F.col("rank") <= depth)
+        )
 
-def _candidates(accounts: DataFrame, scores: DataFrame, per: list[str], places: int) -> DataFrame:
-    """The head of each account's ranking: deep enough to hold ``places`` apps that it lacks."""
-    ranking = number_rows(scores, [F.desc("score"), "app_id"], "rank", within=per)
-    depth = F.col("n_known") + places
-    return (
-        accounts.withColumn("page", F.explode(F.sequence(F.lit(1), F.ceil(depth / PAGE))))
-        .join(ranking.withColumn("page", F.ceil(F.col("rank") / PAGE)), [*per, "page"])
-        .where(F.col("rank") <= depth)
-        .select(*CONNECTION_KEYS, "score")
-    )
+    def _best_unknown(self, candidates: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("account_id").orderBy("rank"))
+        return (
+            candidates.join(self._known, list(CONNECTION_KEYS), "left_anti")
+            .select("account_id", place.alias("place"), "app_id")
+            .where(F.col("place") <= self._places)
+        )
 
 
-def _best_unknown(candidates: DataFrame, known: DataFrame, places: int) -> DataFrame:
-    best_first = Window.partitionBy("account_id").orderBy(F.desc("score"), "app_id")
-    return (
-        candidates.groupBy(*CONNECTION_KEYS)
-        .agg(F.max("score").alias("score"))
-        .join(known, list(CONNECTION_KEYS), "left_anti")
-        .select("account_id", F.row_number().over(best_first).alias("place"), "app_id", "score")
-        .where(F.col("place") <= places)
-    )
+def _ranked(apps: DataFrame, by: str, *per: str) -> DataFrame:
+    return number_rows(apps, [F.desc(by), "app_id"], "rank", within=per)
 
 
 def backtest_recommendations(
@@ -128,15 +137,17 @@ def backtest_recommendations(
 ) -> Recommendations:
     """Suggest from the weeks up to a cut-off, and count the accounts that followed a suggestion."""
     cutoff = latest_week(connections, days_before=held_out_days)
-    pairs = materialize(
+    pairs = stage(
         dated_rows(connections)
         .where(is_live())
         .groupBy(*CONNECTION_KEYS)
         .agg(F.min("week_end").alias("first_week"))
         .select(*CONNECTION_KEYS, (F.col("first_week") <= cutoff).alias("known"))
     )
-    personal, popular = suggest(pairs.where("known").drop("known"), places)
-    personal, adopted = materialize(personal), pairs.where(~F.col("known"))
+    recommender = Recommender(pairs.where("known").drop("known"), places)
+    adopted = pairs.where(~F.col("known"))
+    personal = materialize(recommender.by_segment())
+    popular = recommender.by_popularity(adopted.select("account_id").distinct())
     hits, popular_hits = (
         adopted.join(offers, list(CONNECTION_KEYS)).select("account_id").distinct().count()
         for offers in (personal, popular)

@@ -5,25 +5,36 @@ aggregation counts them, and the fitting passes then read those counts instead o
 """
 
 import logging
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Bucketizer, OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weektally.session import materialize
 
 log = logging.getLogger(__name__)
 
-# The borders between the bands of each feature.
+# The borders between the bands of each feature, ascending. A border belongs to the band above it.
 Bands = Mapping[str, Sequence[float]]
 
 
+@dataclass(frozen=True)
+class Scorecard:
+    """A case's log-odds are ``base`` plus, for each feature, the ``points`` of its band."""
+
+    bands: Bands
+    base: float
+    points: Mapping[str, list[float]]
+
+    def probability(self) -> Column:
+        earned = (F.lit(self.points[name])[_band(name, self.bands)] for name in self.bands)
+        return 1 / (1 + F.exp(-sum(earned, self.base)))
+
+
 @dataclass(frozen=True)
 class Quality:
     """How scores did on held-out cases. The area under the ROC curve needs both outcomes."""
@@ -40,39 +51,34 @@ class Backtest:
 
     scores: DataFrame
     quality: Quality
-    model: PipelineModel | None
-
-
-def fit(examples: DataFrame, bands: Bands, label: str) -> PipelineModel | None:
-    """A model whose ``prediction`` is the probability of ``label``. No feature may be null."""
-    banded, encoded = ([f"{name}_{suffix}" for name in bands] for suffix in ("band", "code"))
-    splits = [[-math.inf, *borders, math.inf] for borders in bands.values()]
-    banding = Bucketizer(splitsArray=splits, inputCols=list(bands), outputCols=banded)
-    shares = (
-        banding.transform(examples)
-        .groupBy(*banded)
-        .agg(F.count("*").alias("count"), (F.count_if(label) / F.count("*")).alias("label"))
+    model: Scorecard | None
+
+
+def fit(examples: DataFrame, bands: Bands, label: str) -> Scorecard | None:
+    """A model of the probability of ``label``. A null feature falls into the lowest band."""
+    shares = examples.groupBy(*(_band(name, bands).alias(name) for name in bands)).agg(
+        F.count("*").alias("count"), (F.count_if(label) / F.count("*")).alias("label")
+    )
+    indicators = (
+        (F.col(name) == band).cast("double")
+        for name, borders in bands.items()
+        for band in range(len(borders) + 1)
     )
     # There is at most one row per combination of bands. Putting them in a fixed order makes the
     # floating-point sums, and so the model, the same on every run.
-    cells = materialize(shares.repartition(1).sortWithinPartitions(*banded))
+    cells = materialize(
+        shares.repartition(1)
+        .sortWithinPartitions(*bands)
+        .select("count", "label", array_to_vector(F.array(*indicators)).alias("features"))
+    )
     if cells.agg(F.avg("label")).first()[0] in (None, 0, 1):
         return None
-    stages = [
-        OneHotEncoder(inputCols=banded, outputCols=encoded, dropLast=False),
-        VectorAssembler(inputCols=encoded, outputCol="features"),
-        GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=1e-3, tol=1e-3),
-    ]
-    return PipelineModel([banding, *Pipeline(stages=stages).fit(cells).stages])
-
-
-def assess(scores: DataFrame, score: str, label: str) -> Quality:
-    n_cases, n_positive, mean = scores.agg(F.count("*"), F.count_if(label), F.avg(score)).first()
-    if n_positive in (0, n_cases):
-        return Quality(n_cases, n_positive, mean, None)
-    counts = scores.groupBy(score, F.col(label).cast("double").alias("label")).count()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, weightCol="count", numBins=0)
-    return Quality(n_cases, n_positive, mean, evaluator.evaluate(counts))
+    model = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", regParam=1e-3, tol=1e-3
+    ).fit(cells)
+    weights = iter(model.coefficients.toArray().tolist())
+    points = {name: list(islice(weights, len(borders) + 1)) for name, borders in bands.items()}
+    return Scorecard(bands, model.intercept, points)
 
 
 def backtest(
@@ -85,9 +91,25 @@ def backtest(
 ) -> Backtest:
     """Fit on ``training`` and give ``keys, score, label`` for ``held_out``; 0.5 without a model."""
     model = fit(training, bands, label)
-    guessed = held_out.withColumn("prediction", F.lit(0.5))
-    predicted = model.transform(held_out) if model else guessed
-    scores = materialize(predicted.select(*keys, F.col("prediction").alias(score), label))
-    quality = assess(scores, score, label)
+    probability = model.probability() if model else F.lit(0.5)
+    scores = materialize(held_out.select(*keys, probability.alias(score), label))
+    quality = _assess(scores, score, label)
     log.info("Held-out %s against %s: %s", score, label, quality)
     return Backtest(scores, quality, model)
+
+
+def _band(feature: str, bands: Bands) -> Column:
+    return sum(F.when(F.col(feature) >= border, 1).otherwise(0) for border in bands[feature])
+
+
+def _assess(scores: DataFrame, score: str, label: str) -> Quality:
+    """There is at most one score per combination of bands, so their counts are few."""
+    counts = scores.groupBy(score).agg(F.count_if(label), F.count_if(~F.col(label)))
+    positives = negatives = score_sum = pairs_in_order = 0
+    for value, n_positive, n_negative in sorted(counts.collect()):
+        pairs_in_order += n_positive * (negatives + n_negative / 2)
+        score_sum += value * (n_positive + n_negative)
+        positives, negatives = positives + n_positive, negatives + n_negative
+    n_cases, n_pairs = positives + negatives, positives * negatives
+    mean_score = score_sum / n_cases if n_cases else None
+    return Quality(n_cases, positives, mean_score, pairs_in_order / n_pairs if n_pairs else None)

@@ -39,7 +39,8 @@ def with_group_values(
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each group. Spark drops all but each task's first before the shuffle."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    # Spark sorts fast while the first column decides. A hash does; a week or a hot id does not.
+    place = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
@@ -52,21 +53,27 @@ def mark_first(
 ) -> DataFrame:
     """Keep every row and add a flag ``name`` that is true for one row per group: its first.
 
-    A count on the keys' hashes tells whether any group has more than ``hot_rows``. If not, the rows
-    are shuffled once. If so, each input partition is a lane, which spreads even identical rows, and
-    only the lanes' winners meet in a second shuffle. Either way the result is in ranges of
-    ``keys``. All columns break ties, so a task that is run again picks the same winner.
+    Unless a group has more than about ``hot_rows``, the rows are shuffled once. Otherwise each
+    input partition is a lane, which spreads even identical rows, and only the lanes' winners meet
+    in a second shuffle. Either way the result is the same, and lies in ranges of ``keys``. All
+    columns break ties, so a task that is run again picks the same winner.
     """
     lane = F.col("_lane")
     ranking = Window.partitionBy(*keys, lane).orderBy(*order, *rows.columns)
     wins = F.row_number().over(ranking) == 1
-    sizes = rows.groupBy(F.xxhash64(*keys)).count()
-    if sizes.where(F.col("count") > hot_rows).isEmpty():
-        laned = rows.withColumn("_lane", F.lit(None).cast("int")).repartitionByRange(*keys)
-    else:
+    if _has_hot_group(rows, keys, hot_rows):
         laned = (
             rows.withColumn("_lane", F.spark_partition_id())
             .withColumn("_lane", F.when(~wins, lane))
             .repartitionByRange(*keys, lane)
         )
+    else:
+        laned = rows.withColumn("_lane", F.lit(None).cast("int")).repartitionByRange(*keys)
     return laned.withColumn(name, lane.isNull() & wins).drop("_lane")
+
+
+def _has_hot_group(rows: DataFrame, keys: Sequence[str], hot_rows: int) -> bool:
+    """Estimated from a sample in which a group of ``hot_rows`` has about a thousand."""
+    share = min(1000 / hot_rows, 1.0)
+    sizes = rows.select(*keys).sample(share, seed=0).groupBy(F.xxhash64(*keys)).count()
+    return not sizes.where(F.col("count") > share * hot_rows).isEmpty()

@@ -27,15 +27,14 @@ def weeks_with_history(snapshots: DataFrame, weeks: int, column: str = "week_end
     """
     dates = supported = F.collect_set(column)
     for week in range(1, weeks + 1):
-        supported = F.array_intersect(supported, weeks_later(dates, week))
+        supported = F.array_intersect(supported, _weeks_later(dates, week))
     return snapshots.select(column).distinct().agg(supported).scalar()
 
 
-def weeks_later(dates: Column | str, weeks: int = 1) -> Column:
-    """An array of dates, each moved by ``weeks``."""
-    return F.transform(dates, lambda date: F.date_add(date, WEEK * weeks))
-
-
 def weeks_from(start: Column, count: int) -> Column:
     """An array of ``count`` dates, a week apart, that begins with ``start``."""
     return F.array(*(F.date_add(start, WEEK * step) for step in range(count)))
+
+
+def _weeks_later(dates: Column, weeks: int) -> Column:
+    return F.transform(dates, lambda date: F.date_add(date, WEEK * weeks))

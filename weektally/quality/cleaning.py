@@ -7,7 +7,7 @@ from weektally.functions.measures import all_present, has_odd_flag, sum_or_zero
 from weektally.model import TABLES
 from weektally.operators.columns import require_types
 from weektally.operators.hot_keys import mark_first
-from weektally.session import materialize, work_folder
+from weektally.session import work_folder
 from weektally.sinks.tables import write_table
 from weektally.sources.tables import read_table
 
@@ -32,12 +32,17 @@ def judge_rows(connections: DataFrame) -> DataFrame:
 
 
 def clean_load(connections: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Replace and return the tables ``clean``, stored by week, and ``quarantine``."""
-    judged, kept = materialize(judge_rows(connections)), F.col("outcome") == "kept"
-    clean, others = judged.where(kept).drop("outcome"), judged.where(~kept)
+    """Replace and return the clean table and the quarantine, both stored by week.
+
+    They are the parts ``zone=clean`` and ``zone=quarantine`` of ``<folder>/checked.parquet``, so
+    the rows are written once and both outputs always come from the same run.
+    """
+    zone = F.when(F.col("outcome") == "kept", "clean").otherwise("quarantine")
+    judged = judge_rows(connections).withColumn("zone", zone)
+    stored = write_table(judged, folder, "checked", ["zone", "week_end"], gather=False)
     return (
-        write_table(clean, folder, "clean", ["week_end"], gather=False),
-        write_table(others, folder, "quarantine", ["outcome"]),
+        stored.where(F.col("zone") == "clean").drop("zone", "outcome"),
+        stored.where(F.col("zone") == "quarantine").drop("zone"),
     )
 
 

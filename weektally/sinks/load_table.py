@@ -22,6 +22,9 @@ DEFAULT_BUCKETS = 8
 MAX_FOLDERS = 16
 MAX_WAITING_SHARE = 0.1
 
+# What Spark calls the partition of null values.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 # The folders of each partition, oldest first, with their sizes in bytes.
 Contents = dict[str, dict[str, int]]
 
@@ -47,8 +50,8 @@ class LoadTable:
         partition: Column,
         combine: Callable[[DataFrame], DataFrame] | None = None,
     ):
-        self._spark, self._schema, self._combine = spark, schema, combine
-        self._partition = F.coalesce(partition.cast("string"), F.lit("none"))
+        self._spark, self._schema = spark, schema
+        self._partition, self._combine = partition, combine
         self._data, self._commits = Folder(spark, f"{root}/data"), Folder(spark, f"{root}/commits")
 
     def loads(self) -> list[str]:
@@ -60,7 +63,8 @@ class LoadTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into: at most one per date or bucket."""
-        return [name for (name,) in rows.select(self._partition).distinct().collect()]
+        parts = rows.select(self._partition.alias("part")).distinct()
+        return [name or _NULL_PARTITION for (name,) in parts.selectExpr("string(part)").collect()]
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table, or some of its partitions, as of the last finished load."""
@@ -130,8 +134,7 @@ class LoadTable:
     def _written(self, write: str) -> Contents:
         return {
             name.removeprefix("part="): {f"{write}/{name}": self._data.size(f"{write}/{name}")}
-            for name in Folder(self._spark, f"{self._data.uri}/{write}").names()
-            if name.startswith("part=")
+            for name in Folder(self._spark, f"{self._data.uri}/{write}").names("part=")
         }
 
     def _commit(self, load: str, contents: Contents) -> None:

@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def table_path(folder: str, table: str) -> str:
+    return f"{folder}/{table}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """``<folder>/<table>.parquet``, be it one file or a partitioned folder.
 
     The schema is taken from the files. Imposing one would turn a missing column into nulls.
     """
-    return spark.read.parquet(f"{folder}/{table}.parquet")
+    return spark.read.parquet(table_path(folder, table))
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:

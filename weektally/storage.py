@@ -22,9 +22,11 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
-    def names(self) -> list[str]:
+    def names(self, prefix: str = "") -> list[str]:
+        """The files and subfolders whose names start with ``prefix``, sorted."""
         entries = self._fs.listStatus(self._root) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if name.startswith(prefix))
 
     def size(self, name: str) -> int:
         """The bytes in a file, or in all files of a subfolder."""

@@ -17,7 +17,7 @@ from weektally.streaming.replay import replay
 class ExportPublisher(StreamJob):
     """Uploads each export as it appears and stores exactly one receipt for it."""
 
-    inputs = {"export_files": "modified_at"}
+    inputs = {"export_files": ("path", "body")}
 
     def __init__(self, spark: SparkSession, root: str, target: str | Receiver):
         super().__init__(spark, root)
@@ -42,7 +42,10 @@ class RunWatch(StreamJob):
     batch judges again just the runs that it mentions, which raises, updates or withdraws alerts.
     """
 
-    inputs = {"export_runs": "run_at", "upload_attempts": "sent_at"}
+    inputs = {
+        "export_runs": ("run_id", "run_at", "upload_url"),
+        "upload_attempts": ("run_id", "attempt_id", "sent_at", "http_status"),
+    }
     log_schema = (
         "run_id bigint, run_at timestamp_ntz, upload_url string, "
         "attempt_id bigint, sent_at timestamp_ntz, http_status int"
@@ -66,10 +69,7 @@ class RunWatch(StreamJob):
         self._alerts = LoadTable(spark, f"{root}/alerts", self.alert_schema, bucket)
 
     def prepare(self, runs: DataFrame, attempts: DataFrame) -> DataFrame:
-        events = runs.select("run_id", "run_at", "upload_url").unionByName(
-            attempts.select("run_id", "attempt_id", "sent_at", "http_status"),
-            allowMissingColumns=True,
-        )
+        events = runs.unionByName(attempts, allowMissingColumns=True)
         return events.where(F.col("run_id").isNotNull())
 
     def apply(self, batch: DataFrame, load: str) -> None:
@@ -85,8 +85,8 @@ class RunWatch(StreamJob):
 
     def _unconfirmed(self, events: DataFrame) -> DataFrame:
         is_attempt = F.col("attempt_id").isNotNull()
-        runs = events.where(~is_attempt).select("run_id", "run_at", "upload_url")
-        attempts = events.where(is_attempt).select("run_id", "attempt_id", "sent_at", "http_status")
+        runs = events.where(~is_attempt).select(*self.inputs["export_runs"])
+        attempts = events.where(is_attempt).select(*self.inputs["upload_attempts"])
         in_time = F.col("sent_at").between(F.col("run_at"), F.col("run_at") + self._within)
         last = F.max(F.when(in_time, F.struct("sent_at", "attempt_id", "http_status")))
         return (

@@ -6,6 +6,7 @@ number: a batch that is repeated after a failure changes nothing.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,28 +14,42 @@ from pyspark.sql.streaming import StreamingQuery
 from weektally.model import table_schema
 
 
-def read_arrivals(spark: SparkSession, landing: str, table: str, **options: str) -> DataFrame:
-    """The Parquet files that appear anywhere below ``<landing>/<table>``, as a stream."""
-    reader = spark.readStream.schema(table_schema(table)).option("recursiveFileLookup", "true")
+def read_arrivals(
+    spark: SparkSession, path: str, table: str, columns: Collection[str], **options: str | int
+) -> DataFrame:
+    """The Parquet files that appear in ``path``, or in its partitions by week, as a stream."""
+    # Spark expects a partition column last, even if the first partition only appears later.
+    schema = table_schema(table, sorted(columns, key=lambda column: column == "week_end"))
     # A file that is moved in keeps its old time stamp, and must not be skipped for it.
-    return reader.options(maxFileAge="36500d", **options).parquet(f"{landing}/{table}")
+    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", **options)
+    return reader.parquet(path).select(*columns)
 
 
 class StreamJob(ABC):
     """A job whose checkpoint and tables lie together in ``root``. Keep or discard them together."""
 
-    # The tables that the job follows, each with the column that says when a row arrived.
-    inputs: dict[str, str]
+    # The tables that the job follows, each with the columns that it reads.
+    inputs: Mapping[str, Collection[str]]
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
 
-    def start(self, landing: str, every: str | None = None, **options: str) -> StreamingQuery:
-        """Carry on from the checkpoint: ``every`` so often, or until what has landed is done.
+    def start(self, landing: str, every: str | None = None, **options: str | int) -> StreamingQuery:
+        """``follow`` the files that land in ``<landing>/<table>``.
 
         ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds a batch.
         """
-        streams = (read_arrivals(self.spark, landing, table, **options) for table in self.inputs)
+        streams = (
+            read_arrivals(self.spark, f"{landing}/{table}", table, columns, **options)
+            for table, columns in self.inputs.items()
+        )
+        return self.follow(streams, every)
+
+    def follow(self, streams: Iterable[DataFrame], every: str | None = None) -> StreamingQuery:
+        """Carry on from the checkpoint: ``every`` so often, or until what has arrived is done.
+
+        There is one stream per input, from any source that Spark can replay.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
@@ -45,7 +60,7 @@ class StreamJob(ABC):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The one stream whose batches are applied, made from one stream per input."""
+        """The one stream whose batches are applied. Only filters given here reach the scan."""
         return stream
 
     @abstractmethod

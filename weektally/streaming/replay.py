@@ -1,34 +1,47 @@
-"""Feeding stored tables to a streaming job, to build up its state or to test it on history."""
+"""Feeding stored tables to a streaming job, to try it on history."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import math
 
 from weektally.session import work_folder
-from weektally.sources.tables import read_table
+from weektally.sources.tables import read_table, table_path
 from weektally.storage import Folder
-from weektally.streaming.jobs import StreamJob
+from weektally.streaming.jobs import StreamJob, read_arrivals
+
+# Small enough for the files of one batch to keep several tasks busy.
+ROWS_PER_FILE = 50_000
 
 
 def replay(job: StreamJob, folder: str, batches: int = 3) -> None:
-    """Run ``job`` over the tables in ``folder``, unchanged, in ``batches`` by time of arrival.
+    """Run ``job`` over all rows of the tables in ``folder``, unchanged, in about ``batches``.
 
-    The job is started once per batch and ends after it, as it would under a scheduler.
+    Tables of many files are streamed from where they lie. Spark never splits a file between
+    batches, so smaller tables are first copied into enough files.
     """
-    staging = Folder(job.spark, work_folder(job.spark, "replay"))
-    for table, arrival in job.inputs.items():
-        rows = _in_batches(read_table(job.spark, folder, table), arrival, batches)
-        rows.write.partitionBy("batch").parquet(f"{staging.uri}/waiting/{table}")
+    n_files = {
+        table: len(read_table(job.spark, folder, table).inputFiles()) for table in job.inputs
+    }
+    if max(n_files.values()) < batches:
+        _replay_copies(job, folder, batches)
+        return
+    streams = []
+    for table, columns in job.inputs.items():
+        path, per_batch = table_path(folder, table), math.ceil(n_files[table] / batches)
+        streams.append(read_arrivals(job.spark, path, table, columns, maxFilesPerTrigger=per_batch))
+    job.follow(streams).awaitTermination()
+
+
+def _replay_copies(job: StreamJob, folder: str, batches: int) -> None:
+    """Land the rows in stored order. The job starts anew for each batch, as under a scheduler."""
+    staging, waiting = Folder(job.spark, work_folder(job.spark, "replay")), {}
+    for table, columns in job.inputs.items():
+        rows, path = read_table(job.spark, folder, table), f"{staging.uri}/waiting/{table}"
+        per_file = min(math.ceil(rows.count() / batches), ROWS_PER_FILE)
+        rows.select(*columns).write.option("maxRecordsPerFile", per_file).parquet(path)
+        waiting[table] = Folder(job.spark, path).names("part-")
         Folder(job.spark, f"{staging.uri}/landing/{table}").create()
     for batch in range(batches):
-        for table in job.inputs:
-            if staging.has(waiting := f"waiting/{table}/batch={batch}"):
-                staging.rename(waiting, f"landing/{table}/batch-{batch}")
+        for table, names in waiting.items():
+            first, last = (math.ceil(len(names) * end / batches) for end in (batch, batch + 1))
+            for name in names[first:last]:
+                staging.rename(f"waiting/{table}/{name}", f"landing/{table}/{name}")
         job.start(f"{staging.uri}/landing").awaitTermination()
-
-
-def _in_batches(rows: DataFrame, arrival: str, batches: int) -> DataFrame:
-    """Number the rows by equal spans of days. Rows without a time come first."""
-    day = F.unix_date(F.to_date(arrival))
-    first, last = (rows.agg(extreme(day)).scalar() for extreme in (F.min, F.max))
-    batch = F.floor((day - first) * batches / (last - first + 1))
-    return rows.withColumn("batch", F.coalesce(batch, F.lit(0)))

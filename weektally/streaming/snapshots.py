@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from weektally.functions.measures import sum_or_zero
 from weektally.lifecycle.timelines import dated_rows
-from weektally.model import CONNECTION_KEYS, MEASURES, REPORT_KEYS, table_schema
+from weektally.model import (
+    CONNECTION_KEYS,
+    MEASURES,
+    REPORT_INPUTS,
+    REPORT_KEYS,
+    TABLES,
+    table_schema,
+)
 from weektally.operators.hot_keys import keep_first
 from weektally.plans.report import build_report
 from weektally.session import work_folder
@@ -16,9 +23,9 @@ from weektally.streaming.replay import replay
 
 
 class LiveReport(StreamJob):
-    """Keeps the report on the newest week current. Rows of older weeks are not even read."""
+    """Keeps the report on the newest week current. Rows of older weeks change nothing."""
 
-    inputs = {"connections": "loaded_at"}
+    inputs = {"connections": REPORT_INPUTS["connections"]}
     schema = (
         "week_end date, app_name string, app_code string, app_token string, "
         "total bigint, paid bigint, free bigint, trial bigint"
@@ -55,7 +62,7 @@ class DistinctRows(StreamJob):
     A correction with another tier or flag is a new row.
     """
 
-    inputs = {"connections": "loaded_at"}
+    inputs = {"connections": tuple(TABLES["connections"])}
     identity = ("week_end", "account_id", "app_id", "tier", "active")
 
     def __init__(self, spark: SparkSession, root: str):
@@ -77,7 +84,7 @@ class DistinctRows(StreamJob):
 class ConnectionStates(StreamJob):
     """Keeps each connection's first week and its newest row: by week, arrival, flag and tier."""
 
-    inputs = {"connections": "loaded_at"}
+    inputs = {"connections": (*CONNECTION_KEYS, "week_end", "loaded_at", "active", "tier")}
     schema = (
         "account_id bigint, app_id bigint, first_week date, "
         "week_end date, loaded_at timestamp_ntz, active int, tier string"
