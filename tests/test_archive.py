@@ -14,6 +14,7 @@ import pytest
 from tests.compare import assert_same_rows, rows_of
 from tests.sample_rows import HEADER, awkward_body, export_file, frame, write_tables
 from weektally.archive import archive_changes, archive_ingest, archive_validation
+from weektally.archive.catalog import catalog_files
 from weektally.archive.ingest import ExportHistory
 from weektally.functions.csv_text import csv_records
 
@@ -120,6 +121,13 @@ def test_long_files_and_fields_are_read_whole(spark):
     assert records == [["a", "b\n"]] * 100_000 + [['x"' * 200_000, *"y" * 100_000]]
 
 
+def test_a_stray_copy_is_not_taken_for_an_older_export(spark):
+    only = export_file()
+    files = frame(spark, "export_files", [only, {**only, "path": f"{only['path']}.bak"}])
+    catalog = catalog_files(files).select("recency", "unchanged")
+    assert rows_of(catalog) == [(None, None), (1, False)]
+
+
 def test_validation(spark, archive):
     folder, bodies = archive
     parsed = {path: read_by_character(bodies[path]) for path in bodies if path.endswith(".csv")}

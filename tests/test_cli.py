@@ -5,8 +5,10 @@ import pytest
 from tests.sample_rows import HEADER, app, connection, export_file, land, week, write_tables
 from weektally.archive.ingest import ExportHistory
 from weektally.cli import main
+from weektally.model import TABLES
 from weektally.queries import QUERIES
 from weektally.settings import job_from, load_settings
+from weektally.sources.tables import read_table
 from weektally.streaming.snapshots import ConnectionStates
 from weektally.trends.history import ReportHistory
 
@@ -70,6 +72,7 @@ def test_export(tables, tmp_path):
     [
         (["backfill"], f"week_end={week(0)}/*.csv"),
         (["export-details"], "*.csv/*.csv"),
+        (["export-changes"], "*-changes-*.csv/*.csv"),
         (["clean"], "checked.parquet/zone=clean/*/*.parquet"),
         (["query", "idle_apps"], "idle_apps.parquet/*.parquet"),
     ],
@@ -90,6 +93,31 @@ def test_commands_that_keep_tables(spark, tables, tmp_path):
     assert ConnectionStates(spark, f"{tmp_path}/states").states().count() == 1
 
 
+def test_the_check_fails_unless_the_latest_snapshot_is_ready(tables, tmp_path, capsys):
+    run("check", tables)
+    assert str(week(0)) in capsys.readouterr().out
+    half_loaded = [connection(1), connection(2), connection(1, week_end=week(1))]
+    with pytest.raises(SystemExit, match=f"{week(1)} is not ready"):
+        run("check", write_tables(tmp_path / "half", connections=half_loaded))
+    with pytest.raises(SystemExit, match="no snapshot"):
+        run("check", write_tables(tmp_path / "none"))
+
+
+def test_files_in_output_folders_become_a_table(spark, tables, tmp_path):
+    root = tmp_path / "out dir"
+    places = ("--source", tables, "--out-dir", root / "new", "--target", tmp_path / "in")
+    run("export", *places, "--run-at", "2024-02-04T14:05:09")
+    (root / "\u00e4 1%+").mkdir()
+    (root / "\u00e4 1%+/latin.csv").write_bytes(b"Zo\xeb")
+    run("index-files", f"{root}/", tmp_path / "indexed")
+    files = read_table(spark, f"{tmp_path}/indexed", "export_files")
+    assert files.dtypes == list(TABLES["export_files"].items())
+    assert dict(files.selectExpr("path", "binary(body)").collect()) == {
+        f"{root}/new/Appliveconnections-04-02-2024-14-05-09.csv": BODY.encode(),
+        f"{root}/\u00e4 1%+/latin.csv": b"Zo\xeb",
+    }
+
+
 def test_publishing_fails_until_every_file_is_delivered(tables, tmp_path):
     (tmp_path / "blocked").write_text("not a folder")
     with pytest.raises(SystemExit, match="1 file"):

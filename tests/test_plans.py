@@ -42,6 +42,20 @@ def test_the_report_reads_one_partition_of_a_table_stored_by_week(spark, tmp_pat
     assert scan.metrics().apply("numPartitions").value() == 1
 
 
+def test_the_files_of_earlier_weeks_are_not_even_listed(spark, tmp_path):
+    rows = frame(spark, "connections", [connection(week_end=d) for d in (None, week(0), week(1))])
+    write_table(rows, str(tmp_path), "connections", ["week_end"])
+    write_table(frame(spark, "apps", [app()]), str(tmp_path), "apps")
+    table = tmp_path / "connections.parquet"
+    rows.drop("week_end").limit(0).write.parquet(f"{table}/week_end={week(2)}")
+    (table / f"week_end={week(3)}").mkdir()
+
+    report = read_report(spark, str(tmp_path))
+    assert report.collect() == [("App 1", "A1", "t1", 1, 1, 0, 0)]
+    folders = {file.split("/")[-2] for file in report.inputFiles()}
+    assert folders == {"apps.parquet", f"week_end={week(1)}"}
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weektally.functions.export_names import export_time, folder_name
-from weektally.operators.numbering import number_rows
+from weektally.operators.numbering import with_neighbour
 from weektally.session import materialize
 from weektally.sources.tables import read_table
 
@@ -13,8 +13,7 @@ def catalog_files(files: DataFrame) -> DataFrame:
     """Each file's folder and size; for exports also their time, recency and whether they repeat.
 
     ``recency`` is 1 for a folder's newest export. ``unchanged`` says that an export equals the next
-    older one. Bodies are compared by SHA-256 digest, so none is shuffled, and neighbours meet in a
-    join on their numbers, so no folder has to fit into one task.
+    older one. Bodies are compared by SHA-256 digest, so none is shuffled.
     """
     described = files.select(
         "path",
@@ -24,18 +23,18 @@ def catalog_files(files: DataFrame) -> DataFrame:
         F.sha2("body", 256).alias("digest"),
     )
     newest_first = [F.desc_nulls_last("exported_at"), "path"]
-    ranked = number_rows(materialize(described), newest_first, "recency", within=["folder"])
-    older = ranked.select(
-        "folder", (F.col("recency") - 1).alias("recency"), F.col("digest").alias("older_digest")
+    ranked = with_neighbour(
+        materialize(described), ["folder"], newest_first, ["exported_at", "digest"], offset=1
     )
-    is_export = F.col("exported_at").isNotNull()
-    return ranked.join(older, ["folder", "recency"], "left").select(
+    is_export, older = F.col("exported_at").isNotNull(), F.col("neighbour")
+    unchanged = older.exported_at.isNotNull() & (older.digest == F.col("digest"))
+    return ranked.select(
         "path",
         "folder",
         "n_bytes",
         "exported_at",
-        F.when(is_export, F.col("recency")).alias("recency"),
-        F.when(is_export, F.equal_null("digest", "older_digest")).alias("unchanged"),
+        F.when(is_export, F.col("row_no")).alias("recency"),
+        F.when(is_export, unchanged).alias("unchanged"),
     )
 
 

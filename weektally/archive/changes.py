@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from weektally.archive.ingest import parse_exports, typed_rows
 from weektally.functions.export_names import folder_name
 from weektally.functions.measures import or_zero
-from weektally.operators.numbering import number_rows
+from weektally.operators.numbering import with_neighbour
 from weektally.session import stage
 from weektally.sources.tables import read_table
 
@@ -22,11 +22,8 @@ def compare_with_previous(files: DataFrame) -> DataFrame:
     """
     parsed = stage(parse_exports(files).drop("body")).where(F.col("reason").isNull())
     listed = parsed.select("path", folder_name("path").alias("folder"), "exported_at")
-    exports = number_rows(listed, ["exported_at", "path"], "place", within=["folder"])
-    before = exports.select(
-        "folder", (F.col("place") + 1).alias("place"), F.col("path").alias("previous_path")
-    )
-    pairs = stage(exports.join(before, ["folder", "place"]).select("path", "previous_path"))
+    exports = with_neighbour(listed, ["folder"], ["exported_at", "path"], ["path"])
+    pairs = stage(exports.select("path", F.col("neighbour.path").alias("previous_path")).dropna())
 
     either = F.explode(F.array("path", "previous_path"))
     sides = pairs.select(F.col("path").alias("later"), either.alias("path"))

@@ -18,7 +18,7 @@ from weektally.model import CONNECTION_KEYS
 from weektally.operators.hot_keys import with_group_values
 from weektally.operators.snapshots import at_latest_week
 from weektally.session import materialize
-from weektally.sources.tables import read_table
+from weektally.sources.tables import read_newest_part
 
 # An account's applications meet in blocks of about this many, each pair of blocks on its own.
 BLOCK_SIZE = 256
@@ -87,4 +87,4 @@ def _meet(members: DataFrame, block_size: int) -> DataFrame:
 
 def app_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pairs of applications that share accounts in the latest snapshot, with their similarity."""
-    return overlapping_apps(read_table(spark, sf_dir, "connections"))
+    return overlapping_apps(read_newest_part(spark, sf_dir))

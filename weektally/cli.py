@@ -9,14 +9,17 @@ from datetime import date, datetime
 from weektally.archive.ingest import ExportHistory
 from weektally.delivery.publish import catch_up, publish
 from weektally.export.backfill import backfill
+from weektally.export.changes import export_changes
 from weektally.export.details import export_details
 from weektally.master.tokens import TokenTable
 from weektally.quality.cleaning import clean_load
+from weektally.quality.profile import profile_latest
 from weektally.queries import QUERIES
 from weektally.session import build_session
 from weektally.settings import job_from, load_settings, warehouse_from
 from weektally.sinks.tables import write_table
-from weektally.sources.tables import read_table, read_tables
+from weektally.sources.output_folders import read_output_folders
+from weektally.sources.tables import read_newest_part, read_table, read_tables
 from weektally.streaming.deliveries import ExportPublisher, RunWatch
 from weektally.streaming.snapshots import ConnectionStates, DistinctRows, LiveReport
 from weektally.trends.history import ReportHistory
@@ -25,17 +28,35 @@ from weektally.warehouse.copy import copy_tables
 
 def _export(args: Namespace) -> None:
     """Report on the latest week, write a timestamped CSV export and upload it."""
-    names = ("source", "out_dir", "timeout_seconds", "target", "numeric_order")
+    names = ("source", "out_dir", "timeout_seconds", "target", "numeric_order", "in_warehouse")
     job = job_from(load_settings(args.config, **{name: getattr(args, name) for name in names}))
     job.run(build_session(), args.run_at)
 
 
 def _export_details(args: Namespace) -> None:
     """Export the latest snapshot's detail rows as CSV."""
-    connections = read_table(build_session(), args.tables, "connections")
+    connections = read_newest_part(build_session(), args.tables)
     export_details(connections, args.out_dir, datetime.now(), args.tier)
 
 
+def _export_changes(args: Namespace) -> None:
+    """Export the report rows that changed since the week before."""
+    connections, apps = read_tables(build_session(), args.tables, "connections", "apps")
+    export_changes(connections, apps, args.out_dir, datetime.now())
+
+
+def _check(args: Namespace) -> None:
+    """Profile the latest snapshot, and fail unless it is fit to report on."""
+    connections, apps = read_tables(build_session(), args.tables, "connections", "apps")
+    profile = profile_latest(connections, apps).first()
+    if profile is None:
+        raise SystemExit("There is no snapshot.")
+    for name, value in profile.asDict().items():
+        print(f"{name:16}{value}")
+    if not profile.ready:
+        raise SystemExit(f"The snapshot of {profile.week_end} is not ready.")
+
+
 def _backfill(args: Namespace) -> None:
     """Write one export for each stored week."""
     connections, apps = read_tables(build_session(), args.tables, "connections", "apps")
@@ -53,6 +74,11 @@ def _clean(args: Namespace) -> None:
     clean_load(read_table(build_session(), args.tables, "connections"), args.out_dir)
 
 
+def _index_files(args: Namespace) -> None:
+    """Store the files below a folder of past exports as the table export_files."""
+    write_table(read_output_folders(build_session(), args.root), args.tables, "export_files")
+
+
 def _ingest(args: Namespace) -> None:
     """Add new and changed stored exports to a history table."""
     spark = build_session()
@@ -113,6 +139,7 @@ def _list(_: Namespace) -> None:
 _PATHS = {
     "tables": "folder that holds the input tables as <table>.parquet",
     "out_dir": "folder to write to",
+    "root": "folder that the output folders lie in",
     "state": "folder that the job keeps its tables in from run to run",
     "load": "Parquet files of the load",
     "target": "HTTP address or folder of the receiver",
@@ -140,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--target", help=_PATHS["target"])
     option("--run-at", type=datetime.fromisoformat, help="time of the run to repeat")
     option("--numeric-order", action="store_const", const=True, help="put 2 before 10")
+    option("--in-warehouse", action="store_const", const=True, help="let it compute the report")
 
     option = command("export-details", _export_details, "tables", "out_dir")
     option("--tier", help="only the rows with this tier label")
@@ -152,7 +180,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--source", help="JDBC address")
     option("--rows", type=int, default=1000, help="number of control totals to show")
 
+    command("export-changes", _export_changes, "tables", "out_dir")
+    command("check", _check, "tables")
     command("clean", _clean, "tables", "out_dir")
+    command("index-files", _index_files, "root", "tables")
     command("ingest", _ingest, "tables", "state")
 
     option = command("apply-load", _apply_load, "load", "state")

@@ -1,9 +1,9 @@
 """Uploading stored exports, and auditing the logs of runs and uploads."""
 
 from weektally.delivery.audit import delivery_audit, missed_export_weeks, stale_deliveries
-from weektally.delivery.outages import receiver_outages
 from weektally.delivery.publish import publish_backlog, publish_exports
-from weektally.delivery.run_log import int_or_zero, run_settings, stamp_label
+from weektally.delivery.receiver_health import receiver_outages, receiver_reliability
+from weektally.delivery.run_log import int_or_zero, run_settings, setting_changes, stamp_label
 
 __all__ = [
     "delivery_audit",
@@ -12,7 +12,9 @@ __all__ = [
     "publish_backlog",
     "publish_exports",
     "receiver_outages",
+    "receiver_reliability",
     "run_settings",
+    "setting_changes",
     "stale_deliveries",
     "stamp_label",
 ]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weektally.functions.export_names import export_name_at
 from weektally.functions.measures import is_success
-from weektally.operators.snapshots import WEEK
+from weektally.operators.snapshots import WEEK, week_end_of
 from weektally.sources.tables import read_tables
 
 
@@ -46,11 +46,10 @@ def weeks_without_delivery(runs: DataFrame, attempts: DataFrame) -> DataFrame:
     An installation is an output folder. Weeks run from Monday to Sunday.
     """
     confirmed = attempts.groupBy("run_id").agg(F.bool_or(is_success()).alias("confirmed"))
-    sunday = F.date_add(F.to_date("run_at"), 6 - F.weekday("run_at"))
     weekly = (
         runs.where(F.col("out_dir").isNotNull())
         .join(confirmed, "run_id", "left")
-        .groupBy("out_dir", sunday.alias("ran_in"))
+        .groupBy("out_dir", week_end_of("run_at").alias("ran_in"))
         .agg(F.count("*").alias("n_runs"), F.count_if("confirmed").alias("n_confirmed"))
     )
     next_run = F.lead("ran_in").over(Window.partitionBy("out_dir").orderBy("ran_in"))

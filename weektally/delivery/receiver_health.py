@@ -1,10 +1,11 @@
-"""Telling a receiver that was down from uploads that failed one by one."""
+"""How well each receiver takes uploads, and when it was down altogether."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weektally.functions.measures import is_success
 from weektally.functions.text import is_blank
+from weektally.operators.snapshots import week_end_of
 from weektally.sources.tables import read_tables
 
 
@@ -42,6 +43,32 @@ def find_outages(runs: DataFrame, attempts: DataFrame, min_attempts: int = 5) ->
     )
 
 
+def weekly_reliability(runs: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per receiver and week, the runs by how their upload went, and the longest wait for one."""
+    tried, delivered = F.col("tried_at"), F.col("delivered_at")
+    uploads = attempts.groupBy("run_id").agg(
+        F.min("sent_at").alias("tried_at"),
+        F.min(F.when(is_success(), F.col("sent_at"))).alias("delivered_at"),
+    )
+    return (
+        runs.join(uploads, "run_id", "left")
+        .groupBy("upload_url", week_end_of("run_at").alias("week_end"))
+        .agg(
+            F.count("*").alias("n_runs"),
+            F.count_if(delivered == tried).alias("n_first_try"),
+            F.count_if(delivered > tried).alias("n_after_retry"),
+            F.count_if(tried.isNotNull() & delivered.isNull()).alias("n_failed"),
+            F.count_if(tried.isNull()).alias("n_not_sent"),
+            F.max(delivered - F.col("run_at")).cast("bigint").alias("max_wait_seconds"),
+        )
+    )
+
+
+def receiver_reliability(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of each receiver's weekly uploads went through at once, later or never."""
+    return weekly_reliability(*read_tables(spark, sf_dir, "export_runs", "upload_attempts"))
+
+
 def receiver_outages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """When each receiver was down, how many uploads that cost, and when it came back."""
     return find_outages(*read_tables(spark, sf_dir, "export_runs", "upload_attempts"))

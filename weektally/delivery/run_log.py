@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from weektally.functions import text
 from weektally.functions.export_names import export_name_at
+from weektally.operators.numbering import with_neighbour
 from weektally.sources.tables import read_table
 
 SETTINGS = ("dsn", "out_dir", "timeout_text", "upload_url")
@@ -39,6 +40,33 @@ def read_settings(runs: DataFrame) -> DataFrame:
     )
 
 
+def changed_settings(runs: DataFrame) -> DataFrame:
+    """Each setting that a run ``cleared``, ``filled`` or ``replaced`` since its folder's last run.
+
+    The values are left out, because addresses may hold credentials; the two run ids lead to them.
+    """
+    watched = [setting for setting in SETTINGS if setting != "out_dir"]
+    in_order = with_neighbour(
+        runs.dropna(subset="out_dir"), ["out_dir"], ["run_at", "run_id"], ["run_id", *watched]
+    )
+    pairs = (
+        F.struct(
+            F.lit(setting).alias("setting"),
+            F.col(f"neighbour.{setting}").alias("old"),
+            F.col(setting).alias("new"),
+        )
+        for setting in watched
+    )
+    was_blank, is_blank = text.is_blank(F.col("old")), text.is_blank(F.col("new"))
+    change = F.when(is_blank, "cleared").when(was_blank, "filled").otherwise("replaced")
+    return (
+        in_order.where(F.col("neighbour").isNotNull())
+        .select("*", F.col("neighbour.run_id").alias("previous_run_id"), F.inline(F.array(*pairs)))
+        .where(~F.equal_null("old", "new") & ~(was_blank & is_blank))
+        .select("out_dir", "run_id", "run_at", "previous_run_id", "setting", change.alias("change"))
+    )
+
+
 def stamp_label(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every logged run with its export's name, flagged if another run overwrote that file."""
     return label_runs(read_table(spark, sf_dir, "export_runs"))
@@ -49,6 +77,11 @@ def run_settings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_settings(read_table(spark, sf_dir, "export_runs"))
 
 
+def setting_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """When each installation's settings changed, which is where to look once its exports stop."""
+    return changed_settings(read_table(spark, sf_dir, "export_runs"))
+
+
 def int_or_zero(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each way the timeout was typed, what it is read as, and how many runs it affected."""
     typed = read_table(spark, sf_dir, "export_runs").groupBy("timeout_text")

@@ -1,6 +1,7 @@
-"""The export job, and the other CSV exports: detail rows and past weeks."""
+"""The export job, and the other CSV exports: detail rows, changes and past weeks."""
 
 from weektally.export.backfill import weekly_report_backfill
+from weektally.export.changes import report_changes_export
 from weektally.export.details import latest_snapshot_export, timestamped_export
 from weektally.export.runs import csv_export, export_job, export_numeric_order, publish_export
 
@@ -10,6 +11,7 @@ __all__ = [
     "export_numeric_order",
     "latest_snapshot_export",
     "publish_export",
+    "report_changes_export",
     "timestamped_export",
     "weekly_report_backfill",
 ]

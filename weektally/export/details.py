@@ -15,7 +15,7 @@ from weektally.operators.snapshots import at_latest_week
 from weektally.session import work_folder
 from weektally.sinks.csv_export import Export, write_export
 from weektally.sources.csv_export import read_export
-from weektally.sources.tables import empty_table, read_table
+from weektally.sources.tables import empty_table, read_newest_part
 from weektally.storage import Folder
 
 DETAIL_COLUMNS = REPORT_INPUTS["connections"]
@@ -54,7 +54,7 @@ def detail_export_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def latest_snapshot_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the latest snapshot and return it as read back, with its original types."""
-    connections = read_table(spark, sf_dir, "connections")
+    connections = read_newest_part(spark, sf_dir)
     export = export_details(connections, work_folder(spark, "details"), datetime.now())
     if not export:
         return empty_table(spark, DETAIL_SCHEMA)
@@ -65,7 +65,7 @@ def timestamped_export(
     spark: SparkSession, sf_dir: str, runs: Sequence[tuple[datetime, str | None]] = TRIAL_RUNS
 ) -> DataFrame:
     """Make several runs into one new folder and total the exports that remain afterwards."""
-    connections, out_dir = read_table(spark, sf_dir, "connections"), work_folder(spark, "details")
+    connections, out_dir = read_newest_part(spark, sf_dir), work_folder(spark, "details")
     for run_at, tier in runs:
         export_details(connections, out_dir, run_at, tier)
     return detail_export_totals(spark, out_dir)

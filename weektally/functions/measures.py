@@ -25,6 +25,11 @@ def has_odd_flag() -> Column:
     return F.col("active").isNull() | ~F.col("active").isin(0, 1)
 
 
+def arrival_delay() -> Column:
+    """The calendar days from a snapshot row's week to its arrival."""
+    return F.date_diff(F.to_date("loaded_at"), "week_end")
+
+
 def is_success() -> Column:
     """Whether an upload attempt succeeded. An attempt without an answer did not."""
     return F.col("http_status").isNotNull() & F.col("http_status").between(200, 299)

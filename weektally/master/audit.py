@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weektally.functions.measures import all_present, in_reported_tier, is_live, or_zero
 from weektally.master.tokens import has_token
 from weektally.operators.snapshots import at_latest_week, latest_week
-from weektally.sources.tables import read_tables
+from weektally.sources.tables import read_newest_part, read_table, read_tables
 from weektally.trends.totals import app_totals
 
 
@@ -78,7 +78,7 @@ def idle_applications(connections: DataFrame, apps: DataFrame) -> DataFrame:
 
 def app_master_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applications whose master rows make the report lose, multiply or mislabel connections."""
-    return master_issues(*read_tables(spark, sf_dir, "connections", "apps"))
+    return master_issues(read_newest_part(spark, sf_dir), read_table(spark, sf_dir, "apps"))
 
 
 def idle_apps(spark: SparkSession, sf_dir: str) -> DataFrame:

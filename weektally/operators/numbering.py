@@ -27,6 +27,25 @@ def number_rows(
     return shifted.select((F.col("_place") + F.col("_shift") + 1).alias(name), *rows.columns)
 
 
+def with_neighbour(
+    rows: DataFrame,
+    within: Sequence[str],
+    order: Sequence[Column | str],
+    columns: Sequence[str],
+    offset: int = -1,
+) -> DataFrame:
+    """``number_rows``, and as the struct ``neighbour`` the ``columns`` of the row ``offset`` on.
+
+    It is ``lag`` or ``lead`` for groups of any size: neighbours meet in a join on their numbers.
+    ``within`` must not be null.
+    """
+    numbered = number_rows(rows, order, within=within)
+    neighbours = numbered.select(
+        *within, (F.col("row_no") - offset).alias("row_no"), F.struct(*columns).alias("neighbour")
+    )
+    return numbered.join(neighbours, [*within, "row_no"], "left")
+
+
 def _stretches(placed: DataFrame, *keys: str) -> DataFrame:
     return placed.groupBy(*keys).agg(F.count("*").alias("size"), F.min("_place").alias("first"))
 

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 WEEK = 7
 
 
+def week_end_of(time: Column | str) -> Column:
+    """The Sunday that ends the week, from Monday, in which ``time`` falls."""
+    return F.date_add(F.to_date(time), 6 - F.weekday(time))
+
+
 def latest_week(snapshots: DataFrame, column: str = "week_end", days_before: int = 0) -> Column:
     """The greatest date in the whole table, or the date ``days_before`` it."""
     return snapshots.agg(F.date_sub(F.max(column), days_before)).scalar()

@@ -19,7 +19,7 @@ from weektally.model import REPORT_INPUTS, REPORT_KEYS, TIERS
 from weektally.operators.breakdown import breakdown, regroup_by_dimension
 from weektally.operators.numbering import number_rows
 from weektally.operators.snapshots import at_latest_week
-from weektally.sources.tables import read_table, read_tables
+from weektally.sources.tables import read_newest_part, read_table
 
 
 def tier_sums(
@@ -48,7 +48,7 @@ def latest_report(connections: DataFrame, apps: DataFrame) -> DataFrame:
 
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
     """``latest_report`` over the tables in a folder."""
-    return latest_report(*read_tables(spark, folder, "connections", "apps"))
+    return latest_report(read_newest_part(spark, folder), read_table(spark, folder, "apps"))
 
 
 def export_order(numeric: bool = False) -> list[Column]:
@@ -56,8 +56,7 @@ def export_order(numeric: bool = False) -> list[Column]:
 
     Receivers are used to totals compared as text, with 10 before 2, so that is the default.
     """
-    total = F.col("total") if numeric else F.col("total").cast("string")
-    return [total, *map(F.col, REPORT_KEYS)]
+    return [F.col("total").cast("bigint" if numeric else "string"), *map(F.col, REPORT_KEYS)]
 
 
 def live_connections(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -68,5 +67,5 @@ def live_connections(spark: SparkSession, sf_dir: str) -> DataFrame:
 def live_connections_no_token(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The report without the master, so that applications missing from it stay in."""
     keys = ["app_name", "app_code"]
-    snapshot = at_latest_week(read_table(spark, sf_dir, "connections"))
+    snapshot = at_latest_week(read_newest_part(spark, sf_dir))
     return number_rows(tier_sums(snapshot, keys), keys)

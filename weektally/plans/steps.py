@@ -12,7 +12,7 @@ from weektally.operators.columns import apply_layout, as_text, pick_columns, req
 from weektally.operators.numbering import number_rows
 from weektally.operators.snapshots import at_latest_week
 from weektally.plans.report import export_order, read_report, tier_sums
-from weektally.sources.tables import read_table
+from weektally.sources.tables import read_newest_part, read_table
 
 
 def scan_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -27,12 +27,13 @@ def bind_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def global_max(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The week that the report is about."""
-    return read_table(spark, sf_dir, "connections").agg(F.max("week_end").alias("latest_week"))
+    return read_newest_part(spark, sf_dir).agg(F.max("week_end").alias("latest_week"))
 
 
 def latest_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All rows of the latest week, whatever their tier or flag."""
-    return at_latest_week(bind_columns(spark, sf_dir))
+    connections = read_newest_part(spark, sf_dir)
+    return at_latest_week(pick_columns(connections, REPORT_INPUTS["connections"]))
 
 
 def filter_in_list(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,7 +1,12 @@
 """Profiling and cleaning the snapshots, and reconciling the report with them."""
 
 from weektally.quality.cleaning import snapshot_clean_load
-from weektally.quality.profile import snapshot_quality
+from weektally.quality.profile import (
+    account_tier_conflicts,
+    live_connections_ready,
+    snapshot_arrival,
+    snapshot_quality,
+)
 from weektally.quality.reconciliation import (
     late_row_restatement,
     live_connections_corrected,
@@ -9,9 +14,12 @@ from weektally.quality.reconciliation import (
 )
 
 __all__ = [
+    "account_tier_conflicts",
     "late_row_restatement",
     "live_connections_corrected",
+    "live_connections_ready",
     "report_reconciliation",
+    "snapshot_arrival",
     "snapshot_clean_load",
     "snapshot_quality",
 ]

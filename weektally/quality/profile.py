@@ -1,11 +1,20 @@
-"""Whether a snapshot looks complete enough to report on."""
+"""Whether a snapshot is complete and consistent enough to report on."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weektally.functions.measures import all_present, has_odd_flag, in_other_tier, sum_or_zero
-from weektally.operators.snapshots import WEEK
-from weektally.sources.tables import read_tables
+from weektally.functions.measures import (
+    all_present,
+    arrival_delay,
+    has_odd_flag,
+    in_other_tier,
+    is_live,
+    sum_or_zero,
+)
+from weektally.model import TIERS
+from weektally.operators.snapshots import WEEK, latest_week
+from weektally.plans.report import build_report, tier_sums
+from weektally.sources.tables import read_table, read_tables
 
 _SUNDAY = 1
 
@@ -49,6 +58,59 @@ def profile_snapshots(connections: DataFrame, apps: DataFrame) -> DataFrame:
     return per_week.withColumn("previous_rows", previous_rows).withColumn("ready", ready)
 
 
+def profile_latest(connections: DataFrame, apps: DataFrame) -> DataFrame:
+    """The newest snapshot's row of ``profile_snapshots``, from the last two weeks alone."""
+    recent = connections.where(F.col("week_end") >= latest_week(connections, days_before=WEEK))
+    return profile_snapshots(recent, apps).where(F.col("week_end") == latest_week(connections))
+
+
+def latest_ready_report(connections: DataFrame, apps: DataFrame) -> DataFrame:
+    """The report on the newest snapshot that is ``ready``, with its ``week_end``.
+
+    The ordinary report follows the greatest date, so one stray row or half a load can empty it.
+    """
+    week = profile_snapshots(connections, apps).where("ready").agg(F.max("week_end")).scalar()
+    return build_report(connections.where(F.col("week_end") == week), apps, per=["week_end"])
+
+
+def arrival_curve(connections: DataFrame) -> DataFrame:
+    """Per snapshot and day of delay, the rows that came then and the share ``arrived`` by then.
+
+    Rows without a week or an arrival time say nothing about that and are left out.
+    """
+    week, n_rows = Window.partitionBy("week_end"), F.sum("n_rows")
+    return (
+        connections.where(all_present("week_end", "loaded_at"))
+        .groupBy("week_end", arrival_delay().alias("delay_days"))
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("arrived", n_rows.over(week.orderBy("delay_days")) / n_rows.over(week))
+    )
+
+
+def tier_conflicts(connections: DataFrame) -> DataFrame:
+    """The accounts and weeks with live rows in several reported tiers, and the rows in each.
+
+    An account has one subscription, so some of these rows count in the wrong column of the report.
+    """
+    live = connections.where(is_live() & all_present("week_end", "account_id"))
+    return tier_sums(live, ["week_end", "account_id"]).where(F.greatest(*TIERS) < F.col("total"))
+
+
 def snapshot_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A profile of every weekly snapshot, and whether it is fit to report on."""
     return profile_snapshots(*read_tables(spark, sf_dir, "connections", "apps"))
+
+
+def live_connections_ready(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The report on the newest snapshot that passes the quality checks."""
+    return latest_ready_report(*read_tables(spark, sf_dir, "connections", "apps"))
+
+
+def snapshot_arrival(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How complete each snapshot was on each day after its week, which tells when to export."""
+    return arrival_curve(read_table(spark, sf_dir, "connections"))
+
+
+def account_tier_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Accounts that a snapshot shows in more than one subscription tier."""
+    return tier_conflicts(read_table(spark, sf_dir, "connections"))

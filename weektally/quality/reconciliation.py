@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from weektally.functions.measures import (
     all_present,
+    arrival_delay,
     in_other_tier,
     is_live,
     or_zero,
@@ -14,7 +15,7 @@ from weektally.functions.text import ascii_lower
 from weektally.master.tokens import current_tokens
 from weektally.model import CONNECTION_KEYS, TIERS
 from weektally.operators.snapshots import at_latest_week, latest_week
-from weektally.sources.tables import read_table, read_tables
+from weektally.sources.tables import read_newest_part, read_table, read_tables
 from weektally.trends.totals import counted_rows
 
 # The weekly load, and with it the export, runs this many days after the week's end.
@@ -83,7 +84,7 @@ def corrected_report(connections: DataFrame, apps: DataFrame) -> DataFrame:
 
 def late_row_effects(connections: DataFrame, on_time_days: int = ON_TIME_DAYS) -> DataFrame:
     """Per week and application with late rows, the total as first exported and as it stands now."""
-    delay = F.date_diff(F.to_date("loaded_at"), "week_end")
+    delay = arrival_delay()
     late = or_zero(delay) > on_time_days
     return (
         counted_rows(connections)
@@ -105,7 +106,7 @@ def report_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def live_connections_corrected(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The latest report with each connection once and no application dropped."""
-    return corrected_report(*read_tables(spark, sf_dir, "connections", "apps"))
+    return corrected_report(read_newest_part(spark, sf_dir), read_table(spark, sf_dir, "apps"))
 
 
 def late_row_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weektally.storage import Folder
+
 DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the following step a shuffle of its own.
@@ -44,10 +46,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path in the shared folder. Nothing exists there yet."""
+    """A new path in the shared folder for outputs that are to stay. Nothing exists there yet."""
     return f"{shared_folder(spark)}/weektally/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the shared folder that goes away when the application ends."""
+    return Folder(spark, f"{shared_folder(spark)}/weektally").new_scratch()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, where losing an executor cannot undo it."""
     shared_folder(rows.sparkSession)
@@ -60,7 +67,7 @@ def stage(rows: DataFrame) -> DataFrame:
     Spark then knows its true size when it plans the join. It broadcasts the table if that is under
     the session's threshold, without ever shuffling the other side, and joins by shuffle otherwise.
     """
-    path = work_folder(rows.sparkSession, "stage")
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

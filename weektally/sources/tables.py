@@ -1,9 +1,15 @@
 """Tables that Spark stores itself."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from weektally.storage import Folder
+
+_WEEK_PARTITION = re.compile(r"week_end=\d{4}-\d\d-\d\d")
+
 
 def table_path(folder: str, table: str) -> str:
     return f"{folder}/{table}.parquet"
@@ -21,6 +27,22 @@ def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFram
     return [read_table(spark, folder, table) for table in tables]
 
 
+def read_newest_part(spark: SparkSession, folder: str, table: str = "connections") -> DataFrame:
+    """For jobs on the latest snapshot: as little of a table as is sure to hold all of that week.
+
+    Of a table stored by week it is the newest partition with rows, and the files of earlier weeks
+    are not even listed. Any other table comes whole.
+    """
+    path = table_path(folder, table)
+    for week in filter(_WEEK_PARTITION.fullmatch, reversed(Folder(spark, path).names())):
+        if all(name.startswith(("_", ".")) for name in Folder(spark, f"{path}/{week}").names()):
+            continue
+        rows = spark.read.option("basePath", path).parquet(f"{path}/{week}")
+        if not rows.isEmpty():
+            return rows
+    return read_table(spark, folder, table)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer removes from joins and unions."""
     fields = StructType.fromDDL(schema)

@@ -1,5 +1,7 @@
 """Names and markers on whichever file system Spark writes to. No table data passes through here."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -35,6 +37,13 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._root)
 
+    def new_scratch(self) -> str:
+        """Make a subfolder with a new, random name. Hadoop removes it when the application ends."""
+        name = f"scratch-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._child(name))
+        self._fs.deleteOnExit(self._child(name))
+        return f"{self.uri}/{name}"
+
     def rename(self, name: str, new_name: str) -> None:
         if not self._fs.rename(self._child(name), self._child(new_name)):
             raise OSError(f"Could not rename {name} to {new_name} in {self.uri}.")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weektally.delivery.publish import finished_exports
 from weektally.functions.export_names import base_name, export_time, folder_name
 from weektally.functions.measures import is_success
-from weektally.session import stage, work_folder
+from weektally.session import work_folder
 from weektally.sinks.load_table import DEFAULT_BUCKETS, LoadTable, bucket_of
 from weektally.sinks.receivers import Receiver
 from weektally.sinks.upload import RECEIPT_SCHEMA, held_copies, open_receiver, send_files
@@ -74,7 +74,7 @@ class RunWatch(StreamJob):
 
     def apply(self, batch: DataFrame, load: str) -> None:
         self._log.add(load, batch)
-        mentioned = stage(batch.select("run_id").distinct())
+        mentioned = batch.select("run_id").distinct()
         # Where ids rise with time, this range lets the scan skip the older part of the log.
         in_range = F.col("run_id").between(*mentioned.agg(F.min("run_id"), F.max("run_id")).first())
         events = self._log.read().where(in_range).join(mentioned, "run_id", "left_semi").distinct()

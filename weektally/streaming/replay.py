@@ -2,7 +2,7 @@
 
 import math
 
-from weektally.session import work_folder
+from weektally.session import scratch_folder
 from weektally.sources.tables import read_table, table_path
 from weektally.storage import Folder
 from weektally.streaming.jobs import StreamJob, read_arrivals
@@ -32,7 +32,7 @@ def replay(job: StreamJob, folder: str, batches: int = 3) -> None:
 
 def _replay_copies(job: StreamJob, folder: str, batches: int) -> None:
     """Land the rows in stored order. The job starts anew for each batch, as under a scheduler."""
-    staging, waiting = Folder(job.spark, work_folder(job.spark, "replay")), {}
+    staging, waiting = Folder(job.spark, scratch_folder(job.spark)), {}
     for table, columns in job.inputs.items():
         rows, path = read_table(job.spark, folder, table), f"{staging.uri}/waiting/{table}"
         per_file = min(math.ceil(rows.count() / batches), ROWS_PER_FILE)
