@@ -10,6 +10,7 @@ from tests.sample_rows import FREE, PAID, app, connection, export_file, frame, l
 from weektally import streaming
 from weektally.equivalent_sql import equivalent_sql
 from weektally.model import TABLES
+from weektally.sinks.receivers import FolderReceiver
 from weektally.sinks.tables import write_table
 from weektally.sources.tables import read_table
 from weektally.streaming.deliveries import ExportPublisher, RunWatch
@@ -104,6 +105,19 @@ def test_each_export_gets_one_copy_and_one_receipt(spark, tmp_path, feed):
     assert rows_of(receipts.select("n_bytes", "ok")) == [(0, True), (3, True)]
 
 
+def test_a_refused_export_can_be_sent_again(spark, tmp_path, feed):
+    state, target = f"{tmp_path}/state", f"{tmp_path}/receiver"
+    files = [export_file("a", 1, "long"), export_file("a", 2, "x")]
+    choosy = ExportPublisher(spark, state, FolderReceiver(target, min_bytes=2))
+    receipts = feed(choosy, export_files=files).receipts()
+    assert rows_of(receipts.select("n_bytes", "ok")) == [(1, False), (4, True)]
+
+    job = ExportPublisher(spark, state, target)
+    job.retry_refused(f"{tmp_path}/landing")
+    assert rows_of(job.receipts().select("n_bytes", "ok")) == [(1, True), (4, True)]
+    assert sorted(path.read_text() for path in tmp_path.glob("receiver/*/*")) == ["long", "x"]
+
+
 def test_alerts_are_raised_updated_and_withdrawn(spark, tmp_path, feed):
     def alerts_after(runs=(), attempts=()):
         started = [{"run_id": run_id, "run_at": NOON} for run_id in runs]

@@ -118,7 +118,10 @@ def _follow(args: Namespace) -> None:
         "publisher": lambda: ExportPublisher(spark, args.state, args.target),
         "run-watch": lambda: RunWatch(spark, args.state),
     }
-    jobs[args.job]().start(args.landing, args.every).awaitTermination()
+    job = jobs[args.job]()
+    if isinstance(job, ExportPublisher):
+        job.retry_refused(args.landing)
+    job.start(args.landing, args.every).awaitTermination()
 
 
 def _query(args: Namespace) -> None:

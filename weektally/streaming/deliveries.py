@@ -1,12 +1,14 @@
 """Jobs that follow the output folders and the logs of runs and uploads."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weektally.delivery.publish import finished_exports
 from weektally.functions.export_names import base_name, export_time, folder_name
 from weektally.functions.measures import is_success
-from weektally.session import work_folder
+from weektally.session import stage, work_folder
 from weektally.sinks.load_table import DEFAULT_BUCKETS, LoadTable, bucket_of
 from weektally.sinks.receivers import Receiver
 from weektally.sinks.upload import RECEIPT_SCHEMA, held_copies, open_receiver, send_files
@@ -15,7 +17,10 @@ from weektally.streaming.replay import replay
 
 
 class ExportPublisher(StreamJob):
-    """Uploads each export as it appears and stores exactly one receipt for it."""
+    """Uploads each export as it appears and stores exactly one receipt for it.
+
+    A refusal does not hold up the stream. It stays in the receipt until ``retry_refused`` succeeds.
+    """
 
     inputs = {"export_files": ("path", "body")}
 
@@ -31,6 +36,16 @@ class ExportPublisher(StreamJob):
     def apply(self, batch: DataFrame, load: str) -> None:
         self._receipts.add(load, send_files(batch, self.receiver))
 
+    def retry_refused(self, landing: str) -> None:
+        """Send the refused exports again and replace their receipts. Stop the stream first."""
+        refused = self.receipts().where(~F.col("ok")).select("path")
+        if refused.isEmpty():
+            return
+        landed = self.spark.read.parquet(f"{landing}/export_files")
+        files = finished_exports(landed).join(stage(refused), "path", "left_semi")
+        load = f"retry-{uuid.uuid4().hex}"
+        self._receipts.replace(load, refused, send_files(files, self.receiver))
+
     def receipts(self) -> DataFrame:
         return self._receipts.read()
 

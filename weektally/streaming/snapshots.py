@@ -63,7 +63,7 @@ class DistinctRows(StreamJob):
     """
 
     inputs = {"connections": tuple(TABLES["connections"])}
-    identity = ("week_end", "account_id", "app_id", "tier", "active")
+    identity = (*CONNECTION_KEYS, "week_end", "tier", "active")
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
