@@ -65,7 +65,7 @@ def test_one_row_per_group_is_first_even_among_copies(skewed, hot_rows):
     assert Counter(row[:2] for row in marked.collect()) == Counter(rows_of(rows))
 
 
-def test_a_hot_group_of_copies_is_marked_in_several_tasks(spark, many_tasks):
+def test_a_hot_group_of_copies_is_marked_in_several_tasks(spark):
     copies = spark.range(3000, numPartitions=6).selectExpr("id DIV 3000 AS key")
     marked = mark_first(copies, ["key"], [], "wins", hot_rows=1000)
     tasks = marked.groupBy(F.spark_partition_id(), "wins").count()

@@ -61,10 +61,12 @@ def mark_first(
     ranking = Window.partitionBy(*keys, lane).orderBy(*order, *rows.columns)
     wins = F.row_number().over(ranking) == 1
     if _has_hot_group(rows, keys, hot_rows):
+        # Copies compress to almost nothing, so Spark would merge their ranges if it were free to.
+        n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         laned = (
             rows.withColumn("_lane", F.spark_partition_id())
             .withColumn("_lane", F.when(~wins, lane))
-            .repartitionByRange(*keys, lane)
+            .repartitionByRange(n_ranges, *keys, lane)
         )
     else:
         laned = rows.withColumn("_lane", F.lit(None).cast("int")).repartitionByRange(*keys)

@@ -14,7 +14,7 @@ from weektally.sources.tables import read_table
 KEYS = ("week_end", "app_id", "account_id")
 
 
-def judge_rows(connections: DataFrame) -> DataFrame:
+def check_rows(connections: DataFrame) -> DataFrame:
     """Add each row's ``outcome``: its first fault, or else ``kept`` or ``superseded``.
 
     Of a connection's valid rows in a week, the last to arrive is kept; a live one wins a tie.
@@ -38,8 +38,8 @@ def clean_load(connections: DataFrame, folder: str) -> tuple[DataFrame, DataFram
     the rows are written once and both outputs always come from the same run.
     """
     zone = F.when(F.col("outcome") == "kept", "clean").otherwise("quarantine")
-    judged = judge_rows(connections).withColumn("zone", zone)
-    stored = write_table(judged, folder, "checked", ["zone", "week_end"], gather=False)
+    zoned = check_rows(connections).withColumn("zone", zone)
+    stored = write_table(zoned, folder, "checked", ["zone", "week_end"], gather=False)
     return (
         stored.where(F.col("zone") == "clean").drop("zone", "outcome"),
         stored.where(F.col("zone") == "quarantine").drop("zone"),

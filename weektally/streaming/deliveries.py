@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weektally.delivery.publish import finished_exports
 from weektally.functions.export_names import base_name, export_time, folder_name
 from weektally.functions.measures import is_success
-from weektally.session import stage, work_folder
+from weektally.session import materialize, stage, work_folder
 from weektally.sinks.load_table import DEFAULT_BUCKETS, LoadTable, bucket_of
 from weektally.sinks.receivers import Receiver
 from weektally.sinks.upload import RECEIPT_SCHEMA, held_copies, open_receiver, send_files
@@ -54,7 +54,7 @@ class RunWatch(StreamJob):
     """Keeps an alert for each run without a successful upload within ``within_minutes``.
 
     Either log may be ahead of the other by any amount. Both are appended to one stored log, and a
-    batch judges again just the runs that it mentions, which raises, updates or withdraws alerts.
+    batch checks again just the runs that it mentions, which raises, updates or withdraws alerts.
     """
 
     inputs = {
@@ -89,31 +89,34 @@ class RunWatch(StreamJob):
 
     def apply(self, batch: DataFrame, load: str) -> None:
         self._log.add(load, batch)
-        mentioned = batch.select("run_id").distinct()
-        # Where ids rise with time, this range lets the scan skip the older part of the log.
-        in_range = F.col("run_id").between(*mentioned.agg(F.min("run_id"), F.max("run_id")).first())
-        events = self._log.read().where(in_range).join(mentioned, "run_id", "left_semi").distinct()
-        self._alerts.replace(load, mentioned, self._unconfirmed(events))
+        # Where ids rise with time, this range lets the scans skip the older part of the log.
+        in_range = F.col("run_id").between(*batch.agg(F.min("run_id"), F.max("run_id")).first())
+        events, is_attempt = self._log.read().where(in_range), F.col("attempt_id").isNotNull()
+        attempts = events.where(is_attempt).select(*self.inputs["upload_attempts"])
+        runs = events.where(~is_attempt).select(*self.inputs["export_runs"])
+        mentioned = materialize(runs.join(batch.select("run_id").distinct(), "run_id", "left_semi"))
+        alerts = self._unconfirmed(mentioned, attempts)
+        self._alerts.replace(load, mentioned.select("run_id"), alerts)
 
     def alerts(self) -> DataFrame:
         return self._alerts.read()
 
-    def _unconfirmed(self, events: DataFrame) -> DataFrame:
-        is_attempt = F.col("attempt_id").isNotNull()
-        runs = events.where(~is_attempt).select(*self.inputs["export_runs"])
-        attempts = events.where(is_attempt).select(*self.inputs["upload_attempts"])
+    def _unconfirmed(self, runs: DataFrame, attempts: DataFrame) -> DataFrame:
+        """An inner join and a union, since Spark cannot split a hot run's side of an outer join."""
         in_time = F.col("sent_at").between(F.col("run_at"), F.col("run_at") + self._within)
-        last = F.max(F.when(in_time, F.struct("sent_at", "attempt_id", "http_status")))
+        last = F.max(F.struct("sent_at", "attempt_id", "http_status"))
         return (
-            runs.join(attempts, "run_id", "left")
+            runs.join(attempts, "run_id")
+            .where(in_time)
+            .unionByName(runs, allowMissingColumns=True)
             .groupBy(*runs.columns)
             .agg(
-                F.count_if(in_time).alias("n_attempts"),
+                F.count_distinct("attempt_id").alias("n_attempts"),
                 last.http_status.alias("last_status"),
-                F.count_if(in_time & is_success()).alias("n_successes"),
+                F.bool_or(is_success()).alias("confirmed"),
             )
-            .where(F.col("n_successes") == 0)
-            .drop("n_successes")
+            .where(~F.col("confirmed"))
+            .drop("confirmed")
         )
 
 

@@ -7,8 +7,8 @@ from weektally.sources.tables import read_table, table_path
 from weektally.storage import Folder
 from weektally.streaming.jobs import StreamJob, read_arrivals
 
-# Small enough for the files of one batch to keep several tasks busy.
-ROWS_PER_FILE = 50_000
+# A batch of copies has one file per core, unless the files would get smaller than this.
+MIN_FILE_BYTES = 512 * 1024
 
 
 def replay(job: StreamJob, folder: str, batches: int = 3) -> None:
@@ -35,7 +35,10 @@ def _replay_copies(job: StreamJob, folder: str, batches: int) -> None:
     staging, waiting = Folder(job.spark, scratch_folder(job.spark)), {}
     for table, columns in job.inputs.items():
         rows, path = read_table(job.spark, folder, table), f"{staging.uri}/waiting/{table}"
-        per_file = min(math.ceil(rows.count() / batches), ROWS_PER_FILE)
+        batch_bytes = Folder(job.spark, folder).size(f"{table}.parquet") / batches
+        cores = job.spark.sparkContext.defaultParallelism
+        n_files = batches * min(cores, math.ceil(batch_bytes / MIN_FILE_BYTES))
+        per_file = math.ceil(rows.count() / n_files)
         rows.select(*columns).write.option("maxRecordsPerFile", per_file).parquet(path)
         waiting[table] = Folder(job.spark, path).names("part-")
         Folder(job.spark, f"{staging.uri}/landing/{table}").create()
