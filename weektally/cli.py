@@ -4,6 +4,7 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date, datetime
 
 from weektally.archive.ingest import ExportHistory
@@ -11,6 +12,7 @@ from weektally.delivery.publish import catch_up, publish
 from weektally.export.backfill import backfill
 from weektally.export.changes import export_changes
 from weektally.export.details import export_details
+from weektally.export.job import ExportJob
 from weektally.master.tokens import TokenTable
 from weektally.quality.cleaning import clean_load
 from weektally.quality.profile import profile_latest
@@ -28,8 +30,8 @@ from weektally.warehouse.copy import copy_tables
 
 def _export(args: Namespace) -> None:
     """Report on the latest week, write a timestamped CSV export and upload it."""
-    names = ("source", "out_dir", "timeout_seconds", "target", "numeric_order", "in_warehouse")
-    job = job_from(load_settings(args.config, **{name: getattr(args, name) for name in names}))
+    given = {field.name: getattr(args, field.name, None) for field in fields(ExportJob)}
+    job = job_from(load_settings(args.config, **given))
     job.run(build_session(), args.run_at)
 
 
@@ -171,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--run-at", type=datetime.fromisoformat, help="time of the run to repeat")
     option("--numeric-order", action="store_const", const=True, help="put 2 before 10")
     option("--in-warehouse", action="store_const", const=True, help="let it compute the report")
+    option("--journal-dir", help="folder of tables in which to log the run and its upload")
 
     option = command("export-details", _export_details, "tables", "out_dir")
     option("--tier", help="only the rows with this tier label")

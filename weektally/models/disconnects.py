@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from weektally.functions.bits import without_bits
 from weektally.functions.measures import or_zero
+from weektally.functions.text import ascii_lower
 from weektally.lifecycle.timelines import holds, live_weeks, timelines
 from weektally.model import CONNECTION_KEYS, TIERS
 from weektally.models.scorecard import Backtest, backtest
@@ -44,7 +45,7 @@ def tier_timelines(connections: DataFrame) -> DataFrame:
     return (
         timelines(connections, connected_on.alias("connected_on"), per=["tier"])
         .withColumns({"live": live, "in_tier": without_bits(F.col("live"), or_zero(taken))})
-        .withColumn("tier", F.coalesce(F.lower(F.trim("tier")), F.lit("")))
+        .withColumn("tier", F.coalesce(ascii_lower(F.trim("tier")), F.lit("")))
         .withColumn("fold", F.pmod(F.xxhash64("account_id"), FOLDS))
         .withColumn("latest_week", latest)
         .drop(*TIERS)

@@ -138,9 +138,8 @@ class LoadTable:
         }
 
     def _commit(self, load: str, contents: Contents) -> None:
-        draft = f"{uuid.uuid4().hex}.draft"
-        self._commits.write_text(draft, json.dumps(contents))
-        self._commits.rename(draft, f"{len(self._commit_names()):010d}-{load}.json")
+        name = f"{len(self._commit_names()):010d}-{load}.json"
+        self._commits.add_file(name, json.dumps(contents).encode())
 
     def _commit_names(self) -> list[str]:
         return [name for name in self._commits.names() if name.endswith(".json")]

@@ -1,8 +1,10 @@
-"""Names and markers on whichever file system Spark writes to. No table data passes through here."""
+"""Names, markers and other small files on whichever file system Spark writes to."""
 
 import uuid
+from contextlib import closing
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -15,15 +17,19 @@ class Folder:
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri: str = self._fs.makeQualified(self._root).toString()
 
-    def _child(self, name: str):
-        return self._new_path(f"{self.uri}/{name}")
-
     def exists(self) -> bool:
         return self._fs.exists(self._root)
 
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def is_read_by(self, rows: DataFrame) -> bool:
+        """Whether ``rows`` come from files in this folder."""
+        files = rows.inputFiles() if self.exists() else []
+        # Only paths are compared, because one file system can go by several addresses.
+        own_path = f"{self._new_path(self.uri).toUri().getPath()}/"
+        return any(f"{unquote(urlsplit(file).path)}/".startswith(own_path) for file in files)
+
     def names(self, prefix: str = "") -> list[str]:
         """The files and subfolders whose names start with ``prefix``, sorted."""
         entries = self._fs.listStatus(self._root) if self.exists() else []
@@ -49,15 +55,21 @@ class Folder:
             raise OSError(f"Could not rename {name} to {new_name} in {self.uri}.")
 
     def write_text(self, name: str, text: str) -> None:
-        stream = self._fs.create(self._child(name), True)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self._write(name, text.encode())
+
+    def add_file(self, name: str, content: bytes) -> None:
+        """Write a new, small file so that readers see all of it or nothing."""
+        draft = f".{uuid.uuid4().hex}.draft"
+        self._write(draft, content)
+        self.rename(draft, name)
 
     def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._child(name))
-        try:
+        with closing(self._fs.open(self._child(name))) as stream:
             return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
+
+    def _child(self, name: str):
+        return self._new_path(f"{self.uri}/{name}")
+
+    def _write(self, name: str, content: bytes) -> None:
+        with closing(self._fs.create(self._child(name), True)) as stream:
+            stream.write(content)
