@@ -56,10 +56,20 @@ def test_settings_come_from_the_file_the_environment_and_overrides(tmp_path, mon
 
 
 def test_a_missing_setting_is_named():
-    with pytest.raises(ValueError, match="target is missing"):
+    with pytest.raises(SystemExit, match="target is missing"):
         run("export", "--source", "tables", "--out-dir", "exports")
 
 
+@pytest.mark.parametrize(
+    ("line", "message"),
+    [('sorce = "tables"', "no setting called sorce"), ('timeout_seconds = "1e3"', "whole number")],
+)
+def test_a_mistyped_setting_is_named(tmp_path, line, message):
+    (tmp_path / "job.toml").write_text(line)
+    with pytest.raises(SystemExit, match=message):
+        run("export", "--config", tmp_path / "job.toml")
+
+
 def test_export(tables, tmp_path):
     places = ("--source", tables, "--out-dir", tmp_path / "out", "--target", tmp_path / "in")
     run("export", *places, "--timeout", 60, "--run-at", "2024-02-04T14:05:09")

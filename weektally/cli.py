@@ -3,7 +3,8 @@
 import argparse
 import logging
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import fields
 from datetime import date, datetime
 
@@ -28,10 +29,20 @@ from weektally.trends.history import ReportHistory
 from weektally.warehouse.copy import copy_tables
 
 
+@contextmanager
+def _reading_settings() -> Iterator[None]:
+    """A mistake in the settings ends the command with a message instead of a stack trace."""
+    try:
+        yield
+    except (OSError, ValueError) as error:
+        raise SystemExit(str(error)) from error
+
+
 def _export(args: Namespace) -> None:
     """Report on the latest week, write a timestamped CSV export and upload it."""
     given = {field.name: getattr(args, field.name, None) for field in fields(ExportJob)}
-    job = job_from(load_settings(args.config, **given))
+    with _reading_settings():
+        job = job_from(load_settings(args.config, **given))
     job.run(build_session(), args.run_at)
 
 
@@ -67,7 +78,8 @@ def _backfill(args: Namespace) -> None:
 
 def _copy_warehouse(args: Namespace) -> None:
     """Copy both warehouse tables into a folder and show the control totals."""
-    warehouse = warehouse_from(load_settings(args.config, source=args.source))
+    with _reading_settings():
+        warehouse = warehouse_from(load_settings(args.config, source=args.source))
     copy_tables(build_session(), warehouse, args.out_dir).sort("week_end").show(args.rows, False)
 
 

@@ -8,6 +8,7 @@ environment variable, so that no password needs to be written down.
 import os
 import re
 import tomllib
+from dataclasses import fields
 from pathlib import Path
 from typing import Any
 
@@ -22,25 +23,34 @@ Settings = dict[str, Any]
 def load_settings(path: str | None = None, **overrides: Any) -> Settings:
     """The file's settings, if there is a file, under those ``overrides`` that are not ``None``."""
     stored = tomllib.loads(Path(path).read_text(encoding="utf-8")) if path else {}
-    return _expand(stored) | {key: value for key, value in overrides.items() if value is not None}
+    known = {"warehouse", "receiver", *(field.name for field in fields(ExportJob))}
+    if unknown := sorted(stored.keys() - known):
+        raise ValueError(f"There is no setting called {unknown[0]}.")
+    given = {key: value for key, value in overrides.items() if value is not None}
+    settings = {"timeout_seconds": DEFAULT_TIMEOUT_SECONDS} | _expand(stored) | given
+    # It is text if it comes from the environment.
+    timeout = str(settings["timeout_seconds"]).strip()
+    if not timeout.isdecimal():
+        raise ValueError("The setting timeout_seconds must be a whole number; 0 means no limit.")
+    return settings | {"timeout_seconds": int(timeout)}
 
 
 def warehouse_from(settings: Settings) -> Warehouse:
     if not settings.get("source", "").startswith("jdbc:"):
         raise ValueError("The setting source must be a JDBC address.")
-    timeout = settings.get("timeout_seconds", DEFAULT_TIMEOUT_SECONDS)
-    return Warehouse(settings["source"], timeout, **settings.get("warehouse", {}))
+    options = settings.get("warehouse", {})
+    return Warehouse(settings["source"], settings["timeout_seconds"], **options)
 
 
 def job_from(settings: Settings) -> ExportJob:
-    fields = {"source": "", "out_dir": "", "target": ""} | settings
-    fields.pop("warehouse", None)
-    receiver = fields.pop("receiver", {})
-    if fields["source"].startswith("jdbc:"):
-        fields["source"] = warehouse_from(settings)
-    if fields["target"].lower().startswith(("http://", "https://")):
-        fields["target"] = HttpReceiver(fields["target"], **receiver)
-    return ExportJob(**fields)
+    values = {"source": "", "out_dir": "", "target": ""} | settings
+    values.pop("warehouse", None)
+    receiver = values.pop("receiver", {})
+    if values["source"].startswith("jdbc:"):
+        values["source"] = warehouse_from(settings)
+    if values["target"].lower().startswith(("http://", "https://")):
+        values["target"] = HttpReceiver(values["target"], **receiver)
+    return ExportJob(**values)
 
 
 def _expand(value: Any) -> Any:
