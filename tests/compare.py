@@ -11,6 +11,12 @@ from weektally.model import TABLES
 
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
+# Settings that keep small inputs spread over tasks and joined by shuffle, as large ones would be.
+MANY_TASKS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def database(folder: str):
     """A DuckDB connection with a view of each table in ``folder``."""

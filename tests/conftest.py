@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from tests.compare import MANY_TASKS
 from tests.sample_rows import awkward_tables, write_tables
 from weektally.session import build_session
 
@@ -18,6 +19,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
+            "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )
     yield session
@@ -44,13 +46,7 @@ def configure(spark):
 
 @pytest.fixture
 def many_tasks(configure):
-    """Keep small inputs spread over tasks and joined by shuffle, as large ones would be."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(MANY_TASKS)
 
 
 @pytest.fixture(scope="session")

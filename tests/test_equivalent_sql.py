@@ -1,31 +1,40 @@
 """Every query that has a statement beside it returns what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import MANY_TASKS, assert_matches_sql
 from weektally.equivalent_sql import equivalent_sql
 from weektally.queries import QUERIES
 
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_tables(spark, medium_dir, name):
-    assert_matches_sql(spark, QUERIES[name], medium_dir)
+# Each set of tables, with the session settings that it is queried under.
+TRIALS = {
+    "medium_dir": {},
+    "awkward_dir": MANY_TASKS | {"spark.sql.session.timeZone": "America/New_York"},
+    "empty_dir": {},
+}
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_rows_in_many_tasks_and_another_time_zone(
-    spark, awkward_dir, many_tasks, configure, name
-):
-    configure({"spark.sql.session.timeZone": "America/New_York"})
-    assert_matches_sql(spark, QUERIES[name], awkward_dir)
+@pytest.fixture(scope="module", params=TRIALS)
+def comparisons(spark, request):
+    """The selected comparisons by name. One query leaves most cores idle, so four run at a time."""
+    session, folder = spark.newSession(), request.getfixturevalue(request.param)
+    for setting in TRIALS[request.param].items():
+        session.conf.set(*setting)
+    tests = (test for test in request.session.items if "comparisons" in test.fixturenames)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(assert_matches_sql, session, QUERIES[name], folder) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(spark, QUERIES[name], empty_dir)
+def test_a_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)

@@ -1,5 +1,6 @@
 """Each step lands one file and starts the job anew, so all state has to come from storage."""
 
+import shutil
 from datetime import datetime, timedelta
 
 import pytest
@@ -65,6 +66,13 @@ def test_a_repeated_batch_is_not_counted_again(spark, tmp_path, feed):
     assert feed(job(), connections=[connection()]).report().first().total == 4
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, tmp_path, feed):
+    job = DistinctRows(spark, f"{tmp_path}/state")
+    job.apply(frame(spark, "connections", [connection()]), "batch-0")
+    with pytest.raises(FileNotFoundError, match="no checkpoint"):
+        feed(job, connections=[connection(2)])
+
+
 def test_rows_are_recognised_across_restarts(spark, tmp_path, feed):
     def count_after(*rows):
         return feed(DistinctRows(spark, f"{tmp_path}/state"), connections=list(rows)).rows().count()
@@ -158,9 +166,11 @@ def test_weeks_may_land_as_partitions_after_the_job_has_started(spark, tmp_path)
 
 @pytest.fixture(scope="module")
 def tables_of_many_files(spark, awkward_dir, tmp_path_factory) -> str:
+    """One table is stored by week and one stays a single file."""
     folder = str(tmp_path_factory.mktemp("files"))
-    for table in TABLES:
-        rows = read_table(spark, awkward_dir, table).repartition(1 if table == "export_runs" else 4)
+    shutil.copy(f"{awkward_dir}/export_runs.parquet", folder)
+    for table in TABLES.keys() - {"export_runs"}:
+        rows = read_table(spark, awkward_dir, table).repartition(4)
         write_table(rows, folder, table, ["week_end"] if table == "connections" else [])
     return folder
 

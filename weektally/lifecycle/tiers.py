@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 
 from weektally.lifecycle.timelines import (
     dated_rows,
-    first_week,
     follows_a_snapshot,
-    holds,
     live_weeks,
     state,
     timelines,
@@ -38,18 +36,21 @@ def count_transitions(connections: DataFrame) -> DataFrame:
 def trial_outcomes(connections: DataFrame, within_days: int = 56) -> DataFrame:
     """Per application, the trials that became paid ``within_days`` of their first week.
 
-    A trial that has not yet had that much time is left out, since it would lower the rate.
+    A trial that has not yet had that much time is left out, since it would lower the rate. A
+    connection's set of paid weeks absorbs repeated rows and cannot outgrow the calendar.
     """
-    trials = (
-        timelines(connections.where(F.col("tier").isin(TIERS["trial"], TIERS["paid"])))
-        .withColumn("start", first_week("trial"))
-        .where(F.col("start") <= latest_week(connections, days_before=within_days))
-    )
-    days = F.date_diff("week_end", "start")
+    week, start, on_trial = F.col("week_end"), F.col("start"), F.col("tier") == TIERS["trial"]
+    in_time = F.filter("paid", lambda paid: F.date_diff(paid, start).between(1, within_days))
     return (
-        live_weeks(trials)
+        dated_rows(connections)
+        .where(is_live() & F.col("tier").isin(TIERS["trial"], TIERS["paid"]))
         .groupBy(*CONNECTION_KEYS)
-        .agg(F.min(F.when(holds("paid") & days.between(1, within_days), days)).alias("wait"))
+        .agg(
+            F.min(F.when(on_trial, week)).alias("start"),
+            F.collect_set(F.when(~on_trial, week)).alias("paid"),
+        )
+        .where(start <= latest_week(connections, days_before=within_days))
+        .withColumn("wait", F.date_diff(F.array_min(in_time), start))
         .groupBy("app_id")
         .agg(
             F.count("*").alias("n_trials"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from weektally.functions.measures import all_present, in_reported_tier, is_live, or_zero
 from weektally.master.tokens import has_token
 from weektally.operators.snapshots import at_latest_week, latest_week
+from weektally.session import stage
 from weektally.sources.tables import read_newest_part, read_table, read_tables
 from weektally.trends.totals import app_totals
 
@@ -55,24 +56,27 @@ def master_issues(connections: DataFrame, apps: DataFrame) -> DataFrame:
 def idle_applications(connections: DataFrame, apps: DataFrame) -> DataFrame:
     """Registered applications without a live, reported connection in the latest week.
 
-    The accounts of an application's last live week are those whose own last live week it is, so
-    one pass over the snapshots finds both the week and their number.
+    The snapshots are scanned twice, but only the idle applications' last weeks have their accounts
+    counted, which is the costly part.
     """
     live = connections.where(is_live() & in_reported_tier() & all_present("app_id", "week_end"))
-    last_use = (
-        live.groupBy("app_id", "account_id")
-        .agg(F.max("week_end").alias("week"))
-        .groupBy("app_id", "week")
-        .agg(F.count("account_id").alias("accounts"))
-        .groupBy("app_id")
-        .agg(F.max("week").alias("last_live_week"), F.max_by("accounts", "week").alias("accounts"))
-    )
+    last_use = live.groupBy("app_id").agg(F.max("week_end").alias("week_end"))
     registered = apps.select("app_id").where(all_present("app_id")).distinct()
-    return (
+    idle = stage(
         registered.join(last_use, "app_id", "left")
-        .withColumn("days_idle", F.date_diff(latest_week(connections), "last_live_week"))
+        .withColumn("days_idle", F.date_diff(latest_week(connections), "week_end"))
         .where(F.col("days_idle").isNull() | (F.col("days_idle") > 0))
-        .select("app_id", "last_live_week", "days_idle", or_zero("accounts").alias("last_accounts"))
+    )
+    accounts = (
+        live.join(idle, ["app_id", "week_end"], "left_semi")
+        .groupBy("app_id")
+        .agg(F.count_distinct("account_id").alias("accounts"))
+    )
+    return idle.join(accounts, "app_id", "left").select(
+        "app_id",
+        F.col("week_end").alias("last_live_week"),
+        "days_idle",
+        or_zero("accounts").alias("last_accounts"),
     )
 
 

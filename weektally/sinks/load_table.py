@@ -6,6 +6,7 @@ that make up each partition. Readers follow the newest list. There must be one w
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable
 
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from weektally.sources.tables import empty_table
 from weektally.storage import Folder
 
+log = logging.getLogger(__name__)
+
 DEFAULT_BUCKETS = 8
 
 # A partition is rewritten once it is spread over this many folders, or once the updates waiting
@@ -105,7 +108,9 @@ class LoadTable:
     def _has(self, load: str) -> bool:
         if "/" in load:
             raise ValueError(f"A load's name cannot hold a slash: {load!r}")
-        return load in self.loads()
+        if known := load in self.loads():
+            log.info("Skipping the load %s, which %s holds already", load, self._data.uri)
+        return known
 
     def _is_due(self, folders: dict[str, int]) -> bool:
         settled, *waiting = folders.values() or [0]

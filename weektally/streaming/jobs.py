@@ -1,8 +1,8 @@
 """What the streaming jobs have in common.
 
-Rows count however late they come, so no watermark could ever release Spark's own state. The jobs
-keep their state in the tables that they maintain instead, and commit to them under the batch's
-number: a batch that is repeated after a failure changes nothing.
+Rows count however late they come, so no watermark on their arrival could release Spark's own state.
+The jobs keep their state in the tables that they maintain instead, and commit to them under the
+batch's number: a batch that is repeated after a failure changes nothing.
 """
 
 from abc import ABC, abstractmethod
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from weektally.model import table_schema
+from weektally.storage import Folder
 
 
 def read_arrivals(
@@ -50,6 +51,10 @@ class StreamJob(ABC):
 
         There is one stream per input, from any source that Spark can replay.
         """
+        stored = Folder(self.spark, self.root).names()
+        if stored and "checkpoint" not in stored:
+            # Batches would be numbered from 0 again, and the tables would skip them as known.
+            raise FileNotFoundError(f"{self.root} is not empty but has no checkpoint.")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)

@@ -17,15 +17,16 @@ def replay(job: StreamJob, folder: str, batches: int = 3) -> None:
     Tables of many files are streamed from where they lie. Spark never splits a file between
     batches, so smaller tables are first copied into enough files.
     """
-    n_files = {
-        table: len(read_table(job.spark, folder, table).inputFiles()) for table in job.inputs
-    }
-    if max(n_files.values()) < batches:
+    files = {table: read_table(job.spark, folder, table).inputFiles() for table in job.inputs}
+    if max(map(len, files.values())) < batches:
         _replay_copies(job, folder, batches)
         return
     streams = []
     for table, columns in job.inputs.items():
-        path, per_batch = table_path(folder, table), math.ceil(n_files[table] / batches)
+        # A stream takes a folder or a pattern, so a table that is one file is named by a pattern.
+        is_one_file = files[table][0].endswith(f"/{table}.parquet")
+        path = table_path(folder, f"{{{table}}}" if is_one_file else table)
+        per_batch = math.ceil(len(files[table]) / batches)
         streams.append(read_arrivals(job.spark, path, table, columns, maxFilesPerTrigger=per_batch))
     job.follow(streams).awaitTermination()
 
