@@ -18,7 +18,7 @@ from weektally.master.tokens import TokenTable
 from weektally.quality.cleaning import clean_load
 from weektally.quality.profile import profile_latest
 from weektally.queries import QUERIES
-from weektally.session import build_session
+from weektally.session import build_session, materialize
 from weektally.settings import job_from, load_settings, warehouse_from
 from weektally.sinks.tables import write_table
 from weektally.sources.output_folders import read_output_folders
@@ -26,7 +26,7 @@ from weektally.sources.tables import read_newest_part, read_table, read_tables
 from weektally.streaming.deliveries import ExportPublisher, RunWatch
 from weektally.streaming.snapshots import ConnectionStates, DistinctRows, LiveReport
 from weektally.trends.history import ReportHistory
-from weektally.warehouse.copy import copy_tables
+from weektally.warehouse.copy import copy_differences, copy_tables
 
 
 @contextmanager
@@ -80,7 +80,11 @@ def _copy_warehouse(args: Namespace) -> None:
     """Copy both warehouse tables into a folder and show the control totals."""
     with _reading_settings():
         warehouse = warehouse_from(load_settings(args.config, source=args.source))
-    copy_tables(build_session(), warehouse, args.out_dir).sort("week_end").show(args.rows, False)
+    totals = materialize(copy_tables(build_session(), warehouse, args.out_dir, args.since))
+    totals.sort("week_end").show(args.rows, truncate=False)
+    if args.verify and (differences := copy_differences(warehouse, totals).take(args.rows)):
+        listed = "\n".join(map(str, differences))
+        raise SystemExit(f"The copy differs from the warehouse:\n{listed}")
 
 
 def _clean(args: Namespace) -> None:
@@ -196,6 +200,8 @@ def _parser() -> argparse.ArgumentParser:
     option = command("copy-warehouse", _copy_warehouse, "out_dir")
     option("--config", help="TOML file of settings")
     option("--source", help="JDBC address")
+    option("--since", type=date.fromisoformat, help="replace only the weeks from this date on")
+    option("--verify", action="store_true", help="fail unless the warehouse counts the same rows")
     option("--rows", type=int, default=1000, help="number of control totals to show")
 
     command("export-changes", _export_changes, "tables", "out_dir")
