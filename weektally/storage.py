@@ -1,5 +1,6 @@
 """Names, markers and other small files on whichever file system Spark writes to."""
 
+import re
 import uuid
 from contextlib import closing
 from urllib.parse import unquote, urlsplit
@@ -7,6 +8,11 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 
+def literal_path(path: str) -> str:
+    """``path`` for Spark's readers, which would otherwise take brackets or stars for a pattern."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
