@@ -3,12 +3,12 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weektally.storage import Folder
+from weektally.storage import Folder, literal_path
 
 DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +18,8 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -66,9 +68,26 @@ def stage(rows: DataFrame) -> DataFrame:
     Spark then knows its true size when it plans the join. It broadcasts the table if that is under
     the session's threshold, without ever shuffling the other side, and joins by shuffle otherwise.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``stage`` function for a job's inner steps: its tables go away when the block ends."""
+    with Folder(spark, f"{shared_folder(spark)}/weektally").brief_scratch() as folder:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    """Once the table stands, nothing needs the shuffle files behind it, so Spark may drop them."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
 @contextmanager

@@ -2,7 +2,8 @@
 
 import re
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +57,16 @@ class Folder:
         self._fs.deleteOnExit(self._child(name))
         return f"{self.uri}/{name}"
 
+    @contextmanager
+    def brief_scratch(self) -> Iterator[str]:
+        """``new_scratch``, but removed as soon as the block ends."""
+        made = self.new_scratch()
+        try:
+            yield made
+        finally:
+            self._fs.delete(self._new_path(made), True)
+            self._fs.cancelDeleteOnExit(self._new_path(made))
+
     def rename(self, name: str, new_name: str) -> None:
         if not self._fs.rename(self._child(name), self._child(new_name)):
             raise OSError(f"Could not rename {name} to {new_name} in {self.uri}.")
