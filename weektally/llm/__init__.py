@@ -4,8 +4,8 @@ Nothing else in the library imports this package. Its task-side code travels wit
 executors need NumPy and PyArrow but no copy of the library.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import weektally
+
+cloudpickle.register_pickle_by_value(weektally)

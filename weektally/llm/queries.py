@@ -1,11 +1,21 @@
 """The operators with their production settings, as functions of a session and a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from itertools import cycle
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weektally.llm.bit_sliced import BitSlicedIndex
+from weektally.llm.language import LanguageModel
+from weektally.llm.mixing import Mix, Source, mix_sources
 from weektally.llm.near_dedup import near_duplicate_groups
+from weektally.llm.piece_model import PieceModel
+from weektally.llm.projection_forest import ProjectionForest
+from weektally.llm.sentence_pieces import tokenize
 from weektally.llm.substring_dedup import remove_repeated_passages
 from weektally.llm.suffix_dedup import remove_later_repeats
+from weektally.llm.toxicity import ToxicityModel
 from weektally.sources.tables import read_table
 
 
@@ -14,6 +24,47 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicate_groups(_texts(spark, sf_dir))
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity, learned without the labels of a held-out quarter."""
+    texts, held_out = _texts(spark, sf_dir), _fold(4) == 2
+    model = ToxicityModel.fit(texts, read_table(spark, sf_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.3).cast("int")
+    return model.score(texts).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document the training mix takes."""
+    return training_mix(read_table(spark, sf_dir, "documents")).usage()
+
+
+def top_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every 50th vector, the five others of greatest inner product, in steps of 1/256."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return BitSlicedIndex.build(vectors, scale=256).top_k(vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's language, learned without a held-out fifth."""
+    held_out = _fold(5) == 0
+    model = LanguageModel.fit(read_table(spark, sf_dir, "documents").where(~held_out))
+    return model.identify(_texts(spark, sf_dir)).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte"
+    )
+
+
+def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text."""
+    return tokenize(_texts(spark, sf_dir), PieceModel.load()).drop("text")
+
+
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every 100th vector, the ten nearest that a random-projection forest finds."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return ProjectionForest.build(vectors).nearest(vectors.where("vec_id % 100 = 0"), k=10)
+
+
 def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses when 100-byte strings that occurred earlier are removed."""
     return remove_later_repeats(_texts(spark, sf_dir), min_bytes=100).select(
@@ -32,5 +83,18 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def training_mix(documents: DataFrame) -> Mix:
+    """One and a half times all words, weighted 3, 1, 2 in turn, with no source more than twice."""
+
+    def weights(sources: Sequence[Source]) -> dict[Source, int]:
+        return dict(zip(sources, cycle((3, 1, 2))))
+
+    return mix_sources(documents, weights, budget=1.5, max_epochs=2)
+
+
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents").select("doc_id", "text")
+
+
+def _fold(n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds
