@@ -14,10 +14,10 @@ from weektally.llm.arrays import (
     binary_array,
     bounds_of,
     bytes_of,
-    expand,
     list_array,
     list_sizes,
     portions,
+    ranges,
     text_portions,
 )
 from weektally.llm.columns import unpack
@@ -90,8 +90,8 @@ class _Encoder:
         packed, places = bytes_of(self._packed_ids(coded.dictionary.cast(pa.large_string())))
         kind, places = coded.indices.to_numpy(), places // 4
         sizes = np.diff(places)[kind]
-        word, step = expand(sizes)
-        ids = list_array(packed.view(np.int32)[places[kind][word] + step], bounds_of(sizes)[bounds])
+        spread = packed.view(np.int32)[ranges(places[kind], sizes)]
+        ids = list_array(spread, bounds_of(sizes)[bounds])
         return pc.if_else(texts.is_valid(), ids, None) if texts.null_count else ids
 
     def _marked_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from weektally.llm.arrays import binary_array, bounds_of, bytes_of, expand, list_array
+from weektally.llm.arrays import binary_array, bounds_of, bytes_of, expand, list_array, ranges
 
 # Longer words and sentences go on as further ones, so nothing is left out.
 WORD_BYTES = 32
@@ -53,6 +53,5 @@ class Sentences:
     def spelled(self, chosen: np.ndarray) -> pa.Array:
         """The lists of words of the ``chosen`` sentences."""
         sizes = np.diff(self.bounds)[chosen]
-        sentence, step = expand(sizes)
-        words = self.words[self.bounds[chosen][sentence] + step]
+        words = self.words[ranges(self.bounds[chosen], sizes)]
         return list_array(self.vocabulary.take(words), bounds_of(sizes))

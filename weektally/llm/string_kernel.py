@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from weektally.llm.arrays import bounds_of, bytes_of, expand
+from weektally.llm.arrays import bounds_of, bytes_of, ranges
 
 _SUBSEQUENCE_BYTES = 3
 
@@ -76,10 +76,10 @@ class Landmarks:
         place = self._codes[:-1].searchsorted(code)
         shared = self._codes[place] == code
         word, weight, place = word[shared], weight[shared], place[shared]
-        entry, step = expand(self._counts[place])
-        posting = self._firsts[place][entry] + step
-        cell = word[entry] * len(self._words) + self._landmark[posting]
-        products = weight[entry] * self._weight[posting]
+        counts = self._counts[place]
+        posting = ranges(self._firsts[place], counts)
+        cell = np.repeat(word * len(self._words), counts) + self._landmark.take(posting)
+        products = np.repeat(weight, counts) * self._weight.take(posting)
         cosines = np.bincount(cell, products, len(words) * len(self._words))
         powers = cosines.astype(float)
         for _ in range(self._kernel.degree - 1):

@@ -26,7 +26,7 @@ _STEEPNESS = 3.0
 
 _SENTENCES_PER_DOCUMENT = 2
 _VOTES_PER_DOCUMENT = 3
-_WORDS_AT_ONCE = 1024
+_WORDS_AT_ONCE = 256
 _REMEMBERED_WORDS = 500_000
 
 
@@ -58,7 +58,7 @@ class ToxicityModel:
         clean words most easily mistaken for them.
 
         Null labels and texts are skipped, equal texts count once, and of conflicting labels toxic
-        wins. Without a toxic example, the model calls everything clean.
+        wins. If no two toxic texts share a word, the model calls everything clean.
         """
         model = cls(kernel, [], np.zeros(0), -1.0)
         with staging(documents.sparkSession) as hold:
@@ -129,8 +129,9 @@ class ToxicityModel:
                 order = np.lexsort((-margins, sentences.text))
                 text, place = expand(np.bincount(sentences.text))
                 toxic = batch["toxic"].to_numpy(zero_copy_only=False)[text]
-                further = (place < _SENTENCES_PER_DOCUMENT) & (~toxic | (margins[order] > 0))
-                chosen = (place == 0) | further
+                # Where nothing in a toxic text stands out, any choice would be a wrong label.
+                stands_out = margins[order] > np.where(place == 0, self.bias / 2, 0)
+                chosen = (place < _SENTENCES_PER_DOCUMENT) & (stands_out | ~toxic)
                 words = sentences.spelled(order[chosen])
                 yield pa.record_batch({"toxic": toxic[chosen], "words": words})
 
@@ -206,13 +207,13 @@ def _telling_words(sample: DataFrame, count: int) -> dict[bytes, float]:
 
     uses = sample.mapInArrow(distinct_words, "draw bigint, toxic boolean, word binary")
     word = Window.partitionBy("word")
-    share = F.count_if("toxic").over(word) / (F.count("*").over(word) + 3)
-    vote = F.row_number().over(Window.partitionBy("draw").orderBy(F.desc("share"), "word"))
+    n_toxic = F.count_if("toxic").over(word)
+    ranking = Window.partitionBy("draw").orderBy(F.desc("share"), "word")
     elected = (
-        uses.withColumn("share", share)
-        .where("toxic")
-        .withColumn("vote", vote)
-        .where(F.col("vote") <= _VOTES_PER_DOCUMENT)
+        uses.withColumns({"n_toxic": n_toxic, "share": n_toxic / (F.count("*").over(word) + 3)})
+        .where("toxic AND n_toxic > 1")
+        .withColumns({"vote": F.row_number().over(ranking), "best": F.max("share").over(ranking)})
+        .where((F.col("vote") <= _VOTES_PER_DOCUMENT) & (F.col("share") >= 0.8 * F.col("best")))
         .groupBy("word", "share")
         .count()
         .orderBy(F.desc("count"), F.desc("share"), "word")
