@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weektally.storage import Folder
+from weektally.storage import Folder, literal_path
 
 _WEEK_PARTITION = re.compile(r"week_end=\d{4}-\d\d-\d\d")
 
@@ -20,7 +20,7 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
     The schema is taken from the files. Imposing one would turn a missing column into nulls.
     """
-    return spark.read.parquet(table_path(folder, table))
+    return spark.read.parquet(literal_path(table_path(folder, table)))
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
@@ -37,7 +37,7 @@ def read_newest_part(spark: SparkSession, folder: str, table: str = "connections
     for week in filter(_WEEK_PARTITION.fullmatch, reversed(Folder(spark, path).names())):
         if all(name.startswith(("_", ".")) for name in Folder(spark, f"{path}/{week}").names()):
             continue
-        rows = spark.read.option("basePath", path).parquet(f"{path}/{week}")
+        rows = spark.read.option("basePath", path).parquet(literal_path(f"{path}/{week}"))
         if not rows.isEmpty():
             return rows
     return read_table(spark, folder, table)
