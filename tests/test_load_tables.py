@@ -100,3 +100,14 @@ def test_the_newest_token_wins_in_any_order_of_loads(spark, tmp_path, order):
     assert rows_of(table.tokens()) == [(1, " a", new, 1), (2, "b", old, 1), (3, "a", old, 1)]
     rejected = [(None, "lost", None, 1), (2, "", new, 2), (4, None, None, 2)]
     assert rows_of(table.quarantine()) == rejected
+
+
+def test_a_load_lists_no_commits_and_any_folder_name_will_do(spark, tmp_path, monkeypatch):
+    table = LoadTable(spark, f"{tmp_path}/st[1]{{a}}*", SCHEMA, F.lit(0))
+    row, listed, names = spark.range(1).selectExpr("0 AS key", "id AS amount"), [], Folder.names
+    table.add("0", row)
+    monkeypatch.setattr(Folder, "names", lambda f, *rest: listed.append(f.uri) or names(f, *rest))
+    for load in "12034":
+        table.add(load, row)
+    assert (table.loads(), table.read().count()) == (list("01234"), 5)
+    assert all("/data/" in folder for folder in listed)

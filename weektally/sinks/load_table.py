@@ -3,18 +3,22 @@
 Overwriting Parquet in place loses data if the job dies halfway, and cannot tell whether a load is
 in already. Here a load writes to new folders only, and then commits a small list of the folders
 that make up each partition. Readers follow the newest list. There must be one writer at a time.
+
+Commits are numbered without gaps, and each load leaves a note of its number. So neither the newest
+commit nor that of a load is searched by listing them all.
 """
 
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weektally.sources.tables import empty_table
-from weektally.storage import Folder
+from weektally.storage import Folder, literal_path
 
 log = logging.getLogger(__name__)
 
@@ -56,10 +60,24 @@ class LoadTable:
         self._spark, self._schema = spark, schema
         self._partition, self._combine = partition, combine
         self._data, self._commits = Folder(spark, f"{root}/data"), Folder(spark, f"{root}/commits")
+        self._numbers = Folder(spark, f"{root}/loads")
+
+    def n_loads(self) -> int:
+        """How many loads are applied. It takes a logarithmic number of look-ups."""
+
+        def is_free(number: int) -> bool:
+            return not self._commits.has(_commit_name(number))
+
+        if is_free(0) and self._commits.names("0"):
+            raise OSError(f"{self._commits.uri} lacks its first commit, or has an older layout.")
+        bound = 1
+        while not is_free(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound), True, bound // 2, key=is_free)
 
     def loads(self) -> list[str]:
         """The names of the applied loads, oldest first."""
-        return [name.partition("-")[2].removesuffix(".json") for name in self._commit_names()]
+        return [self._committed(number)["load"] for number in range(self.n_loads())]
 
     def partitions(self) -> list[str]:
         return sorted(self._contents())
@@ -108,7 +126,10 @@ class LoadTable:
     def _has(self, load: str) -> bool:
         if "/" in load:
             raise ValueError(f"A load's name cannot hold a slash: {load!r}")
-        if known := load in self.loads():
+        # The note is written first. If the load died after that, its number went to another.
+        note = self._numbers.read_text(f"{load}.txt") if self._numbers.has(f"{load}.txt") else ""
+        known = note.isdecimal() and self._committed(int(note)).get("load") == load
+        if known:
             log.info("Skipping the load %s, which %s holds already", load, self._data.uri)
         return known
 
@@ -127,7 +148,7 @@ class LoadTable:
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_table(self._spark, self._schema)
-        paths = (f"{self._data.uri}/{folder}" for folder in folders)
+        paths = (literal_path(f"{self._data.uri}/{folder}") for folder in folders)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _write(self, rows: DataFrame) -> Contents:
@@ -143,12 +164,17 @@ class LoadTable:
         }
 
     def _commit(self, load: str, contents: Contents) -> None:
-        name = f"{len(self._commit_names()):010d}-{load}.json"
-        self._commits.add_file(name, json.dumps(contents).encode())
+        number, commit = self.n_loads(), {"load": load, "contents": contents}
+        self._numbers.write_text(f"{load}.txt", str(number))
+        self._commits.add_file(_commit_name(number), json.dumps(commit).encode())
 
-    def _commit_names(self) -> list[str]:
-        return [name for name in self._commits.names() if name.endswith(".json")]
+    def _committed(self, number: int) -> dict:
+        name = _commit_name(number)
+        return json.loads(self._commits.read_text(name)) if self._commits.has(name) else {}
 
     def _contents(self) -> Contents:
-        names = self._commit_names()
-        return json.loads(self._commits.read_text(names[-1])) if names else {}
+        return self._committed(self.n_loads() - 1).get("contents", {})
+
+
+def _commit_name(number: int) -> str:
+    return f"{number:010d}.json"
