@@ -1,10 +1,11 @@
 """How well each receiver takes uploads, and when it was down altogether."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weektally.functions.measures import is_success
 from weektally.functions.text import is_blank
+from weektally.operators.numbering import number_rows
 from weektally.operators.snapshots import week_end_of
 from weektally.sources.tables import read_tables
 
@@ -12,33 +13,28 @@ from weektally.sources.tables import read_tables
 def find_outages(runs: DataFrame, attempts: DataFrame, min_attempts: int = 5) -> DataFrame:
     """Stretches in which at least ``min_attempts`` uploads to a receiver failed and none succeeded.
 
-    A stretch is made of whole clock hours; an hour without attempts does not end it. The next
-    success is ``recovered_at``, null while the receiver is still down. Attempts are summed per hour
-    first, so even the busiest receiver has no more rows than the calendar has hours.
+    The next success is ``recovered_at``, null while the receiver is still down. Attempts go by time
+    and then by id. A failure's number among all attempts, less its number among the failures, counts
+    the successes before it and so names its stretch. No receiver has to fit into one task.
     """
-    hourly = (
-        attempts.select("attempt_id", "run_id", "sent_at", "http_status")
+    sent = (
+        attempts.select("attempt_id", "run_id", "sent_at", is_success().alias("ok"))
         .distinct()
-        .join(runs.where(~is_blank(F.col("upload_url"))), "run_id")
-        .groupBy("upload_url", F.to_date("sent_at"), F.hour("sent_at"))
-        .agg(
-            F.count("*").alias("n_attempts"),
-            F.min("sent_at").alias("first_at"),
-            F.max("sent_at").alias("last_at"),
-            F.min(F.when(is_success(), F.col("sent_at"))).alias("success_at"),
-        )
+        .join(runs.where(~is_blank(F.col("upload_url"))).select("run_id", "upload_url"), "run_id")
     )
-    from_here_on = Window.partitionBy("upload_url").orderBy(F.desc("first_at"))
+    numbered = number_rows(sent, ["sent_at", "attempt_id"], within=["upload_url"])
+    failures = number_rows(numbered.where("NOT ok"), ["row_no"], "failure_no", ["upload_url"])
+    successes = numbered.where("ok").withColumnRenamed("sent_at", "recovered_at")
     return (
-        hourly.withColumn("recovered_at", F.min("success_at").over(from_here_on))
-        .where(F.col("success_at").isNull())
-        .groupBy("upload_url", "recovered_at")
+        failures.groupBy("upload_url", F.col("row_no") - F.col("failure_no"))
         .agg(
-            F.min("first_at").alias("first_failure_at"),
-            F.max("last_at").alias("last_failure_at"),
-            F.sum("n_attempts").alias("n_attempts"),
+            F.min("sent_at").alias("first_failure_at"),
+            F.max("sent_at").alias("last_failure_at"),
+            F.count("*").alias("n_attempts"),
+            (F.max("row_no") + 1).alias("row_no"),
         )
         .where(F.col("n_attempts") >= min_attempts)
+        .join(successes, ["upload_url", "row_no"], "left")
         .select("upload_url", "first_failure_at", "last_failure_at", "recovered_at", "n_attempts")
     )
 

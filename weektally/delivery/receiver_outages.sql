@@ -3,19 +3,17 @@ WITH attempts AS (
            coalesce(http_status BETWEEN 200 AND 299, false) AS ok
     FROM upload_attempts JOIN export_runs USING (run_id)
     WHERE regexp_matches(upload_url, '[^\t-\r ]')
-), failures AS (
-    SELECT upload_url, sent_at,
-           (SELECT min(later.sent_at) FROM attempts later
-            WHERE later.ok AND later.upload_url = a.upload_url AND later.sent_at > a.sent_at
-           ) AS recovered_at
-    FROM attempts a
-    QUALIFY NOT bool_or(ok) OVER (PARTITION BY upload_url, date_trunc('hour', sent_at))
+), stretches AS (
+    SELECT *, count_if(ok) OVER (
+               PARTITION BY upload_url ORDER BY sent_at DESC, attempt_id DESC
+           ) AS successes_to_come
+    FROM attempts
 )
 SELECT upload_url,
-       min(sent_at) AS first_failure_at,
-       max(sent_at) AS last_failure_at,
-       recovered_at,
-       count(*) AS n_attempts
-FROM failures
-GROUP BY ALL
+       min(sent_at) FILTER (NOT ok) AS first_failure_at,
+       max(sent_at) FILTER (NOT ok) AS last_failure_at,
+       min(sent_at) FILTER (ok) AS recovered_at,
+       count(*) FILTER (NOT ok) AS n_attempts
+FROM stretches
+GROUP BY upload_url, successes_to_come
 HAVING n_attempts >= 5
