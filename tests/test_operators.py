@@ -57,17 +57,16 @@ def test_group_values_equal_a_window(skewed):
     assert rows_of(result.select("id", "low", "all")) == rows_of(expected)
 
 
-@pytest.mark.parametrize("hot_rows", [1000, 3000])
-def test_one_row_per_group_is_first_even_among_copies(skewed, hot_rows):
+def test_one_row_per_group_is_first_even_among_copies(skewed):
     rows = skewed.drop("id")
-    marked = mark_first(rows, ["key"], [F.desc("value")], "wins", hot_rows)
+    marked = mark_first(rows, ["key"], [F.desc("value")], "wins")
     assert rows_of(marked.where("wins").drop("wins")) == rows_of(rows.groupBy("key").max("value"))
     assert Counter(row[:2] for row in marked.collect()) == Counter(rows_of(rows))
 
 
 def test_a_hot_group_of_copies_is_marked_in_several_tasks(spark):
     copies = spark.range(3000, numPartitions=6).selectExpr("id DIV 3000 AS key")
-    marked = mark_first(copies, ["key"], [], "wins", hot_rows=1000)
+    marked = mark_first(copies, ["key"], [], "wins")
     tasks = marked.groupBy(F.spark_partition_id(), "wins").count()
     assert max(row["count"] for row in tasks.collect()) <= 1000
 

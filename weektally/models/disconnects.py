@@ -4,6 +4,7 @@ A case is one live week of one connection. Features are joined to the connection
 cases are unfolded from those only to be counted or scored, so the cases are never shuffled.
 """
 
+import logging
 from datetime import date
 from statistics import median
 
@@ -20,6 +21,8 @@ from weektally.operators.snapshots import WEEK, latest_week
 from weektally.session import stage
 from weektally.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 BANDS = {
     "tier_lift": (0.6, 0.75, 0.95, 1.1, 1.5, 2.2, 3.5),
     "app_lift": (0.6, 0.75, 0.9, 1.1, 1.3, 1.6),
@@ -32,6 +35,9 @@ PRIOR_LOSSES = 8
 # Accounts are dealt into this many folds, and each fold's lifts come from the others.
 FOLDS = 8
 
+# A week is learned from if at least this share of the usual survivors is in the next snapshot.
+MIN_SURVIVAL = 0.8
+
 
 def tier_timelines(connections: DataFrame) -> DataFrame:
     """``timelines`` per tier, reported or not. Each live week is ``in_tier`` in exactly one row."""
@@ -63,15 +69,18 @@ def weekly_cases(pages: DataFrame) -> DataFrame:
     return cases.where(F.col("days_ago") >= WEEK)
 
 
-def loss_rates(cases: DataFrame) -> dict[date, float]:
+def loss_rates(cases: DataFrame, min_survival: float = MIN_SURVIVAL) -> dict[date, float]:
     """The share lost after each week that can be learned from.
 
     If the next snapshot is missing or incomplete, connections only seem lost. So a week is left out
-    unless at least four fifths as many survive it as usual.
+    and logged unless its survivors reach ``min_survival`` times the usual share; 0 keeps all.
     """
     rates = dict(cases.groupBy("week_end").agg(F.avg(F.col("lost").cast("int"))).collect())
     usual_survival = median([1 - rate for rate in rates.values() if rate < 1] or [1])
-    return {week: rate for week, rate in rates.items() if 1 - rate >= 0.8 * usual_survival}
+    sound = {day: rate for day, rate in rates.items() if 1 - rate >= min_survival * usual_survival}
+    for week in sorted(rates.keys() - sound.keys()):
+        log.warning("Not learning from %s, after which %.0f%% seem lost", week, 100 * rates[week])
+    return sound
 
 
 def lift(cases: DataFrame, key: str, name: str, rates: dict[date, float]) -> DataFrame:
@@ -94,14 +103,15 @@ def lift(cases: DataFrame, key: str, name: str, rates: dict[date, float]) -> Dat
     )
 
 
-def backtest_disconnects(connections: DataFrame) -> Backtest:
+def backtest_disconnects(connections: DataFrame, min_survival: float = MIN_SURVIVAL) -> Backtest:
     """Score the connections that were live a week before the latest snapshot.
 
-    Only outcomes that were known before that snapshot are learned from.
+    Only outcomes that were known before that snapshot are learned from, and only in the weeks that
+    ``loss_rates`` accepts under ``min_survival``.
     """
     pages = stage(tier_timelines(connections))
     cases = weekly_cases(pages)
-    rates = loss_rates(cases.where(F.col("days_ago") > WEEK))
+    rates = loss_rates(cases.where(F.col("days_ago") > WEEK), min_survival)
     for key, name in (("tier", "tier_lift"), ("app_id", "app_lift")):
         pages = pages.join(stage(lift(cases, key, name, rates)), [key, "fold"])
     described = weekly_cases(pages)

@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 LANES = 4096
 
-# A group of up to this many rows is no burden for one task.
-HOT_ROWS = 100_000
-
 Reduction = tuple[Callable[[Column | str], Column], Column | str]
 
 
@@ -44,37 +41,23 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
 
 
 def mark_first(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    name: str,
-    hot_rows: int = HOT_ROWS,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str
 ) -> DataFrame:
     """Keep every row and add a flag ``name`` that is true for one row per group: its first.
 
-    Unless a group has more than about ``hot_rows``, the rows are shuffled once. Otherwise each
-    input partition is a lane, which spreads even identical rows, and only the lanes' winners meet
-    in a second shuffle. Either way the result is the same, and lies in ranges of ``keys``. All
+    Each input partition is a lane, which spreads even identical rows. In a second hash shuffle only
+    the lanes' winners meet, while the others stay in their lanes. The input is read once. All
     columns break ties, so a task that is run again picks the same winner.
     """
     lane = F.col("_lane")
-    ranking = Window.partitionBy(*keys, lane).orderBy(*order, *rows.columns)
-    wins = F.row_number().over(ranking) == 1
-    if _has_hot_group(rows, keys, hot_rows):
-        # Copies compress to almost nothing, so Spark would merge their ranges if it were free to.
-        n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        laned = (
-            rows.withColumn("_lane", F.spark_partition_id())
-            .withColumn("_lane", F.when(~wins, lane))
-            .repartitionByRange(n_ranges, *keys, lane)
-        )
-    else:
-        laned = rows.withColumn("_lane", F.lit(None).cast("int")).repartitionByRange(*keys)
-    return laned.withColumn(name, lane.isNull() & wins).drop("_lane")
-
-
-def _has_hot_group(rows: DataFrame, keys: Sequence[str], hot_rows: int) -> bool:
-    """Estimated from a sample in which a group of ``hot_rows`` has about a thousand."""
-    share = min(1000 / hot_rows, 1.0)
-    sizes = rows.select(*keys).sample(share, seed=0).groupBy(F.xxhash64(*keys)).count()
-    return not sizes.where(F.col("count") > share * hot_rows).isEmpty()
+    wins = F.row_number().over(Window.partitionBy(*keys, lane).orderBy(*order, *rows.columns)) == 1
+    # Copies compress to almost nothing, so Spark would merge their lanes if it were free to.
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rows.withColumn("_lane", F.spark_partition_id())
+        .repartition(n_tasks, *keys, lane)
+        .withColumn("_lane", F.when(~wins, lane))
+        .repartition(n_tasks, *keys, lane)
+        .withColumn(name, lane.isNull() & wins)
+        .drop("_lane")
+    )
