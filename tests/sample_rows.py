@@ -83,13 +83,29 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     runs = _runs(rng)
     files = _files(rng, runs)
-    return {
+    tables = {
         "connections": _connections(rng),
         "apps": _apps(rng),
         "export_runs": runs,
         "export_files": files,
         "upload_attempts": _attempts(rng, runs, files),
     }
+    return tables | {"delivered_reports": _delivered(rng, tables["connections"], tables["apps"])}
+
+
+def _delivered(rng: random.Random, connections: list[dict], apps: list[dict]) -> list[dict]:
+    """Each row reports one connection, which is right only where that is all that its key has."""
+    tokens, rows = {row["app_id"]: row["app_token"] for row in apps}, []
+    for number, days in ((9, 1), (10, 1), (24, 1), (24, 30)):
+        run_at = datetime.combine(week(number) + timedelta(days), time())
+        reported = (row for row in connections if row["week_end"] in (week(number), None))
+        for row in (row for row in reported for _ in range(rng.choice([0, 1, 1, 1, 2]))):
+            tiers = {"paid": PAID, "free": FREE, "trial": TRIAL}
+            counts = {name: row["active"] for name, tier in tiers.items() if row["tier"] == tier}
+            delivery = {"row_id": len(rows), "week_end": week(number), "run_at": run_at}
+            token = tokens.get(row["app_id"])
+            rows.append(row | delivery | counts | {"total": row["active"], "app_token": token})
+    return rows
 
 
 def _with_nulls(rng: random.Random, row: dict) -> dict:

@@ -121,7 +121,7 @@ def test_files_in_output_folders_become_a_table(spark, tables, tmp_path):
     (root / "\u00e4 1%+/latin.csv").write_bytes(b"Zo\xeb")
     run("index-files", f"{root}/", tmp_path / "indexed")
     files = read_table(spark, f"{tmp_path}/indexed", "export_files")
-    assert files.dtypes == list(TABLES["export_files"].items())
+    assert files.dtypes == [*TABLES["export_files"].items(), ("piece_of", "string")]
     assert dict(files.selectExpr("path", "binary(body)").collect()) == {
         f"{root}/new/Appliveconnections-04-02-2024-14-05-09.csv": BODY.encode(),
         f"{root}/\u00e4 1%+/latin.csv": b"Zo\xeb",

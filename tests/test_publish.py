@@ -1,3 +1,4 @@
+import io
 import os
 from datetime import datetime
 from pathlib import Path
@@ -7,7 +8,8 @@ from pyspark import TaskContext
 
 from tests.sample_rows import export_file, frame
 from weektally.delivery.publish import backlog_waves, catch_up, publish
-from weektally.sinks.receivers import FolderReceiver
+from weektally.delivery.routing import publish_to_own_receivers
+from weektally.sinks.receivers import FolderReceiver, HttpReceiver
 from weektally.sinks.upload import read_receipts
 
 FILES = [export_file(folder, day, f"{folder}{day}") for folder in "ab" for day in range(1, 11)]
@@ -81,3 +83,33 @@ def test_a_refused_file_stays_in_the_backlog(spark, places):
     catch_up(files, attempts, FolderReceiver(target, min_bytes=3), receipts, waves=1)
     assert held(target) == ["a10", "b10"]
     assert catch_up(files, attempts, target, receipts, waves=1).count() == len(FILES) - 2
+
+
+def test_each_export_goes_to_its_own_receiver_with_its_credentials(spark, tmp_path):
+    # The addresses and credentials are made up for the test.
+    def issuer(url: str) -> dict:
+        if "closed" in url:
+            raise PermissionError("no account")
+        return {"Authorization": f"key-for-{url[8]}"}
+
+    def transport(request, timeout):
+        reply = io.BytesIO(f"{request.host} took {request.get_header('Authorization')}".encode())
+        reply.status = 200 if request.get_header("Authorization")[-1] == request.host[0] else 401
+        return reply
+
+    urls = ["https://x.example", "https://a.example", "https://closed.example", " ", None, "no url"]
+    runs = [
+        {"run_id": n, "run_at": datetime(2024, 1, max(n, 1)), "out_dir": "a", "upload_url": url}
+        for n, url in enumerate(urls)
+    ]
+    receipts = publish_to_own_receivers(
+        frame(spark, "export_runs", runs),
+        frame(spark, "export_files", FILES),
+        issuer,
+        str(tmp_path),
+        lambda url: HttpReceiver(url, transport=transport),
+        max_senders=2,
+    ).sort("path")
+    statuses = ["delivered", "denied", "no_receiver", "no_receiver", "failed"]
+    assert [row.status for row in receipts.collect()] == statuses
+    assert receipts.first().response == "a.example took ***"

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from weektally.functions.export_names import export_time, folder_name
 from weektally.operators.numbering import with_neighbour
 from weektally.session import materialize
+from weektally.sources.output_folders import export_path
 from weektally.sources.tables import read_table
 
 
@@ -13,15 +14,22 @@ def catalog_files(files: DataFrame) -> DataFrame:
     """Each file's folder and size; for exports also their time, recency and whether they repeat.
 
     ``recency`` is 1 for a folder's newest export. ``unchanged`` says that an export equals the next
-    older one. Bodies are compared by SHA-256 digest, so none is shuffled.
+    older one. Bodies are compared by SHA-256 digest, so none is shuffled. The pieces of an export
+    count as one file.
     """
-    described = files.select(
-        "path",
-        folder_name("path").alias("folder"),
-        F.octet_length("body").cast("bigint").alias("n_bytes"),
-        export_time("path").alias("exported_at"),
+    digests = files.select(
+        export_path(files).alias("path"),
+        F.octet_length("body").alias("n_bytes"),
         F.sha2("body", 256).alias("digest"),
     )
+    described = (
+        digests.groupBy("path")
+        .agg(
+            F.sum("n_bytes").alias("n_bytes"),
+            F.sort_array(F.collect_list("digest")).alias("digest"),
+        )
+        .withColumns({"folder": folder_name("path"), "exported_at": export_time("path")})
+    )
     newest_first = [F.desc_nulls_last("exported_at"), "path"]
     ranked = with_neighbour(
         materialize(described), ["folder"], newest_first, ["exported_at", "digest"], offset=1

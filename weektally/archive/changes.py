@@ -7,7 +7,7 @@ predecessor does it show that applications are missing.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weektally.archive.ingest import parse_exports, typed_rows
+from weektally.archive.ingest import line_up_pieces, parse_exports, typed_rows
 from weektally.functions.export_names import folder_name
 from weektally.functions.measures import or_zero
 from weektally.operators.numbering import with_neighbour
@@ -20,8 +20,8 @@ def compare_with_previous(files: DataFrame) -> DataFrame:
 
     Files that the history table would reject are passed over. A missing short id is one more id.
     """
-    parsed = stage(parse_exports(files).drop("body")).where(F.col("reason").isNull())
-    listed = parsed.select("path", folder_name("path").alias("folder"), "exported_at")
+    parsed = line_up_pieces(stage(parse_exports(files).drop("body"))).where("reason IS NULL")
+    listed = parsed.select("path", folder_name("path").alias("folder"), "exported_at").distinct()
     exports = with_neighbour(listed, ["folder"], ["exported_at", "path"], ["path"])
     pairs = stage(exports.select("path", F.col("neighbour.path").alias("previous_path")).dropna())
 

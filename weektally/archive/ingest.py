@@ -1,22 +1,23 @@
 """Loading past CSV exports into one typed history table.
 
 Files were written by several versions of the job, and some were saved again by hand. Columns are
-therefore found by their headers, in any order and ASCII case, and the token may be absent. A file
-is taken whole or not at all.
+therefore found by their headers, in any order and ASCII case, and the token may be absent. An
+export is taken whole or not at all, be it one file or several pieces.
 """
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weektally.functions.csv_text import after_header, csv_records
 from weektally.functions.export_names import export_time
-from weektally.functions.measures import all_present
+from weektally.functions.measures import all_present, or_zero
 from weektally.functions.text import ascii_lower, int_or_zero, null_if_empty
 from weektally.model import EXPORT_LAYOUT, MEASURES, REPORT_KEYS
 from weektally.session import stage, work_folder
 from weektally.sinks.load_table import LoadTable
+from weektally.sources.output_folders import export_path
 from weektally.sources.tables import read_table
 
 OPTIONAL_COLUMNS = ("app_token",)
@@ -34,6 +35,7 @@ def parse_exports(files: DataFrame) -> DataFrame:
     """The exports among ``files``, with their data ``rows`` or the ``reason`` to reject them.
 
     ``places`` holds each report column's position from 1 in the file, null if it is absent.
+    The pieces of an export stay rows of their own, with its ``path`` and their own as ``file``.
     """
     records, header = F.col("records"), F.col("header")
     places = (
@@ -48,7 +50,10 @@ def parse_exports(files: DataFrame) -> DataFrame:
         .when(F.exists(records, lambda row: F.array_size(row) != F.array_size(header)), "ragged")
     )
     return (
-        files.withColumn("exported_at", export_time("path"))
+        files.select(
+            export_path(files).alias("path"), F.col("path").alias("file"), "modified_at", "body"
+        )
+        .withColumn("exported_at", export_time("path"))
         .where(F.col("exported_at").isNotNull())
         .withColumn("records", csv_records("body"))
         .withColumn("header", F.transform(F.get(records, 0), lambda title: ascii_lower(title)))
@@ -59,6 +64,25 @@ def parse_exports(files: DataFrame) -> DataFrame:
     )
 
 
+def line_up_pieces(parsed: DataFrame) -> DataFrame:
+    """Give stored, parsed files the ``rows_before`` them in their export.
+
+    If a piece is rejected, so are the others of its export, for the reason ``broken_piece``.
+    """
+    export, size = Window.partitionBy("path"), F.array_size("rows")
+    pieces = parsed.where(F.col("file") != F.col("path")).select(
+        "file",
+        (F.sum(size).over(export.orderBy("file")) - size).alias("rows_before"),
+        F.when(F.count("reason").over(export) > 0, "broken_piece").alias("fault"),
+    )
+    verdict = {
+        "rows_before": or_zero("rows_before"),
+        "reason": F.coalesce("reason", "fault"),
+        "rows": F.when(F.col("fault").isNull(), F.col("rows")),
+    }
+    return parsed.join(stage(pieces), "file", "left").withColumns(verdict).drop("file", "fault")
+
+
 def typed_rows(parsed: DataFrame) -> DataFrame:
     """One row per data record. Empty text becomes null, and a count that is no integer 0."""
 
@@ -66,11 +90,12 @@ def typed_rows(parsed: DataFrame) -> DataFrame:
         return F.try_element_at("fields", F.col(f"places.{column}"))
 
     records = parsed.select(
-        "path", "exported_at", "places", F.posexplode("rows").alias("position", "fields")
+        *("path", "exported_at", "places", "rows_before"),
+        F.posexplode("rows").alias("position", "fields"),
     )
     return records.select(
         "path",
-        (F.col("position") + 1).cast("bigint").alias("row_no"),
+        (F.col("rows_before") + F.col("position") + 1).alias("row_no"),
         "exported_at",
         *(null_if_empty(field(column)).alias(column) for column in REPORT_KEYS),
         *(int_or_zero(field(column)).alias(column) for column in MEASURES),
@@ -91,15 +116,16 @@ class ExportHistory:
         They are found without reading any body. The ledger is committed last, so a run that dies
         in between is simply repeated.
         """
-        if self._ledger.loads():
-            version = ["path", "modified_at"]
-            unseen = files.select(version).join(self._ledger.read(), version, "left_anti")
-            files = files.join(stage(unseen.select("path")), "path", "left_semi")
+        if self._ledger.n_loads():
+            versions = files.select(export_path(files).alias("path"), "modified_at")
+            unseen = versions.join(self._ledger.read(), versions.columns, "left_anti")
+            changed = stage(unseen.select(F.col("path").alias("changed")))
+            files = files.join(changed, export_path(files) == F.col("changed"), "left_semi")
         rejected_body = F.when(F.col("reason").isNotNull(), F.col("body"))
-        parsed = stage(parse_exports(files).withColumn("body", rejected_body))
+        parsed = line_up_pieces(stage(parse_exports(files).withColumn("body", rejected_body)))
         load, keys = uuid.uuid4().hex, parsed.select("path", "exported_at")
         self._rows.replace(load, keys, typed_rows(parsed))
-        self._ledger.replace(load, keys, parsed.drop("places", "rows"))
+        self._ledger.replace(load, keys, parsed.drop("places", "rows", "rows_before"))
 
     def rows(self) -> DataFrame:
         return self._rows.read()

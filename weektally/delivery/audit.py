@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from weektally.functions.export_names import export_name_at
 from weektally.functions.measures import is_success
 from weektally.operators.snapshots import WEEK, week_end_of
+from weektally.sources.output_folders import export_path
 from weektally.sources.tables import read_tables
 
 
@@ -18,7 +19,7 @@ def trace_exports(runs: DataFrame, files: DataFrame, attempts: DataFrame) -> Dat
     expected = runs.where(F.col("out_dir").isNotNull()).select(
         F.concat_ws("/", "out_dir", export_name_at("run_at")).alias("path"), "run_id"
     )
-    stored = files.select("path", F.lit(True).alias("stored"))
+    stored = files.select(export_path(files).alias("path"), F.lit(True).alias("stored"))
     tried = attempts.select("path", "attempt_id", "sent_at", "http_status").distinct()
     status = (
         F.when(F.col("delivered_at").isNotNull(), "delivered")
@@ -70,7 +71,9 @@ def changed_since_delivery(files: DataFrame, attempts: DataFrame) -> DataFrame:
     """
     delivered = attempts.where(is_success()).groupBy("path").agg(F.max("sent_at").alias("at"))
     return (
-        files.join(delivered, "path")
+        files.groupBy(export_path(files).alias("path"))
+        .agg(F.max("modified_at").alias("modified_at"))
+        .join(delivered, "path")
         .where(F.col("modified_at") > F.col("at"))
         .select("path", "modified_at", F.col("at").alias("delivered_at"))
     )

@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 
 from weektally.functions.export_names import export_time
 from weektally.functions.measures import is_success, or_zero
-from weektally.session import stage, work_folder
+from weektally.session import scratch_folder, stage, work_folder
 from weektally.sinks.load_table import bucket_of
 from weektally.sinks.receivers import Receiver
 from weektally.sinks.upload import deliver, held_copies, open_receiver, read_receipts
+from weektally.sources.output_folders import export_path
 from weektally.sources.tables import read_table, read_tables
+from weektally.storage import literal_path
 
 
 def finished_exports(files: DataFrame) -> DataFrame:
-    """``path, content`` of the files that bear an export's name. Bodies are not looked into."""
-    exports = files.where(export_time("path").isNotNull())
+    """``path, content`` of the files that are an export by their name, or a piece of one."""
+    exports = files.where(export_time(export_path(files)).isNotNull())
     return exports.select("path", F.col("body").cast("binary").alias("content"))
 
 
@@ -30,13 +32,16 @@ def publish(files: DataFrame, target: str | Receiver, receipts_dir: str) -> Data
 def pending_exports(files: DataFrame, attempts: DataFrame, receipts: DataFrame) -> DataFrame:
     """The exports that neither the uploader's log nor a receipt shows as delivered.
 
-    They are found by their paths alone. Unless the backlog is huge, no body is shuffled.
+    The log speaks of whole exports and the receipts of single pieces. Both go by paths alone, so
+    unless the backlog is huge, no body is shuffled.
     """
-    exports = finished_exports(files)
-    logged = attempts.where(is_success()).select("path")
-    delivered = logged.union(receipts.where("ok").select("path")).distinct()
-    pending = stage(exports.select("path").join(delivered, "path", "left_anti"))
-    return exports.join(pending, "path", "left_semi")
+    logged = attempts.where(is_success()).select(F.col("path").alias("export"))
+    pending = (
+        files.select("path", export_path(files).alias("export"))
+        .join(logged.distinct(), "export", "left_anti")
+        .join(receipts.where("ok").select("path").distinct(), "path", "left_anti")
+    )
+    return finished_exports(files).join(stage(pending.select("path")), "path", "left_semi")
 
 
 def backlog_waves(
@@ -45,14 +50,17 @@ def backlog_waves(
     """Upload the pending exports in ``waves`` parts, yielding the stored receipts of each.
 
     Receipts are committed wave by wave. A job that is stopped and started again therefore repeats
-    at most the wave that it was in. The price of a wave is one scan of ``files``.
+    at most the wave that it was in. ``files`` is scanned once, and a wave reads only its own.
     """
     spark = files.sparkSession
     receiver = open_receiver(spark, target)
     pending = pending_exports(files, attempts, read_receipts(spark, receipts_dir))
+    pending = pending.withColumn("wave", bucket_of("path", buckets=waves))
+    path = f"{scratch_folder(spark)}/pending"
+    pending.write.partitionBy("wave").parquet(path)
+    staged = spark.read.schema(pending.schema).parquet(literal_path(path))
     for wave in range(waves):
-        in_wave = bucket_of("path", buckets=waves) == wave
-        yield deliver(pending.where(in_wave), receiver, receipts_dir)
+        yield deliver(staged.where(F.col("wave") == wave), receiver, receipts_dir)
 
 
 def catch_up(

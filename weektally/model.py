@@ -59,8 +59,18 @@ TABLES = {
         "http_status": "int",
         "response": "string",
     },
+    "delivered_reports": {
+        "row_id": "bigint",
+        "week_end": "date",
+        "run_at": "timestamp_ntz",
+        **dict.fromkeys(REPORT_KEYS, "string"),
+        **dict.fromkeys(MEASURES, "bigint"),
+    },
 }
 
+# Columns that a table may have besides. A piece of a complete export names that export's path.
+OPTIONAL_COLUMNS = {"export_files": {"piece_of": "string"}}
+
 # The only columns that the report needs; a source without the others can still be exported.
 REPORT_INPUTS = {
     "connections": ("app_id", "app_name", "app_code", "week_end", "tier", "active"),
@@ -70,5 +80,5 @@ REPORT_INPUTS = {
 
 def table_schema(table: str, columns: Iterable[str] | None = None) -> str:
     """The DDL schema of an input table, or of some of its columns."""
-    types = TABLES[table]
-    return ", ".join(f"{column} {types[column]}" for column in columns or types)
+    types = TABLES[table] | OPTIONAL_COLUMNS.get(table, {})
+    return ", ".join(f"{column} {types[column]}" for column in columns or TABLES[table])

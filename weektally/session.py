@@ -4,7 +4,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,6 +56,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return Folder(spark, f"{shared_folder(spark)}/weektally").new_scratch()
 
 
+def brief_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder in the shared folder that goes away when the block ends."""
+    return Folder(spark, f"{shared_folder(spark)}/weektally").brief_scratch()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, where losing an executor cannot undo it."""
     shared_folder(rows.sparkSession)
@@ -74,7 +79,7 @@ def stage(rows: DataFrame) -> DataFrame:
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A ``stage`` function for a job's inner steps: its tables go away when the block ends."""
-    with Folder(spark, f"{shared_folder(spark)}/weektally").brief_scratch() as folder:
+    with brief_folder(spark) as folder:
         yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
 
 

@@ -2,7 +2,8 @@
 
 The top-level keys are the fields of ``ExportJob``. The optional tables ``[warehouse]`` and
 ``[receiver]`` hold further fields of ``Warehouse`` and ``HttpReceiver``. ``${NAME}`` stands for an
-environment variable, so that no password needs to be written down.
+environment variable, so that no password needs to be written down. ``header_files`` in ``[receiver]``
+names a file for each header that expires; it is read at upload time.
 """
 
 import os
@@ -14,7 +15,7 @@ from typing import Any
 
 from weektally.export.job import ExportJob
 from weektally.model import DEFAULT_TIMEOUT_SECONDS
-from weektally.sinks.receivers import HttpReceiver
+from weektally.sinks.receivers import HeaderFiles, HttpReceiver, SignedIn
 from weektally.sources.jdbc import Warehouse
 
 Settings = dict[str, Any]
@@ -45,11 +46,13 @@ def warehouse_from(settings: Settings) -> Warehouse:
 def job_from(settings: Settings) -> ExportJob:
     values = {"source": "", "out_dir": "", "target": ""} | settings
     values.pop("warehouse", None)
-    receiver = values.pop("receiver", {})
+    receiver = dict(values.pop("receiver", {}))
     if values["source"].startswith("jdbc:"):
         values["source"] = warehouse_from(settings)
     if values["target"].lower().startswith(("http://", "https://")):
-        values["target"] = HttpReceiver(values["target"], **receiver)
+        header_files = receiver.pop("header_files", None)
+        endpoint = HttpReceiver(values["target"], **receiver)
+        values["target"] = SignedIn(endpoint, HeaderFiles(header_files)) if header_files else endpoint
     return ExportJob(**values)
 
 

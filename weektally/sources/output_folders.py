@@ -1,24 +1,71 @@
 """The files that lie in the installations' output folders, as the table ``export_files``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weektally.storage import Folder
+from weektally.session import stage
+from weektally.sinks.receivers import open_store
+from weektally.storage import Folder, literal_path
+
+# A piece's export without the ending, and the number of that export's pieces.
+_PIECE = r"(?s)\A(.*/([^/]+))\.csv/\2\.\d{6,}-of-(\d{6,})\.csv\z"
 
 
 def read_output_folders(spark: SparkSession, root: str) -> DataFrame:
-    """``path, modified_at, body`` of each file at any depth below ``root``.
+    """``path, modified_at, body, piece_of`` of each file at any depth below ``root``.
 
     Paths begin with ``root`` as it is written here, so that they match those in the logs. An export
-    folder that holds a single piece counts as that file. Bodies keep their bytes, even if those are
-    not UTF-8. Spark lists neither empty files nor names that start with a dot or an underscore.
+    folder that holds a single piece counts as that file. The pieces of a larger export stay rows of
+    their own, and have its path as ``piece_of`` if they are all there. Bodies keep their bytes, even
+    if there are none or they are not UTF-8. Names that start with a dot or an underscore are hidden.
     """
     root = root.rstrip("/")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    filled = reader.load(literal_path(root))
     below_root = F.substr("path", F.lit(len(Folder(spark, root).uri) + 1))
     path = F.concat(F.lit(root), F.regexp_replace(below_root, r"(/[^/]+\.csv)\1\z", "$1"))
-    return files.select(
+    files = filled.unionByName(_empty_files(filled), allowMissingColumns=True).select(
         path.alias("path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("content").cast("string").alias("body"),
+        F.coalesce(F.col("content").cast("string"), F.lit("")).alias("body"),
+    )
+    return files.join(stage(_pieces(files.select("path"))), "path", "left")
+
+
+def export_path(files: DataFrame) -> Column:
+    """The path of the export that each of ``files`` is, or is a piece of."""
+    return F.coalesce("piece_of", "path") if "piece_of" in files.columns else F.col("path")
+
+
+def _pieces(paths: DataFrame) -> DataFrame:
+    export = F.concat(F.regexp_extract("path", _PIECE, 1), F.lit(".csv"))
+    n_pieces = F.regexp_extract("path", _PIECE, 3).try_cast("bigint")
+    complete = F.count("*").over(Window.partitionBy(export, n_pieces)) == n_pieces
+    return paths.where(n_pieces > 1).withColumn("piece_of", F.when(complete, export))
+
+
+def _empty_files(filled: DataFrame) -> DataFrame:
+    """The files that Spark lists but gives no row, with their times as the executors find them."""
+    spark = filled.sparkSession
+    jvm = spark._jvm
+    # The listing is turned into a table where Spark holds it, without a copy in Python.
+    listing = spark._jsparkSession.createDataset(
+        jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(filled._jdf.inputFiles()),
+        jvm.org.apache.spark.sql.Encoders.STRING(),
     )
+    unescaped = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
+    listed = DataFrame(listing.toDF(), spark).select(
+        F.regexp_replace(unescaped, r"\A(\w+):///", "$1:/").alias("path")
+    )
+
+    def with_times(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = map(open_store, batch["path"].to_pylist())
+            times = [store.get_file_info(path).mtime for store, path in places]
+            yield batch.append_column("modificationTime", pa.array(times, pa.timestamp("us", "UTC")))
+
+    empty = listed.join(filled, "path", "left_anti")
+    return stage(empty.mapInArrow(with_times, "path string, modificationTime timestamp"))

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from urllib.parse import unquote, urlsplit
 
@@ -80,6 +80,14 @@ class Folder:
         self._write(draft, content)
         self.rename(draft, name)
 
+    def join_files(self, name: str, opening: str, source: "Folder", parts: Iterable[str]) -> None:
+        """Write one file: ``opening``, then the bytes of each of the ``parts`` of ``source``."""
+        with closing(self._fs.create(self._child(name), True)) as whole:
+            whole.write(opening.encode())
+            for part in parts:
+                with closing(source._fs.open(source._child(part))) as stream:
+                    self._jvm.org.apache.commons.io.IOUtils.copyLarge(stream, whole)
+
     def read_text(self, name: str) -> str:
         with closing(self._fs.open(self._child(name))) as stream:
             return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
