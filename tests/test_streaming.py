@@ -15,6 +15,7 @@ from weektally.sinks.receivers import FolderReceiver
 from weektally.sinks.tables import write_table
 from weektally.sources.tables import read_table
 from weektally.streaming.deliveries import ExportPublisher, RunWatch
+from weektally.streaming.replay import replay
 from weektally.streaming.snapshots import ConnectionStates, DistinctRows, LiveReport
 
 NOON = datetime(2024, 1, 1, 12)
@@ -176,7 +177,19 @@ def tables_of_many_files(spark, awkward_dir, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", streaming.__all__)
-def test_tables_of_many_files_are_replayed_in_place(spark, awkward_dir, tables_of_many_files, name):
+def test_tables_of_many_files_are_replayed(spark, awkward_dir, tables_of_many_files, name):
     query = getattr(streaming, name)
     expected = database(awkward_dir).sql(equivalent_sql(query)).fetchall()
     assert_same_rows(query(spark, tables_of_many_files).collect(), expected)
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "tables_of_many_files"])
+def test_a_replay_stops_and_resumes_however_the_tables_lie(spark, request, tmp_path, tables):
+    job, folder, events = RunWatch(spark, str(tmp_path)), request.getfixturevalue(tables), []
+    start = job.start
+    job.start = lambda *place, **options: events.append("start") or start(*place, **options)
+    job.apply = lambda batch, load: events.extend((load, batch.count()))
+    replay(job, folder)
+    assert (events[0::3], events[1::3]) == (["start"] * 3, ["batch-0", "batch-1", "batch-2"])
+    counts = (read_table(spark, folder, t).where("run_id IS NOT NULL").count() for t in job.inputs)
+    assert sum(events[2::3]) == sum(counts)

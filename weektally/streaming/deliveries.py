@@ -22,7 +22,7 @@ class ExportPublisher(StreamJob):
     A refusal does not hold up the stream. It stays in the receipt until ``retry_refused`` succeeds.
     """
 
-    inputs = {"export_files": ("path", "body")}
+    inputs = {"export_files": ("path", "body", "piece_of")}
 
     def __init__(self, spark: SparkSession, root: str, target: str | Receiver):
         super().__init__(spark, root)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from weektally.model import table_schema
-from weektally.storage import Folder
+from weektally.storage import Folder, literal_path
 
 
 def read_arrivals(
@@ -21,9 +21,10 @@ def read_arrivals(
     """The Parquet files that appear in ``path``, or in its partitions by week, as a stream."""
     # Spark expects a partition column last, even if the first partition only appears later.
     schema = table_schema(table, sorted(columns, key=lambda column: column == "week_end"))
-    # A file that is moved in keeps its old time stamp, and must not be skipped for it.
-    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", **options)
-    return reader.parquet(path).select(*columns)
+    # A file that is moved in keeps its old time stamp, and must not be skipped for it. Where files
+    # always land with fresh ones, a shorter maxFileAge bounds the names that Spark remembers.
+    reader = spark.readStream.schema(schema).options(**{"maxFileAge": "36500d", **options})
+    return reader.parquet(literal_path(path)).select(*columns)
 
 
 class StreamJob(ABC):

@@ -1,51 +1,39 @@
 """Feeding stored tables to a streaming job, to try it on history."""
 
-import math
+from pyspark.sql import functions as F
 
-from weektally.session import scratch_folder
-from weektally.sources.tables import read_table, table_path
+from weektally.model import OPTIONAL_COLUMNS
+from weektally.session import brief_folder
+from weektally.sources.tables import read_table
 from weektally.storage import Folder
-from weektally.streaming.jobs import StreamJob, read_arrivals
+from weektally.streaming.jobs import StreamJob
 
-# A batch of copies has one file per core, unless the files would get smaller than this.
-MIN_FILE_BYTES = 512 * 1024
+BATCH_BYTES = 64 << 30
 
 
-def replay(job: StreamJob, folder: str, batches: int = 3) -> None:
-    """Run ``job`` over all rows of the tables in ``folder``, unchanged, in about ``batches``.
+def replay(job: StreamJob, folder: str, lots: int = 3, batch_bytes: int = BATCH_BYTES) -> None:
+    """Run ``job`` over all rows of the tables in ``folder``, unchanged, as under a scheduler.
 
-    Tables of many files are streamed from where they lie. Spark never splits a file between
-    batches, so smaller tables are first copied into enough files.
+    The rows land in ``lots``, each with the next stretch of every stored file. For each lot the job
+    starts anew from its checkpoint, works in batches of about ``batch_bytes`` at most, and stops.
     """
-    files = {table: read_table(job.spark, folder, table).inputFiles() for table in job.inputs}
-    if max(map(len, files.values())) < batches:
-        _replay_copies(job, folder, batches)
-        return
-    streams = []
-    for table, columns in job.inputs.items():
-        # A stream takes a folder or a pattern, so a table that is one file is named by a pattern.
-        is_one_file = files[table][0].endswith(f"/{table}.parquet")
-        path = table_path(folder, f"{{{table}}}" if is_one_file else table)
-        per_batch = math.ceil(len(files[table]) / batches)
-        streams.append(read_arrivals(job.spark, path, table, columns, maxFilesPerTrigger=per_batch))
-    job.follow(streams).awaitTermination()
-
-
-def _replay_copies(job: StreamJob, folder: str, batches: int) -> None:
-    """Land the rows in stored order. The job starts anew for each batch, as under a scheduler."""
-    staging, waiting = Folder(job.spark, scratch_folder(job.spark)), {}
-    for table, columns in job.inputs.items():
-        rows, path = read_table(job.spark, folder, table), f"{staging.uri}/waiting/{table}"
-        batch_bytes = Folder(job.spark, folder).size(f"{table}.parquet") / batches
-        cores = job.spark.sparkContext.defaultParallelism
-        n_files = batches * min(cores, math.ceil(batch_bytes / MIN_FILE_BYTES))
-        per_file = math.ceil(rows.count() / n_files)
-        rows.select(*columns).write.option("maxRecordsPerFile", per_file).parquet(path)
-        waiting[table] = Folder(job.spark, path).names("part-")
-        Folder(job.spark, f"{staging.uri}/landing/{table}").create()
-    for batch in range(batches):
-        for table, names in waiting.items():
-            first, last = (math.ceil(len(names) * end / batches) for end in (batch, batch + 1))
-            for name in names[first:last]:
-                staging.rename(f"waiting/{table}/{name}", f"landing/{table}/{name}")
-        job.start(f"{staging.uri}/landing").awaitTermination()
+    with brief_folder(job.spark) as scratch:
+        staging = Folder(job.spark, scratch)
+        for table in job.inputs:
+            _cut_into_lots(job, folder, table, lots, f"{scratch}/waiting/{table}")
+            Folder(job.spark, f"{scratch}/landing/{table}").create()
+        options = {"maxBytesPerTrigger": batch_bytes, "recursiveFileLookup": "true"}
+        for lot in range(lots):
+            for table in job.inputs:
+                if staging.has(waiting := f"waiting/{table}/lot={lot}"):
+                    staging.rename(waiting, f"landing/{table}/{lot}")
+            job.start(f"{scratch}/landing", **options).awaitTermination()
+
+
+def _cut_into_lots(job: StreamJob, folder: str, table: str, lots: int, path: str) -> None:
+    rows, place = read_table(job.spark, folder, table), F.col("_metadata.row_index")
+    longest_file = (rows.select(place.alias("place")).agg(F.max("place")).first()[0] or 0) + 1
+    optional = OPTIONAL_COLUMNS.get(table, {}).keys() - set(rows.columns)
+    columns = (column for column in job.inputs[table] if column not in optional)
+    lot = F.floor(place * lots / longest_file).alias("lot")
+    rows.select(*columns, lot).write.partitionBy("lot").parquet(path)

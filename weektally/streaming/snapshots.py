@@ -15,7 +15,7 @@ from weektally.model import (
 )
 from weektally.operators.hot_keys import keep_first
 from weektally.plans.report import build_report
-from weektally.session import work_folder
+from weektally.session import staging, work_folder
 from weektally.sinks.load_table import DEFAULT_BUCKETS, LoadTable, bucket_of
 from weektally.sources.tables import read_table
 from weektally.streaming.jobs import StreamJob
@@ -59,6 +59,7 @@ class DistinctRows(StreamJob):
     """Appends the rows that it has not seen before, however long ago that would have been.
 
     The table is its own memory, and a batch is compared only with the weeks that it has rows for.
+    A small batch filters those weeks as they are scanned, so a late row shuffles no stored week.
     A correction with another tier or flag is a new row.
     """
 
@@ -71,11 +72,16 @@ class DistinctRows(StreamJob):
         self._table = LoadTable(spark, f"{root}/rows", schema, F.col("week_end"))
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        stored = self._table.read(self._table.partitions_of(batch))
-        seen = stored.select(*self.identity, F.lit(True).alias("seen"))
-        rivals = batch.unionByName(seen, allowMissingColumns=True)
-        first = keep_first(rivals, self.identity, [F.desc("seen"), "loaded_at"])
-        self._table.add(load, first.where(F.col("seen").isNull()).drop("seen"))
+        with staging(self.spark) as hold:
+            arrived = hold(keep_first(batch, self.identity, ["loaded_at"]))
+            stored = self._table.read(self._table.partitions_of(arrived))
+            seen = self._matching(stored, arrived, "left_semi")
+            self._table.add(load, self._matching(arrived, seen, "left_anti"))
+
+    def _matching(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        theirs = others.select(*(F.col(name).alias(f"their_{name}") for name in self.identity))
+        equal = [F.col(name).eqNullSafe(F.col(f"their_{name}")) for name in self.identity]
+        return rows.join(theirs, equal, how)
 
     def rows(self) -> DataFrame:
         return self._table.read()
