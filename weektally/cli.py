@@ -11,10 +11,11 @@ from datetime import date, datetime
 from weektally.archive.ingest import ExportHistory
 from weektally.delivery.publish import catch_up, publish
 from weektally.export.backfill import backfill
-from weektally.export.changes import export_changes
+from weektally.export.changes import export_changes, report_as_of, stored_report
 from weektally.export.details import export_details
 from weektally.export.job import ExportJob
 from weektally.master.tokens import TokenTable
+from weektally.plans.report import read_report
 from weektally.quality.cleaning import clean_load
 from weektally.quality.profile import profile_latest
 from weektally.queries import QUERIES
@@ -53,9 +54,16 @@ def _export_details(args: Namespace) -> None:
 
 
 def _export_changes(args: Namespace) -> None:
-    """Export the report rows that changed since the week before."""
-    connections, apps = read_tables(build_session(), args.tables, "connections", "apps")
-    export_changes(connections, apps, args.out_dir, datetime.now())
+    """Export the rows that turn an earlier report, or none, into the latest."""
+    spark = build_session()
+    report = read_report(spark, args.tables)
+    if args.previous:
+        held = stored_report(spark, args.previous)
+    elif args.as_of:
+        held = report_as_of(*read_tables(spark, args.tables, "connections", "apps"), args.as_of)
+    else:
+        held = report.limit(0)
+    export_changes(held, report, args.out_dir, datetime.now())
 
 
 def _check(args: Namespace) -> None:
@@ -188,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--target", help=_PATHS["target"])
     option("--run-at", type=datetime.fromisoformat, help="time of the run to repeat")
     option("--numeric-order", action="store_const", const=True, help="put 2 before 10")
+    option("--single-file", action="store_const", const=True, help="never cut it into pieces")
     option("--in-warehouse", action="store_const", const=True, help="let it compute the report")
     option("--journal-dir", help="folder of tables in which to log the run and its upload")
 
@@ -204,7 +213,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--verify", action="store_true", help="fail unless the warehouse counts the same rows")
     option("--rows", type=int, default=1000, help="number of control totals to show")
 
-    command("export-changes", _export_changes, "tables", "out_dir")
+    option = command("export-changes", _export_changes, "tables", "out_dir")
+    option("--previous", help="the stored export that the receiver holds")
+    option("--as-of", type=datetime.fromisoformat, help="without that, the time of its last run")
+
     command("check", _check, "tables")
     command("clean", _clean, "tables", "out_dir")
     command("index-files", _index_files, "root", "tables")

@@ -1,4 +1,8 @@
-"""Exporting only what changed, for a receiver that holds last week's report already."""
+"""Exporting only what changed, for a receiver that holds an earlier report already.
+
+Late rows and newer master rows alter a past week, so today's tables cannot tell what was delivered.
+That comes from the stored export, from the receiver, or from the tables as of that run.
+"""
 
 from datetime import datetime
 
@@ -6,51 +10,75 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weektally.functions.export_names import export_name
-from weektally.model import EXPORT_LAYOUT, EXPORT_PREFIX, MEASURES, REPORT_KEYS
-from weektally.operators.snapshots import WEEK, latest_week
-from weektally.plans.report import build_report
+from weektally.functions.measures import loaded_by
+from weektally.functions.text import null_if_empty
+from weektally.model import EXPORT_LAYOUT, EXPORT_PREFIX, MEASURES, REPORT_KEYS, table_schema
+from weektally.plans.report import latest_report, read_report
 from weektally.session import materialize, work_folder
 from weektally.sinks.csv_export import write_export
-from weektally.sources.tables import read_tables
+from weektally.sources.csv_export import read_export
+from weektally.sources.tables import read_table
 
 # A prefix of its own keeps a list of changes from being taken for a whole report.
 CHANGES_PREFIX = f"{EXPORT_PREFIX}-changes"
 CHANGES_LAYOUT = EXPORT_LAYOUT | {"change": "Change"}
 
 
-def report_changes(connections: DataFrame, apps: DataFrame) -> DataFrame:
-    """The rows that turn the report of a week earlier into the latest one.
+def report_changes(held: DataFrame, report: DataFrame) -> DataFrame:
+    """The rows that turn the report that a receiver ``held`` into ``report``.
 
-    ``change`` is ``added``, ``changed`` or ``removed``; a removed row has no sums. Both reports are
-    built from the tables as they are now.
+    The receiver drops its rows of each key that is listed, and takes those that are ``added`` or
+    ``changed``; a ``removed`` row has no sums. CSV cannot tell empty text from null, so keys that
+    differ only in that are one key, which then has several rows.
     """
-    week, now, before = F.col("week_end"), F.col("now"), F.col("before")
-    is_latest = week == latest_week(connections)
-    both_weeks = connections.where(is_latest | (week == latest_week(connections, days_before=WEEK)))
-    sums = F.struct(*MEASURES)
-    change = F.when(before.isNull(), "added").when(now.isNull(), "removed").otherwise("changed")
+    keys = [null_if_empty(key).alias(key) for key in REPORT_KEYS]
+    sums, is_new = F.struct(*MEASURES).alias("sums"), F.col("is_new")
+    now, before = (rows.select(*keys, sums) for rows in (report, held))
+    change = F.when(F.isnull("sums"), "removed").when(F.col("held"), "changed").otherwise("added")
     return (
-        build_report(both_weeks.withColumn("is_latest", is_latest), apps, per=["is_latest"])
+        now.withColumn("is_new", F.lit(True))
+        .union(before.withColumn("is_new", F.lit(False)))
+        .groupBy(*REPORT_KEYS, "sums")
+        .agg(F.count_if(is_new).cast("int").alias("n_now"), F.count_if(~is_new).alias("n_before"))
         .groupBy(*REPORT_KEYS)
         .agg(
-            F.max(F.when(F.col("is_latest"), sums)).alias("now"),
-            F.max(F.when(~F.col("is_latest"), sums)).alias("before"),
+            F.collect_list(F.when(F.col("n_now") > 0, F.array_repeat("sums", "n_now"))).alias("now"),
+            F.bool_or(F.col("n_before") > 0).alias("held"),
+            F.bool_or(F.col("n_now") != F.col("n_before")).alias("differs"),
         )
-        .where(~now.eqNullSafe(before))
-        .select(*REPORT_KEYS, "now.*", change.alias("change"))
+        .where("differs")
+        .withColumn("sums", F.explode_outer(F.flatten("now")))
+        .select(*REPORT_KEYS, "sums.*", change.alias("change"))
     )
 
 
-def export_changes(
-    connections: DataFrame, apps: DataFrame, out_dir: str, run_at: datetime
-) -> DataFrame:
+def stored_report(spark: SparkSession, path: str) -> DataFrame:
+    """The report in an export's folder or file."""
+    return read_export(spark, path, table_schema("delivered_reports", EXPORT_LAYOUT))
+
+
+def report_as_of(connections: DataFrame, apps: DataFrame, run_at: datetime) -> DataFrame:
+    """The report that a run at ``run_at`` made, on whichever week was the latest then."""
+    known = loaded_by(F.lit(run_at.isoformat()).cast("timestamp_ntz"))
+    return latest_report(connections.where(known), apps.where(known))
+
+
+def last_delivery(delivered: DataFrame) -> DataFrame:
+    """The rows of ``delivered_reports`` that the receiver got last."""
+    delivery = F.struct("run_at", "week_end")
+    deliveries = delivered.select("run_at", "week_end").distinct()
+    return delivered.where(delivery == deliveries.agg(F.max(delivery)).scalar())
+
+
+def export_changes(held: DataFrame, report: DataFrame, out_dir: str, run_at: datetime) -> DataFrame:
     """Write ``report_changes`` as a CSV export in order of name, and return them."""
-    changes = materialize(report_changes(connections, apps))
+    changes = materialize(report_changes(held, report))
     write_export(changes, out_dir, export_name(run_at, CHANGES_PREFIX), CHANGES_LAYOUT, REPORT_KEYS)
     return changes
 
 
 def report_changes_export(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Export the report rows that were added, changed or removed since the week before."""
-    connections, apps = read_tables(spark, sf_dir, "connections", "apps")
-    return export_changes(connections, apps, work_folder(spark, "changes"), datetime.now())
+    """Export the rows that turn the receiver's last delivery into the latest report."""
+    held = last_delivery(read_table(spark, sf_dir, "delivered_reports"))
+    out_dir = work_folder(spark, "changes")
+    return export_changes(held, read_report(spark, sf_dir), out_dir, datetime.now())

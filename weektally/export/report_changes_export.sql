@@ -1,27 +1,26 @@
-WITH reports AS (
-    SELECT (SELECT max(week_end) FROM connections) - week_end AS days_ago,
-           app_name, app_code, app_token,
+WITH latest AS (
+    SELECT [nullif(app_name, ''), nullif(app_code, ''), nullif(app_token, '')] AS key,
            sum(active)::BIGINT AS total,
            sum(if(tier = 'QBO Sub', active, 0))::BIGINT AS paid,
            sum(if(tier = 'QBO Free', active, 0))::BIGINT AS free,
            sum(if(tier = 'QBO Trial', active, 0))::BIGINT AS trial
     FROM connections JOIN apps USING (app_id)
     WHERE tier IN ('QBO Sub', 'QBO Free', 'QBO Trial')
-    GROUP BY week_end, app_name, app_code, app_token
+      AND week_end = (SELECT max(week_end) FROM connections)
+    GROUP BY app_name, app_code, app_token
+), held AS (
+    SELECT [nullif(app_name, ''), nullif(app_code, ''), nullif(app_token, '')] AS key,
+           total, paid, free, trial
+    FROM delivered_reports
+    QUALIFY rank() OVER (ORDER BY run_at DESC, week_end DESC) = 1
+), differing AS (
+    SELECT key FROM (FROM latest EXCEPT ALL FROM held)
+    UNION
+    SELECT key FROM (FROM held EXCEPT ALL FROM latest)
 )
-SELECT coalesce(n.app_name, p.app_name) AS app_name,
-       coalesce(n.app_code, p.app_code) AS app_code,
-       coalesce(n.app_token, p.app_token) AS app_token,
-       n.total, n.paid, n.free, n.trial,
-       CASE WHEN p.days_ago IS NULL THEN 'added'
-            WHEN n.days_ago IS NULL THEN 'removed'
-            ELSE 'changed'
+SELECT d.key[1] AS app_name, d.key[2] AS app_code, d.key[3] AS app_token, total, paid, free, trial,
+       CASE WHEN latest.key IS NULL THEN 'removed'
+            WHEN EXISTS (FROM held WHERE held.key IS NOT DISTINCT FROM d.key) THEN 'changed'
+            ELSE 'added'
        END AS change
-FROM (SELECT * FROM reports WHERE days_ago = 0) n
-FULL JOIN (SELECT * FROM reports WHERE days_ago = 7) p
-  ON n.app_name IS NOT DISTINCT FROM p.app_name
- AND n.app_code IS NOT DISTINCT FROM p.app_code
- AND n.app_token IS NOT DISTINCT FROM p.app_token
-WHERE n.days_ago IS NULL OR p.days_ago IS NULL
-   OR n.total IS DISTINCT FROM p.total OR n.paid IS DISTINCT FROM p.paid
-   OR n.free IS DISTINCT FROM p.free OR n.trial IS DISTINCT FROM p.trial
+FROM differing d LEFT JOIN latest ON latest.key IS NOT DISTINCT FROM d.key

@@ -30,6 +30,11 @@ def arrival_delay() -> Column:
     return F.date_diff(F.to_date("loaded_at"), "week_end")
 
 
+def loaded_by(time: Column) -> Column:
+    """Whether a row was in the warehouse at ``time``. One without an arrival time always was."""
+    return F.col("loaded_at").isNull() | (F.col("loaded_at") <= time)
+
+
 def is_success() -> Column:
     """Whether an upload attempt succeeded. An attempt without an answer did not."""
     return F.col("http_status").isNotNull() & F.col("http_status").between(200, 299)
