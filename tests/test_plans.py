@@ -7,9 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.sample_rows import app, connection, frame, week
+from weektally.models.recommendations import Recommender
+from weektally.operators.numbering import number_rows
 from weektally.plans.report import latest_report, read_report
+from weektally.quality.cleaning import check_rows
 from weektally.queries import QUERIES
+from weektally.sinks.load_table import LoadTable
+from weektally.sinks.receivers import HttpReceiver
 from weektally.sinks.tables import write_table
+from weektally.sinks.upload import send_files
+from weektally.sources.tables import read_table
+from weektally.streaming.snapshots import DistinctRows
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -62,6 +70,7 @@ def test_the_files_of_earlier_weeks_are_not_even_listed(spark, tmp_path):
         ("archive_validation", 0),
         ("run_settings", 0),
         ("latest_snapshot", 0),
+        ("weekly_report_backfill", 0),
         ("late_row_restatement", 1),
         ("week_over_week_change", 1),
         ("app_total_trend", 1),
@@ -77,3 +86,45 @@ def test_number_of_shuffles(spark, small_dir, name, shuffles):
 def test_a_file_is_parsed_once_however_many_checks_look_at_it(spark, small_dir):
     checked = QUERIES["archive_validation"](spark, small_dir).select(F.col("status"))
     assert plan_of(checked).count("split(") == 1
+
+
+def test_platform_totals_multiply_no_rows(spark, small_dir):
+    assert "Expand" not in plan_of(QUERIES["weekly_tier_totals"](spark, small_dir))
+
+
+def test_the_ready_report_reads_its_one_week(spark, small_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = plan_of(QUERIES["live_connections_ready"](spark, small_dir))
+    assert "EqualTo(week_end,2024" in plan and not re.search("account_id|Subquery", plan)
+
+
+def test_cleaning_scans_once_and_shuffles_by_hash(spark, small_dir):
+    plan = plan_of(check_rows(read_table(spark, small_dir, "connections")))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Exchange hash")) == (1, 2, 2)
+
+
+def test_the_overall_ranking_is_not_joined_on_its_page_alone(spark, many_tasks):
+    known = spark.range(50).selectExpr("id % 10 AS account_id", "id % 7 AS app_id")
+    plan = plan_of(Recommender(known, passes=0).by_popularity(known.select("account_id")))
+    exchanges = re.findall(r"hashpartitioning\((.*page.*)\)", plan)
+    assert len(exchanges) == 2 and all("lane" in keys for keys in exchanges)
+
+
+def test_a_late_row_shuffles_no_stored_week(spark, small_dir, tmp_path, monkeypatch):
+    job, plans = DistinctRows(spark, str(tmp_path)), []
+    job.apply(read_table(spark, small_dir, "connections").where(F.col("week_end") == week(0)), "0")
+    monkeypatch.setattr(LoadTable, "add", lambda table, load, rows: plans.append(plan_of(rows)))
+    job.apply(frame(spark, "connections", [connection()]), "1")
+    assert re.search("BroadcastHashJoin.*LeftSemi, BuildRight", plans[0])
+
+
+def test_few_senders_do_not_narrow_the_scan(spark, small_dir):
+    files = read_table(spark, small_dir, "export_files").selectExpr("path", "binary(body) content")
+    plan = plan_of(send_files(files, HttpReceiver("https://receiver.example/in")))
+    assert "Coalesce" not in plan and re.search(r"hashpartitioning\(path#\d+, 32\)", plan)
+
+
+def test_few_groups_are_numbered_alike_without_a_join(spark, many_tasks):
+    rows = spark.range(500).selectExpr("nullif(id % 4, 0) AS key", "id")
+    joined, constant = (number_rows(rows, ["id"], "n", ["key"], few) for few in (False, True))
+    assert set(joined.collect()) == set(constant.collect()) and "Join" not in plan_of(constant)

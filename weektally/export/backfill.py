@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from weektally.model import EXPORT_LAYOUT, EXPORT_PREFIX
 from weektally.operators.numbering import number_rows
 from weektally.plans.report import build_report, export_order
-from weektally.session import materialize, work_folder
+from weektally.session import work_folder
 from weektally.sinks.csv_export import ROWS_PER_PIECE, write_export_per_date
 from weektally.sources.tables import read_tables
 
@@ -28,7 +28,7 @@ def backfill(
     week = F.col("week_end")
     chosen = connections.where(week.isNotNull() if weeks is None else week.isin(list(weeks)))
     reports = build_report(chosen, apps, per=["week_end"])
-    numbered = materialize(number_rows(reports, export_order(), within=["week_end"]))
+    numbered = number_rows(reports, export_order(), within=["week_end"], few_groups=True)
     write_export_per_date(
         numbered, out_dir, EXPORT_PREFIX, "week_end", EXPORT_LAYOUT, rows_per_piece
     )

@@ -33,6 +33,9 @@ PRIOR_ACCOUNTS = 20
 # Accounts fetch their segment's ranking in pages of this many applications.
 PAGE = 8
 
+# The overall ranking is fetched in this many lanes.
+LANES = 512
+
 
 @dataclass(frozen=True)
 class Recommendations:
@@ -111,11 +114,21 @@ class Recommender:
         return self._best_unknown(self._head(chosen, self._popularity))
 
     def _head(self, takers: DataFrame, ranking: DataFrame, *per: str) -> DataFrame:
-        """The head of each taker's ranking: deep enough to fill its places with unknown apps."""
-        depth = F.col("n_known") + self._places
+        """The head of each taker's ranking: deep enough to fill its places with unknown apps.
+
+        Every taker wants the first page of a ranking that they all share. So they are dealt into
+        lanes, and each lane gets a copy of it, down to the greatest depth that any taker needs.
+        """
+        depth, n_lanes = F.col("n_known") + self._places, 1 if per else LANES
+        pages = ranking.where(F.col("rank") <= takers.agg(F.max(depth)).scalar()).select(
+            "*",
+            F.ceil(F.col("rank") / PAGE).alias("page"),
+            F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))).alias("lane"),
+        )
         return (
-            takers.withColumn("page", F.explode(F.sequence(F.lit(1), F.ceil(depth / PAGE))))
-            .join(ranking.withColumn("page", F.ceil(F.col("rank") / PAGE)), [*per, "page"])
+            takers.withColumn("lane", F.pmod(F.hash(*takers.columns), F.lit(n_lanes)))
+            .withColumn("page", F.explode(F.sequence(F.lit(1), F.ceil(depth / PAGE))))
+            .join(pages, [*per, "page", "lane"])
             .where(F.col("rank") <= depth)
         )
 

@@ -10,20 +10,29 @@ from weektally.session import materialize
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str = "row_no", within: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str = "row_no",
+    within: Sequence[str] = (),
+    few_groups: bool = False,
 ) -> DataFrame:
     """Put a first column ``name`` that counts from 1 by ``order``, anew for each ``within`` group.
 
     The rows are range-sorted into slices. A row's number is its place in its slice plus the size
     of the slices before, so only those sizes are ever brought together. The slices are
     checkpointed because their borders come from a sample and would move if computed again.
+
+    ``few_groups`` promises that the groups are bounded, as dates are, which spares the rows a join.
     """
     placed = materialize(
         rows.orderBy(*within, *order).withColumns(
             {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
         )
     )
-    shifted = _shift_per_group(placed, within) if within else _shift_per_slice(placed)
+    if not within:
+        shifted = _shift_per_slice(placed)
+    else:
+        shifted = (_shift_per_few_groups if few_groups else _shift_per_group)(placed, within)
     return shifted.select((F.col("_place") + F.col("_shift") + 1).alias(name), *rows.columns)
 
 
@@ -61,6 +70,17 @@ def _shift_per_slice(placed: DataFrame) -> DataFrame:
     return placed.withColumn("_shift", F.get(F.lit(shifts), "_slice"))
 
 
+def _shift_per_few_groups(placed: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Count through all rows, and take off the rows of all earlier groups as a constant."""
+    group = F.to_json(F.struct(*within))
+    groups = _stretches(placed.withColumn("_group", group), "_group").collect()
+    groups.sort(key=lambda row: row["first"])
+    names = F.lit([row["_group"] for row in groups]).cast("array<string>")
+    before = np.cumsum([0, *(row["size"] for row in groups)])
+    shift = F.col("_shift") - F.get(F.lit(before), (F.array_position(names, group) - 1).cast("int"))
+    return _shift_per_slice(placed).withColumn("_shift", shift)
+
+
 def _shift_per_group(placed: DataFrame, within: Sequence[str]) -> DataFrame:
     """Groups may be many, but each has at most one stretch per slice, which bounds the window."""
     grouped = placed.withColumn("_group", F.struct(*within))

@@ -1,6 +1,8 @@
 """Whether a snapshot is complete and consistent enough to report on."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weektally.functions.measures import (
@@ -11,7 +13,7 @@ from weektally.functions.measures import (
     is_live,
     sum_or_zero,
 )
-from weektally.model import TIERS
+from weektally.model import CONNECTION_KEYS, TIERS
 from weektally.operators.snapshots import WEEK, latest_week
 from weektally.plans.report import build_report, tier_sums
 from weektally.sources.tables import read_table, read_tables
@@ -51,8 +53,8 @@ def profile_snapshots(connections: DataFrame, apps: DataFrame) -> DataFrame:
     follows = F.date_diff("week_end", F.lag("week_end").over(same_weekday)) == WEEK
     ready = (
         weekday.eqNullSafe(_SUNDAY)
-        & (10 * F.col("surplus_rows") <= n_rows)
-        & (F.col("previous_rows").isNull() | (5 * n_rows >= 4 * F.col("previous_rows")))
+        & _has_few_repeats(n_rows, F.col("surplus_rows"))
+        & (F.col("previous_rows").isNull() | _is_filled(n_rows, F.col("previous_rows")))
     )
     previous_rows = F.when(follows, F.lag(n_rows).over(same_weekday))
     return per_week.withColumn("previous_rows", previous_rows).withColumn("ready", ready)
@@ -68,9 +70,28 @@ def latest_ready_report(connections: DataFrame, apps: DataFrame) -> DataFrame:
     """The report on the newest snapshot that is ``ready``, with its ``week_end``.
 
     The ordinary report follows the greatest date, so one stray row or half a load can empty it.
+    Row counts rule out most weeks. Only those that remain are searched for repeats, newest first.
     """
-    week = profile_snapshots(connections, apps).where("ready").agg(F.max("week_end")).scalar()
-    return build_report(connections.where(F.col("week_end") == week), apps, per=["week_end"])
+    week = F.col("week_end")
+    counts = dict(connections.where(F.dayofweek(week) == _SUNDAY).groupBy(week).count().collect())
+
+    def is_ready(day: date) -> bool:
+        if not _is_filled(counts[day], counts.get(day - timedelta(WEEK), 0)):
+            return False
+        keyed = connections.where((week == day) & all_present(*CONNECTION_KEYS))
+        copies = keyed.groupBy(*CONNECTION_KEYS).count()
+        return _has_few_repeats(counts[day], copies.agg(sum_or_zero(copies["count"] - 1)).first()[0])
+
+    newest = next(filter(is_ready, sorted(counts, reverse=True)), None)
+    return build_report(connections.where(week == newest), apps, per=["week_end"])
+
+
+def _is_filled(n_rows: Column | int, previous_rows: Column | int) -> Column | bool:
+    return 5 * n_rows >= 4 * previous_rows
+
+
+def _has_few_repeats(n_rows: Column | int, surplus_rows: Column | int) -> Column | bool:
+    return 10 * surplus_rows <= n_rows
 
 
 def arrival_curve(connections: DataFrame) -> DataFrame:

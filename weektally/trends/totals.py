@@ -6,10 +6,17 @@ they go by ``app_id``, so that a rename does not break a series, and take a null
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weektally.functions.measures import all_present, in_reported_tier, is_live, sum_or_zero
+from weektally.functions.measures import (
+    all_present,
+    in_reported_tier,
+    is_live,
+    or_zero,
+    sum_or_zero,
+)
+from weektally.model import TIERS
 from weektally.operators.snapshots import WEEK
 from weektally.session import stage
 from weektally.sources.tables import read_table
@@ -27,18 +34,34 @@ def app_totals(connections: DataFrame, per: Sequence[str] = ("week_end",)) -> Da
 
 
 def platform_totals(connections: DataFrame) -> DataFrame:
-    """Connections, live applications and live accounts per week and tier, and for tier ``all``."""
+    """Connections, live applications and live accounts per week and tier, and for tier ``all``.
+
+    Rows are first reduced to one per week and application, or account, with a flag for each tier.
+    Counting those flags needs no distinct count, so no row is multiplied on its way.
+    """
+    rows = connections.where(in_reported_tier() & all_present("week_end"))
+    labels = [*TIERS.values(), "all"]
+    tests = [*(F.col("tier") == label for label in TIERS.values()), F.lit(True)]
+
+    def weekly(key: str, name: str, **amounts: Column) -> DataFrame:
+        per_key, per_tier = [], []
+        for place, (label, in_tier) in enumerate(zip(labels, tests)):
+            per_key.append(F.bool_or(in_tier & is_live()).alias(f"live_{place}"))
+            fields = [F.count_if(F.col(f"live_{place}") & all_present(key)).alias(name)]
+            for column, amount in amounts.items():
+                per_key.append(F.sum(F.when(in_tier, amount)).alias(f"{column}_{place}"))
+                fields.append(F.sum(f"{column}_{place}").alias(column))
+            per_tier.append(F.struct(F.lit(label).alias("tier"), *fields))
+        weeks = rows.groupBy("week_end", key).agg(*per_key).groupBy("week_end")
+        return weeks.agg(F.array(*per_tier).alias("tiers")).select("week_end", F.inline("tiers"))
+
     subtotal = F.max(F.when(F.col("tier") == "all", F.col("total")))
+    share = F.try_divide("total", subtotal.over(Window.partitionBy("week_end")))
     return (
-        connections.where(in_reported_tier() & all_present("week_end"))
-        .groupingSets([["week_end", "tier"], ["week_end"]], "week_end", "tier")
-        .agg(
-            sum_or_zero("active").alias("total"),
-            F.count_distinct(F.when(is_live(), F.col("app_id"))).alias("n_apps"),
-            F.count_distinct(F.when(is_live(), F.col("account_id"))).alias("n_accounts"),
-        )
-        .fillna({"tier": "all"})
-        .withColumn("share", F.try_divide("total", subtotal.over(Window.partitionBy("week_end"))))
+        weekly("app_id", "n_apps", total=or_zero("active"))
+        .where(F.col("total").isNotNull())
+        .join(weekly("account_id", "n_accounts"), ["week_end", "tier"])
+        .select("week_end", "tier", "total", "n_apps", "n_accounts", share.alias("share"))
     )
 
 
