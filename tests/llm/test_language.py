@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from tests.compare import rows_of
 from tests.llm.corpus import frame, words
 from weektally.llm.language import LanguageModel, SuffixAutomaton
 
@@ -19,7 +20,8 @@ def prose(rng: random.Random, lang: str, count: int) -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(0)
-    rows = [(i, prose(rng, lang, 200), lang) for i, lang in enumerate([*SYLLABLES] * 8 + ["aa"] * 30)]
+    labels = [*SYLLABLES] * 8 + ["aa"] * 30
+    rows = [(i, prose(rng, lang, 200), lang) for i, lang in enumerate(labels)]
     odd = [(None, prose(rng, "aa", 9), "aa"), (90, None, "dd"), (91, "12", "dd"), (92, "abc", None)]
     return LanguageModel.fit(frame(spark, rows + rows[:3] + odd, LABELLED))
 
@@ -58,7 +60,7 @@ def test_texts_without_letters_repeated_rows_and_clashing_columns(spark, model):
     documents = frame(spark, [(None, text, *"srw") for text in texts], schema)
     result = model.identify(documents)
     assert result.columns[2:] == ["result", "whole", "lang_pred", "score", "bits_per_byte"]
-    verdicts = sorted((row.lang_pred, row.score > 0, row.bits_per_byte is None) for row in result.collect())
+    verdicts = rows_of(result.selectExpr("lang_pred", "score > 0", "bits_per_byte IS NULL"))
     assert verdicts == [("cc", True, False)] * 2 + [("und", False, True)] * 3
     assert model.keep_identified(documents).collect() == [(None, "ДА НЕ ЛИ", *"srw")] * 2
 

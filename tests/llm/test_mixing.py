@@ -58,7 +58,8 @@ def test_reruns_agree_however_the_rows_lie_and_need_no_python(documents):
 
 
 def test_the_training_mix_by_hand(spark):
-    rows = [(1, "a b", "B"), (2, "w " * 30, "a"), (3, "w\t" * 8, None), (4, None, "é"), (5, "", "a")]
+    rows = [(1, "a b", "B"), (2, "w " * 30, "a"), (3, "w\t" * 8, None)]
+    rows += [(4, None, "é"), (5, "", "a")]
     mix = training_mix(frame(spark, rows, SCHEMA))
     assert sorted(mix.usage().collect()) == [
         (1, 2, 2, 4.0, 4, "B"),

@@ -9,7 +9,8 @@ from tests.llm.corpus import frame, words
 from weektally.llm.piece_model import DEFAULT_MODEL, PieceModel, Segmenter
 from weektally.llm.sentence_pieces import decode, tokenize
 
-ODD = ["", " ", "  a  b   ", "a\n\tb\r\n", "x" * 3000, " " * 70, "▁a ▁", "<s> <0x41>", "🦜 梦 \x00 1234"]
+ODD = ["", " ", "  a  b   ", "a\n\tb\r\n", "x" * 3000, " " * 70]
+ODD += ["▁a ▁", "<s> <0x41>", "🦜 梦 \x00 1234"]
 
 
 @pytest.fixture(scope="module")
@@ -69,8 +70,9 @@ def test_decoding_special_broken_and_missing_ids(spark, model, model_bytes):
     library = SentencePieceProcessor(model_proto=model_bytes)
     hello = library.encode("Hello wörld")
     sound = [[], [1, *hello, 2], [0, *hello], [3 + 0xC3, *hello], [1, 2]]
-    lists = frame(spark, list(enumerate([*sound, None, [None, -4, 32_000]])), "n int, ids array<int>")
-    texts = [row.text for row in lists.withColumn("text", decode("ids", model)).orderBy("n").collect()]
+    rows = list(enumerate([*sound, None, [None, -4, 32_000]]))
+    decoded = frame(spark, rows, "n int, ids array<int>").withColumn("text", decode("ids", model))
+    texts = [row.text for row in decoded.orderBy("n").collect()]
     assert texts == [*map(library.decode, sound), None, " ⁇ " * 3]
 
 

@@ -39,7 +39,7 @@ def test_the_wavelet_tree_counts_exactly_and_is_smaller_than_fixed_codes():
     _, symbols = np.unique(rng.zipf(1.5, 5000), return_inverse=True)
     tree = WaveletTree(symbols)
     asked, ends = rng.choice(symbols, 300), rng.integers(0, 5001, (2, 300))
-    expected = [[(symbols[:end] == symbol).sum() for symbol, end in zip(asked, row)] for row in ends]
+    expected = [[(symbols[:end] == one).sum() for one, end in zip(asked, row)] for row in ends]
     assert tree.rank(asked, ends).tolist() == expected
     assert 8 * tree.bits.nbytes < 0.7 * len(symbols) * np.log2(symbols.max())
 

@@ -63,7 +63,8 @@ def test_a_character_that_is_cut_in_two_leaves_no_stump_in_the_text(spark):
 
 
 def test_repeated_ids_missing_ids_and_clashing_columns(spark):
-    rows = [(1, "abcdef"), (1, "abcdef"), (2, "abcdef!"), (2, "?bcdef"), (None, "abcdef"), (3, None)]
+    rows = [(1, "abcdef"), (1, "abcdef"), (2, "abcdef!"), (2, "?bcdef")]
+    rows += [(None, "abcdef"), (3, None)]
     schema = "doc_id int, text string, row string, spans string, N_BYTES string, `a.b` string"
     result = remove_later_repeats(frame(spark, [(*row, *"rsnd") for row in rows], schema), 4)
     assert result.columns[:6] == ["doc_id", "text", "row", "spans", "a.b", "n_bytes"]

@@ -36,8 +36,8 @@ def linked(spark, rows) -> list:
 def test_calls_follow_what_they_depend_on_and_results_follow_their_calls(spark, many_tasks):
     calls = [call(1, "a", "b", "d"), call(1, "b", "c"), call(1, "c", "d"), call(1, "d")]
     calls += [call(1, "e"), call(4, "0", "a")]
-    rows = [said(0, "user", "?"), said(1, "assistant", "Wait."), said(3, "assistant", "So."), *calls]
-    rows += [result(9, name) for name in "0abcde"] + [call(1, "a", conv_id=2)]
+    rows = [said(0, "user", "?"), said(1, "assistant", "Wait."), said(3, "assistant", "So.")]
+    rows += calls + [result(9, name) for name in "0abcde"] + [call(1, "a", conv_id=2)]
     *first, other = linked(spark, rows)
     assert "".join(row.call_id or "-" for row in first) == "--ddeeccbbaa-00"
     assert [row.position for row in first] == list(range(1, 16))
@@ -68,7 +68,8 @@ def test_every_fault_is_named_and_no_message_is_lost(spark):
 
 
 def test_calls_in_or_behind_a_cycle_end_their_turn(spark):
-    rows = [call(0, "a", "b"), call(0, "b", "a"), call(0, "c", "b"), call(0, "y", "z"), call(0, "z")]
+    rows = [call(0, "a", "b"), call(0, "b", "a"), call(0, "c", "b")]
+    rows += [call(0, "y", "z"), call(0, "z")]
     found = [(row.call_id, "cyclic_dependency" in row.faults) for row in linked(spark, rows)]
     assert found == [("z", False), ("y", False), ("a", True), ("b", True), ("c", True)]
 
@@ -90,8 +91,8 @@ def test_json_is_canonical_and_keeps_every_text(spark):
 
 
 def test_nulls_ties_repeated_rows_and_clashing_columns(spark):
-    rows = [said(1, "user", "b"), said(1, "user", "a"), said(1, "user", "a"), said(None, None, None)]
-    rows += [result(None, "k", conv_id=None), call(None, "k", conv_id=None)]
+    rows = [said(1, "user", "b"), said(1, "user", "a"), said(1, "user", "a")]
+    rows += [said(None, None, None), result(None, "k", conv_id=None), call(None, "k", conv_id=None)]
     schema = f"{SCHEMA}, key string, position string, json string"
     messages = link_tool_calls(frame(spark, [(*row, *"kpj") for row in rows], schema), TOOLS)
     found = messages.orderBy("conv_id", "position").select("conv_id", "position", "faults", "json")
@@ -122,8 +123,9 @@ def test_no_rows_give_no_rows(spark):
         ({"type": "integer", "minimum": 1}, ["1", "2.0"], ["0", "1.5", '"1"', "true", "null"]),
         ({"type": ["boolean", "null"]}, ["false", "null"], ['"null"', "0"]),
         ({"enum": ["a", 1, {"y": 1, "x": 2}]}, ['"a"', "1", '{"x":2,"y":1}'], ['"1"', "null"]),
-        ({"minLength": 2, "maxLength": 3, "pattern": "^a"}, ['"ab"', "7"], ['"a"', '"abcd"', '"ba"']),
-        ({"items": {"type": "string"}, "maxItems": 2}, ["[]", '["a"]'], ["[null]", '["a","b","c"]']),
+        ({"minLength": 2, "maxLength": 3}, ['"ab"', "7"], ['"a"', '"abcd"']),
+        ({"pattern": "^a"}, ['"ab"'], ['"ba"']),
+        ({"items": {"type": "string"}, "maxItems": 1}, ["[]", '["a"]'], ["[null]", '["a","b"]']),
         ({"anyOf": [{"const": 1}, {"minItems": 1, "type": "array"}]}, ["1", "[0]"], ["2", "[]"]),
         (
             {"properties": {"a.b": {"required": ["c"]}}, "additionalProperties": False},

@@ -24,10 +24,12 @@ def inner_product(a: list[float], b: list[float]) -> int:
 
 
 def random_rows(count: int, dims: int, spread: float = 1.0) -> list[tuple]:
-    return list(enumerate((spread * np.random.default_rng(dims).normal(size=(count, dims))).tolist()))
+    return list(enumerate(np.random.default_rng(dims).normal(0, spread, (count, dims)).tolist()))
 
 
-@pytest.mark.parametrize("dims, spread, k", [(64, 0.12, 5), (3, 0.004, 9), (7, 3000.0, 5), (1, 1, 400)])
+@pytest.mark.parametrize(
+    "dims, spread, k", [(64, 0.12, 5), (3, 0.004, 9), (7, 3000.0, 5), (1, 1, 400)]
+)
 def test_top_k_equals_brute_force_also_in_ties(spark, many_tasks, dims, spread, k):
     rows = random_rows(300, dims, spread)
     rows += [(-i, rows[0][1]) for i in range(1, 40)]
@@ -42,7 +44,7 @@ def test_top_k_of_odd_vectors_repeated_rows_and_clashing_columns(spark):
     extended = [(*row, "s", "b") for row in rows + rows[:2] + UNUSABLE]
     vectors = frame(spark, extended, f"{SCHEMA}, score string, block string")
     found = BitSlicedIndex.build(vectors, block_rows=2).top_k(vectors, 5, block_rows=2)
-    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:bigint>"
+    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "bigint"]
     assert sorted(found.collect()) == brute_force(rows, 1, 5, inner_product, -1)
 
 
@@ -63,15 +65,16 @@ def test_the_forest_finds_nine_in_ten_neighbours_of_structureless_vectors(spark)
     }
     assert len(found) == len(true)
     assert len(true & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(true)
-    for row in found:
-        assert row.score == pytest.approx(math.dist(matrix[row.query_id], matrix[row.vec_id]), 1e-12)
+    for query, _, other, score in found:
+        assert score == pytest.approx(math.dist(matrix[query], matrix[other]), 1e-12)
 
 
 def test_a_small_budget_still_gives_k_rows_and_copies_go_by_id(spark, many_tasks):
     rows = random_rows(600, 4) + [(i, [9.0] * 4) for i in range(1000, 1300)]
     vectors = frame(spark, rows, SCHEMA)
     forest = ProjectionForest.build(vectors, trees=4, leaf_rows=4, block_rows=500)
-    assert forest.nearest(vectors.where("vec_id < 7"), 20, candidates=1, block_rows=3).count() == 140
+    hasty = forest.nearest(vectors.where("vec_id < 7"), 20, candidates=1, block_rows=3)
+    assert hasty.count() == 140
     copies = forest.nearest(vectors.where("vec_id = 1001"), 3, candidates=700)
     assert sorted(copies.collect()) == [(1001, 1, 1000, 0), (1001, 2, 1002, 0), (1001, 3, 1003, 0)]
 

@@ -109,7 +109,7 @@ def _add(a: np.ndarray, b: np.ndarray, subtract: bool = False) -> np.ndarray:
 
 
 def _weighted_sum(slices: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The sliced scores (bit, query, word) of attributes (bit, attribute, word), by shift and add."""
+    """The scores (bit, query, word) of attributes (bit, attribute, word), by shift and add."""
     spare = (1 << (weights.shape[1] - 1).bit_length()) - weights.shape[1]
     slices = np.pad(slices, ((0, 0), (0, spare), (0, 0)))[:, :, None, :]
     weights = np.pad(weights.T, ((0, spare), (0, 0)))[:, :, None]

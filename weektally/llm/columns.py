@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def unpack(packed: DataFrame, **results: Column) -> DataFrame:
-    """The fields of the struct ``row`` and then ``results``, which replace fields of their names."""
+    """The fields of the struct ``row``, then ``results``, which replace fields of their names."""
     names = (name for name in packed.schema["row"].dataType.names if name.lower() not in results)
     own = (F.col("row")[name].alias(name) for name in names)
     return packed.select(*own, *(column.alias(name) for name, column in results.items()))

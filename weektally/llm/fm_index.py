@@ -127,7 +127,7 @@ def _suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _previous_smaller(values: np.ndarray) -> np.ndarray:
-    """For each inner place, the nearest one to its left with a smaller value. The first is least."""
+    """For each inner place, the nearest to its left with a smaller value. The first is least."""
     left = np.arange(-1, len(values) - 1, dtype=np.int32)
     places = np.arange(1, len(values) - 1)
     while len(places := places.compress(values[left[places]] >= values[places])):

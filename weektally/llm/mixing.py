@@ -160,7 +160,7 @@ def _schedule(plan: DataFrame, n_sources: int, n_slots: int) -> DataFrame:
     # There are at most as many cells as sources, so the ranges become at most two rows a source.
     width = period // max(n_sources, 1) + 1
     cells = F.sequence(_div(F.col("low"), width), _div(F.col("high") - 1, width))
-    ranges = plan.where("low < high").select("number", "low", "high", F.explode(cells).alias("cell"))
+    ranges = plan.where("low < high").withColumn("cell", F.explode(cells))
     slots = (
         plan.sparkSession.range(n_slots)
         .toDF("slot")

@@ -1,4 +1,4 @@
-"""Brings equal windows of tokens together in small shards, and takes the verdicts back to the texts.
+"""Brings equal windows of tokens together in small shards, and the verdicts back to the texts.
 
 Shuffling every window would multiply the corpus by the window's length. Instead, a window's
 *anchor* is the third of a window inside it that has the least hash (its minimizer). Equal windows
@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weektally.llm.arrays import (
-    bounds_of,
     expand,
     in_portions,
     list_array,

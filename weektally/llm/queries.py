@@ -1,4 +1,4 @@
-"""The operators with their production settings, as functions of a session and a folder of tables."""
+"""The operators with production settings, as functions of a session and a folder of tables."""
 
 from collections.abc import Sequence
 from itertools import cycle
@@ -83,6 +83,22 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+QUERIES = {
+    query.__name__: query
+    for query in (
+        document_languages,
+        toxicity_scores,
+        near_duplicates,
+        repeated_bytes,
+        repeated_passages,
+        source_mix,
+        document_tokens,
+        top_inner_products,
+        nearest_neighbours,
+    )
+}
+
+
 def training_mix(documents: DataFrame) -> Mix:
     """One and a half times all words, weighted 3, 1, 2 in turn, with no source more than twice."""
 

@@ -1,4 +1,4 @@
-"""Removes repeated byte strings with a suffix array that is sorted only as deep as they are long."""
+"""Removes repeated byte strings with a suffix array sorted only as deep as they are long."""
 
 import numpy as np
 from pyspark.sql import Column, DataFrame

@@ -91,7 +91,7 @@ def _key(call_id: str) -> Column:
 
 
 def _links(exchanges: DataFrame, hold: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """One row per identifier. Both sides are reduced first, so a much used id multiplies nothing."""
+    """One row per identifier. Both sides are reduced first, so a hot id multiplies nothing."""
     named = exchanges.where(F.col("call_id").isNotNull())
     calls = (
         named.where(_is(CALL))

@@ -1,4 +1,4 @@
-"""What both vector searches share: blocks of vectors, their meeting in tiles, and the final merge."""
+"""What both vector searches share: blocks of vectors, their meeting in tiles, and the merge."""
 
 from collections.abc import Callable, Iterator
 
@@ -96,7 +96,7 @@ def search_index(
 
 
 def best_per_query(found: DataFrame, k: int, order: Column) -> DataFrame:
-    """``query_id, rank, vec_id, score``. Spark keeps only ``k`` a query and task for the shuffle."""
+    """``query_id, rank, vec_id, score``. Spark shuffles only ``k`` rows a query and task."""
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(order, "vec_id"))
     ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
