@@ -100,7 +100,7 @@ def test_the_ready_report_reads_its_one_week(spark, small_dir, configure):
 
 def test_cleaning_scans_once_and_shuffles_by_hash(spark, small_dir):
     plan = plan_of(check_rows(read_table(spark, small_dir, "connections")))
-    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Exchange hash")) == (1, 2, 2)
+    assert [*map(plan.count, ("FileScan", "Exchange", "Exchange hash"))] == [1, 2, 2]
 
 
 def test_the_overall_ranking_is_not_joined_on_its_page_alone(spark, many_tasks):

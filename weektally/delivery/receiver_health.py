@@ -14,8 +14,8 @@ def find_outages(runs: DataFrame, attempts: DataFrame, min_attempts: int = 5) ->
     """Stretches in which at least ``min_attempts`` uploads to a receiver failed and none succeeded.
 
     The next success is ``recovered_at``, null while the receiver is still down. Attempts go by time
-    and then by id. A failure's number among all attempts, less its number among the failures, counts
-    the successes before it and so names its stretch. No receiver has to fit into one task.
+    and then by id. A failure's number among all attempts, less its number among the failures,
+    counts the successes before it and so names its stretch. No receiver has to fit into one task.
     """
     sent = (
         attempts.select("attempt_id", "run_id", "sent_at", is_success().alias("ok"))

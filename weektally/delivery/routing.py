@@ -32,8 +32,8 @@ def publish_to_own_receivers(
     """Send every logged run's export to its ``upload_url``; store and return the receipts.
 
     The tasks ask ``issuer`` for each receiver's credentials, and again whenever those expire. A
-    receipt's ``status`` is ``delivered``, ``no_receiver`` if the address is blank, ``denied`` if the
-    issuer refuses, or ``failed``. None of these stops the other files.
+    receipt's ``status`` is ``delivered``, ``no_receiver`` if the address is blank, ``denied`` if
+    the issuer refuses, or ``failed``. None of these stops the other files.
     """
     routed = files.join(stage(routes(runs)), export_path(files) == F.col("export")).select(
         "path", "upload_url", F.col("body").cast("binary").alias("content")

@@ -34,6 +34,7 @@ def report_changes(held: DataFrame, report: DataFrame) -> DataFrame:
     keys = [null_if_empty(key).alias(key) for key in REPORT_KEYS]
     sums, is_new = F.struct(*MEASURES).alias("sums"), F.col("is_new")
     now, before = (rows.select(*keys, sums) for rows in (report, held))
+    new_rows = F.when(F.col("n_now") > 0, F.array_repeat("sums", "n_now"))
     change = F.when(F.isnull("sums"), "removed").when(F.col("held"), "changed").otherwise("added")
     return (
         now.withColumn("is_new", F.lit(True))
@@ -42,7 +43,7 @@ def report_changes(held: DataFrame, report: DataFrame) -> DataFrame:
         .agg(F.count_if(is_new).cast("int").alias("n_now"), F.count_if(~is_new).alias("n_before"))
         .groupBy(*REPORT_KEYS)
         .agg(
-            F.collect_list(F.when(F.col("n_now") > 0, F.array_repeat("sums", "n_now"))).alias("now"),
+            F.collect_list(new_rows).alias("now"),
             F.bool_or(F.col("n_before") > 0).alias("held"),
             F.bool_or(F.col("n_now") != F.col("n_before")).alias("differs"),
         )

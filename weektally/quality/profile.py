@@ -80,7 +80,8 @@ def latest_ready_report(connections: DataFrame, apps: DataFrame) -> DataFrame:
             return False
         keyed = connections.where((week == day) & all_present(*CONNECTION_KEYS))
         copies = keyed.groupBy(*CONNECTION_KEYS).count()
-        return _has_few_repeats(counts[day], copies.agg(sum_or_zero(copies["count"] - 1)).first()[0])
+        (surplus_rows,) = copies.agg(sum_or_zero(F.col("count") - 1)).first()
+        return _has_few_repeats(counts[day], surplus_rows)
 
     newest = next(filter(is_ready, sorted(counts, reverse=True)), None)
     return build_report(connections.where(week == newest), apps, per=["week_end"])

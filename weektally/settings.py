@@ -2,8 +2,8 @@
 
 The top-level keys are the fields of ``ExportJob``. The optional tables ``[warehouse]`` and
 ``[receiver]`` hold further fields of ``Warehouse`` and ``HttpReceiver``. ``${NAME}`` stands for an
-environment variable, so that no password needs to be written down. ``header_files`` in ``[receiver]``
-names a file for each header that expires; it is read at upload time.
+environment variable, so that no password needs to be written down. In ``[receiver]``,
+``header_files`` names a file for each header that expires; it is read at upload time.
 """
 
 import os
@@ -51,8 +51,9 @@ def job_from(settings: Settings) -> ExportJob:
         values["source"] = warehouse_from(settings)
     if values["target"].lower().startswith(("http://", "https://")):
         header_files = receiver.pop("header_files", None)
-        endpoint = HttpReceiver(values["target"], **receiver)
-        values["target"] = SignedIn(endpoint, HeaderFiles(header_files)) if header_files else endpoint
+        values["target"] = HttpReceiver(values["target"], **receiver)
+        if header_files:
+            values["target"] = SignedIn(values["target"], HeaderFiles(header_files))
     return ExportJob(**values)
 
 

@@ -19,8 +19,8 @@ def read_output_folders(spark: SparkSession, root: str) -> DataFrame:
 
     Paths begin with ``root`` as it is written here, so that they match those in the logs. An export
     folder that holds a single piece counts as that file. The pieces of a larger export stay rows of
-    their own, and have its path as ``piece_of`` if they are all there. Bodies keep their bytes, even
-    if there are none or they are not UTF-8. Names that start with a dot or an underscore are hidden.
+    their own, and have its path as ``piece_of`` if they are all there. Bodies keep their bytes,
+    be they none or not UTF-8. Names that start with a dot or an underscore are hidden.
     """
     root = root.rstrip("/")
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
@@ -64,8 +64,8 @@ def _empty_files(filled: DataFrame) -> DataFrame:
     def with_times(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = map(open_store, batch["path"].to_pylist())
-            times = [store.get_file_info(path).mtime for store, path in places]
-            yield batch.append_column("modificationTime", pa.array(times, pa.timestamp("us", "UTC")))
+            times = pa.array([store.get_file_info(path).mtime for store, path in places])
+            yield batch.append_column("modificationTime", times.cast(pa.timestamp("us", "UTC")))
 
     empty = listed.join(filled, "path", "left_anti")
     return stage(empty.mapInArrow(with_times, "path string, modificationTime timestamp"))
