@@ -56,7 +56,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null source is a source of its own, and a text without words is never taken. Repeated rows
     are taken together.
     """
-    return training_mix(docs).repeat(docs)
+    return training_mix(docs).repeat(docs.where(F.col("text").rlike(WORD_PATTERN)))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
