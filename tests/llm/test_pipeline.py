@@ -48,7 +48,7 @@ def test_an_empty_table_passes_every_stage(spark):
     assert not any(stages(spark, []).values())
 
 
-@pytest.mark.parametrize("place, n_rows", enumerate([1, 3, 3, 2, 3]))
+@pytest.mark.parametrize("place, n_rows", [*enumerate([1, 3, 3, 2, 3])])
 def test_each_stage_takes_nulls_in_every_column(spark, place, n_rows):
     rows = [(None, None, None, None, None), (1, "", None, None, 0), (None, "a b", None, None, None)]
     _, apply = corpus_pipeline.STAGES[place]
