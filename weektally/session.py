@@ -1,5 +1,7 @@
 """Session defaults, shared scratch space and a time limit for Spark work."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -33,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives each of them.
 
     It is the one named in ``spark.checkpoint.dir``. Only a session on a single machine may leave
-    that unset, and then gets a temporary folder.
+    that unset, and then gets a temporary folder that goes away when the program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -41,6 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="weektally-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
