@@ -11,12 +11,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from weektally.llm.arrays import bounds_of, expand, in_portions, list_array, list_sizes, portions
+from weektally.llm.arrays import (
+    bounds_of,
+    bytes_of,
+    expand,
+    in_portions,
+    list_array,
+    list_sizes,
+    portions,
+)
 from weektally.llm.tokens import WordTokens, scramble
 
 # A posting key is a coordinate's value with the coordinate's number in this many low bits.
 COORDINATE_BITS = 9
 
+# A set's parity has a bit for each of this many classes of shingles. Two parities differ in no more
+# bits than the sets differ in shingles, which bounds the similarity exactly.
+_PARITY_BITS = 2048
+
 _SHINGLES_AT_ONCE = 512
 _PAIRS_AT_ONCE = 4096
 
@@ -57,18 +69,20 @@ class MinHash:
         return n
 
     def sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Replace ``text`` by the size of its set, a digest of it and its posting keys."""
+        """Replace ``text`` by the size of its set, its digest, its posting keys and its parity."""
         numbers = np.arange(self.coordinates, dtype=np.uint64)
         multipliers = (scramble(numbers + 1) | 1)[:, None]
         for batch in in_portions(batches):
             least = np.full((len(batch), self.coordinates), np.iinfo(np.uint64).max)
-            sizes, digests = [], []
+            sizes, digests, parities = [], [], []
             for row, shingles in zip(least, self._shingle_hashes(batch["text"])):
                 for first in range(0, len(shingles), _SHINGLES_AT_ONCE):
                     permuted = multipliers * shingles[first : first + _SHINGLES_AT_ONCE]
                     np.minimum(row, permuted.min(axis=1), out=row)
                 sizes.append(len(shingles))
                 digests.append(hashlib.sha256(shingles).digest()[:16])
+                classes = np.bincount(shingles.view(np.int64) % _PARITY_BITS, None, _PARITY_BITS)
+                parities.append(np.packbits(classes & 1).tobytes())
             keys = (least << COORDINATE_BITS | numbers).view(np.int64).ravel()
             signatures = list_array(keys, np.arange(len(batch) + 1) * self.coordinates)
             yield (
@@ -76,13 +90,14 @@ class MinHash:
                 .append_column("n_shingles", pa.array(sizes, pa.int64()))
                 .append_column("digest", pa.array(digests, pa.binary()))
                 .append_column("signature", signatures)
+                .append_column("parity", pa.array(parities, pa.binary()))
             )
 
     def colliding_pairs(self, tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Count collisions between the ``probes`` and the ``members`` of tiles of posting lists.
 
-        Pairs of one group, or of sizes too far apart, are skipped. A pair that shares several
-        lists is reported only by that of the lowest coordinate.
+        Pairs of one group are skipped, and so are those whose sizes or parities rule a link out.
+        A pair that shares several lists is reported only by that of the lowest coordinate.
         """
         for batch in tiles:
             probes, members = (_Entries(batch[side], self) for side in ("probes", "members"))
@@ -94,10 +109,13 @@ class MinHash:
                 probe, step = expand(members.per_tile[tile[part]])
                 probe += part.start
                 member = first_member[probe] + step
-                sizes = np.stack((probes.n_shingles[probe], members.n_shingles[member]))
                 root = members.root[member]
                 wanted = (root == main_root[probe]) | (root < probes.root[probe])
-                wanted &= self.reaches(sizes.min(axis=0), sizes.max(axis=0))
+                probe, member = probe[wanted], member[wanted]
+                a, b = probes.n_shingles[probe], members.n_shingles[member]
+                differing = np.bitwise_count(probes.parity[probe] ^ members.parity[member])
+                unshared = np.maximum(abs(a - b), differing.sum(axis=1, dtype=np.int64))
+                wanted = self.reaches(a + b - unshared, a + b + unshared)
                 probe, member = probe[wanted], member[wanted]
                 equal = probes.sketch[probe] == members.sketch[member]
                 shared_lists = equal & probes.posted[probe] & members.posted[member]
@@ -125,7 +143,7 @@ class MinHash:
             yield batch.select(["one", "other"]).filter(pa.array(map(similar, *texts), pa.bool_()))
 
     def reaches(self, part, whole):
-        """Whether ``part / whole`` is at least the threshold; for numbers, arrays or columns."""
+        """Whether ``part / whole`` is at least the threshold, for integers or arrays of them."""
         return part * self.ratio.denominator >= whole * self.ratio.numerator
 
     def _shingle_hashes(self, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -149,6 +167,8 @@ class _Entries:
             entries.field(name).to_numpy() for name in ("doc_id", "root", "n_shingles")
         )
         self.sketch = entries.field("sketch").flatten().to_numpy().reshape(-1, minhash.coordinates)
+        parities = bytes_of(entries.field("parity"))[0]
+        self.parity = parities.view(np.uint64).reshape(-1, _PARITY_BITS // 64)
         self.posted = np.zeros(self.sketch.shape, bool)
         posted = entries.field("posted")
         self.posted[expand(list_sizes(posted))[0], posted.flatten().to_numpy()] = True

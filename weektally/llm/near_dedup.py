@@ -24,7 +24,7 @@ TILE_ROWS = 512
 
 Hold = Callable[[DataFrame], DataFrame]
 
-_SIGNED = "doc_id bigint, version bigint, n_shingles bigint, digest binary, signature array<bigint>"
+_SIGNED = "n_shingles bigint, digest binary, signature array<bigint>, parity binary"
 
 
 def near_duplicate_groups(
@@ -62,10 +62,9 @@ def _keyed(documents: DataFrame, content: Column | str) -> DataFrame:
 def _verdicts(documents: DataFrame, minhash: MinHash, tile_rows: int) -> DataFrame:
     texts = _keyed(documents, "text")
     with staging(documents.sparkSession) as hold:
-        signed = texts.mapInArrow(minhash.sign, _SIGNED)
-        signed = hold(keep_first(signed, ["doc_id"], [F.desc("n_shingles"), "version"]))
-        sets = hold(keep_first(signed.where(F.col("n_shingles") > 0), ["digest"], ["doc_id"]))
-        contenders = hold(_contenders(sets, texts, minhash, hold))
+        signed, shared = _shared_lists(texts, minhash, hold)
+        sets = keep_first(signed.where(F.col("n_shingles") > 0), ["digest"], ["doc_id"])
+        contenders = hold(_contenders(sets.join(shared, "doc_id"), texts, minhash))
 
         spokes = _spokes(contenders, minhash, hold)
         first_links = hold(_confirmed(spokes, contenders, minhash))
@@ -87,21 +86,29 @@ def _verdicts(documents: DataFrame, minhash: MinHash, tile_rows: int) -> DataFra
         )
 
 
-def _contenders(sets: DataFrame, texts: DataFrame, minhash: MinHash, hold: Hold) -> DataFrame:
-    """The sets with enough shared lists to have a partner, each with its prefix and its text."""
-    postings = sets.select("doc_id", F.explode("signature").alias("key"))
-    # As a table of their own, the lengths make a join that Spark can split at a hot key.
-    lengths = hold(postings.groupBy("key").count().where(F.col("count") > 1))
-    n_shared = F.size("lists")
-    prefixes = (
-        postings.join(lengths, "key")
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("count", "key")).alias("lists"))
-        .where(n_shared >= minhash.min_collisions)
-        .select("doc_id", n_shared.alias("n_shared"), F.sort_array("lists")["key"].alias("keys"))
-    )
-    prefix = F.slice("keys", 1, F.col("n_shared") - minhash.min_collisions + 1)
+def _shared_lists(texts: DataFrame, minhash: MinHash, hold: Hold) -> tuple[DataFrame, DataFrame]:
+    """Each document's set; and if it could have a partner, its shared ``keys``, rarest first."""
+    with staging(texts.sparkSession) as hold_briefly:
+        signed = texts.mapInArrow(minhash.sign, f"doc_id bigint, version bigint, {_SIGNED}")
+        signed = hold_briefly(signed.drop("parity"))
+        key = F.explode("signature").alias("key")
+        postings = signed.where(F.col("n_shingles") > 0).select("doc_id", key)
+        # As a table of their own, the lengths make a join that Spark can split at a hot key.
+        lengths = hold_briefly(postings.groupBy("key").count().where(F.col("count") > 1))
+        shared = (
+            postings.join(lengths, "key")
+            .repartition("doc_id")
+            .groupBy("doc_id")
+            .agg(F.collect_list(F.struct("count", "key")).alias("lists"))
+            .where(F.size("lists") >= minhash.min_collisions)
+            .select("doc_id", F.sort_array("lists")["key"].alias("keys"))
+        )
+        fullest = [F.desc("n_shingles"), "version"]
+        return hold(keep_first(signed.drop("signature"), ["doc_id"], fullest)), hold(shared)
+
+
+def _contenders(sets: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The ``sets`` with their prefixes and texts. Signing these few again spares all a shuffle."""
 
     def value(key: Column) -> Column:
         return F.shiftright(key, COORDINATE_BITS).bitwiseAND(0x7FFFFFFF).cast("int")
@@ -109,16 +116,23 @@ def _contenders(sets: DataFrame, texts: DataFrame, minhash: MinHash, hold: Hold)
     def coordinate(key: Column) -> Column:
         return key.bitwiseAND((1 << COORDINATE_BITS) - 1).cast("smallint")
 
-    described = prefixes.join(sets, "doc_id").select(
-        "doc_id",
-        "version",
-        "n_shingles",
-        "n_shared",
-        prefix.alias("prefix"),
-        F.transform(prefix, coordinate).alias("posted"),
-        F.transform("signature", value).alias("sketch"),
+    prefix = F.slice("keys", 1, F.size("keys") - minhash.min_collisions + 1)
+    return (
+        sets.join(texts, ["doc_id", "version"])
+        .dropDuplicates(["doc_id", "version"])
+        .select("doc_id", "keys", F.col("text").alias("whole"), "text")
+        .mapInArrow(minhash.sign, f"doc_id bigint, keys array<bigint>, whole string, {_SIGNED}")
+        .withColumn("keys", F.array_intersect("keys", "signature"))
+        .where(F.size("keys") >= minhash.min_collisions)
+        .select(
+            *("doc_id", "n_shingles", "parity"),
+            F.col("whole").alias("text"),
+            F.size("keys").alias("n_shared"),
+            prefix.alias("prefix"),
+            F.transform(prefix, coordinate).alias("posted"),
+            F.transform("signature", value).alias("sketch"),
+        )
     )
-    return described.join(texts, ["doc_id", "version"]).dropDuplicates(["doc_id"])
 
 
 def _spokes(contenders: DataFrame, minhash: MinHash, hold: Hold) -> DataFrame:
@@ -146,7 +160,7 @@ def _open_pairs(
     The members of a list outside its largest group probe the whole list. Both sides are cut into
     blocks, so a long list becomes many tiles, and one that is a single group becomes none.
     """
-    entry = F.struct("doc_id", "root", "n_shingles", "sketch", "posted")
+    entry = F.struct("doc_id", "root", "n_shingles", "sketch", "posted", "parity")
     grouped = hold(
         contenders.join(groups, "doc_id", "left")
         .withColumn("root", F.coalesce("root", "doc_id"))
@@ -199,6 +213,5 @@ def _confirmed(pairs: DataFrame, contenders: DataFrame, minhash: MinHash) -> Dat
 def _described(pairs: DataFrame, contenders: DataFrame, column: str) -> DataFrame:
     """``pairs (one, other)`` with ``column`` of both documents."""
     for side in ("one", "other"):
-        own = contenders.select(F.col("doc_id").alias(side), F.col(column).alias(f"{side}_{column}"))
-        pairs = pairs.join(own, side)
+        pairs = pairs.join(contenders.select("doc_id", column).toDF(side, f"{side}_{column}"), side)
     return pairs
