@@ -45,7 +45,7 @@ class ToxicityModel:
         rows_per_class: int = 3000,
         n_landmarks: int = 512,
         rounds: int = 2,
-        cost: float = 10.0,
+        cost: float = 1.0,
         kernel: SubsequenceKernel = SubsequenceKernel(),
     ) -> "ToxicityModel":
         """Learn from ``documents (doc_id, text)`` and ``labels (doc_id, toxic)``, 0 or 1.
