@@ -71,10 +71,8 @@ def _verdicts(documents: DataFrame, minhash: MinHash, tile_rows: int) -> DataFra
         rest = _open_pairs(contenders, linked_groups(first_links), minhash, tile_rows, hold)
         groups = linked_groups(first_links.union(hold(_confirmed(rest, contenders, minhash))))
 
-        roots = sets.join(groups, "doc_id", "left").select(
-            "digest", F.coalesce("root", "doc_id").alias("root")
-        )
         component = F.coalesce("root", "doc_id")
+        roots = hold(sets.join(groups, "doc_id", "left").select("digest", component.alias("root")))
         return stage(
             signed.join(roots, "digest", "left").select(
                 "doc_id",
@@ -164,9 +162,9 @@ def _open_pairs(
     grouped = hold(
         contenders.join(groups, "doc_id", "left")
         .withColumn("root", F.coalesce("root", "doc_id"))
-        .select("root", "prefix", entry.alias("entry"))
+        .select("doc_id", "root", "prefix", entry.alias("entry"))
     )
-    posted = grouped.select(F.explode("prefix").alias("key"), "root", "entry")
+    posted = grouped.select(F.explode("prefix").alias("key"), "root", "doc_id")
     n_members, n_probes = F.sum("count"), F.sum("count") - F.max("count")
     open_lists = hold(
         posted.groupBy("key", "root")
@@ -181,7 +179,7 @@ def _open_pairs(
     )
 
     def seats(probing: bool, own_blocks: str, other_blocks: str) -> Column:
-        own = F.pmod(F.xxhash64("entry.doc_id"), own_blocks)
+        own = F.pmod(F.xxhash64("doc_id"), own_blocks)
 
         def seat(other: Column) -> Column:
             row, column = (own, other) if probing else (other, own)
@@ -194,6 +192,7 @@ def _open_pairs(
     all_seats = F.when(F.col("root") == F.col("main_root"), as_member).otherwise(as_both)
     return (
         posted.join(open_lists, "key")
+        .join(grouped.select("doc_id", "entry"), "doc_id")
         .select("key", "main_root", "entry", F.inline(all_seats))
         .repartition("key", "i", "j")
         .groupBy("key", "i", "j", "main_root")
