@@ -8,11 +8,10 @@ significant first, so one machine operation works on a bit of 64 rows.
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weektally.llm.vectors import best_per_query, build_index, one_row, search_index, stored, usable
+from weektally.llm.vectors import Part, best_per_query, build_index, search_index, usable
 
 # The bitmap words that one step of the arithmetic handles, over all attributes and queries.
 _WORDS_AT_ONCE = 1 << 16
@@ -33,12 +32,10 @@ class BitSlicedIndex:
         repeated row counts once, missing components are 0, and other columns are ignored.
         """
 
-        def build_part(ids: np.ndarray, matrix: np.ndarray) -> pa.Table:
-            slices = _sliced(matrix.T)
-            return one_row(ids=ids, shape=np.int64(slices.shape), slices=slices.view(np.int64))
+        def build_part(ids: np.ndarray, matrix: np.ndarray) -> Part:
+            return {"ids": ids, "slices": _sliced(matrix.T)}
 
-        schema = "ids array<bigint>, shape array<bigint>, slices array<bigint>"
-        return cls(build_index(_quantised(vectors, scale), block_rows, build_part, schema), scale)
+        return cls(build_index(_quantised(vectors, scale), block_rows, build_part), scale)
 
     def top_k(self, queries: DataFrame, k: int, block_rows: int = 512) -> DataFrame:
         """``query_id, rank, vec_id, score``: each query's ``k`` greatest inner products.
@@ -48,9 +45,8 @@ class BitSlicedIndex:
         large that a score might not fit into 64 bits are an error.
         """
 
-        def search(part: pa.RecordBatch, query_ids: np.ndarray, weights: np.ndarray) -> tuple:
-            ids = stored(part, "ids")
-            slices = stored(part, "slices").view(np.uint64).reshape(stored(part, "shape"))
+        def search(part: Part, query_ids: np.ndarray, weights: np.ndarray) -> tuple:
+            ids, slices = part["ids"], part["slices"]
             slices, weights = slices[:, : weights.shape[1]], weights[:, : slices.shape[1]]
             if np.abs(weights.astype(float)).sum(axis=1).max() * 2.0 ** len(slices) >= 2.0**64:
                 raise OverflowError("Scores might exceed 64 bits; choose a smaller scale.")

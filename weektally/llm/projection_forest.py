@@ -5,16 +5,10 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weektally.llm.vectors import best_per_query, build_index, one_row, search_index, stored, usable
-
-_PART = (
-    "ids array<bigint>, vectors array<double>, shape array<bigint>, "
-    "normals array<float>, cuts array<double>, orders array<int>"
-)
+from weektally.llm.vectors import Part, best_per_query, build_index, search_index, usable
 
 
 @dataclass(frozen=True)
@@ -43,18 +37,17 @@ class ProjectionForest:
         ignored. Reruns agree.
         """
 
-        def build_part(ids: np.ndarray, matrix: np.ndarray) -> pa.Table:
+        def build_part(ids: np.ndarray, matrix: np.ndarray) -> Part:
             rng = np.random.default_rng(seed)
             depth = max(0, math.ceil(math.log2(len(ids) / max(leaf_rows, 2))))
             grown = [_grow(matrix, depth, rng) for _ in range(trees)]
-            normals, cuts, orders = map(np.stack, zip(*grown))
-            arrays = {"shape": np.int64(normals.shape), "normals": normals, "cuts": cuts}
-            return one_row(ids=ids, vectors=matrix, **arrays, orders=orders)
+            forest = zip(("normals", "cuts", "orders"), map(np.stack, zip(*grown)))
+            return dict(forest, ids=ids, vectors=matrix)
 
-        return cls(build_index(_nonzero(vectors), block_rows, build_part, _PART))
+        return cls(build_index(_nonzero(vectors), block_rows, build_part))
 
     def nearest(
-        self, queries: DataFrame, k: int, candidates: int = 10_000, block_rows: int = 256
+        self, queries: DataFrame, k: int, candidates: int = 10_000, block_rows: int = 4096
     ) -> DataFrame:
         """``query_id, rank, vec_id, score``: the ``k`` nearest rows found for each query.
 
@@ -64,18 +57,17 @@ class ProjectionForest:
         their own id. With fewer rows all are returned, and with none, none.
         """
 
-        def search(part: pa.RecordBatch, query_ids: np.ndarray, points: np.ndarray) -> tuple:
-            ids, (n_trees, n_nodes, n_dims) = stored(part, "ids"), stored(part, "shape")
-            normals = stored(part, "normals").reshape(-1, n_dims)
-            cuts, orders = stored(part, "cuts"), stored(part, "orders").reshape(n_trees, -1)
+        def search(part: Part, query_ids: np.ndarray, points: np.ndarray) -> tuple:
+            ids, normals, cuts, orders = map(part.get, ("ids", "normals", "cuts", "orders"))
+            n_dims = normals.shape[-1]
             width = max(n_dims, points.shape[1])
-            vectors = _widened(stored(part, "vectors").reshape(-1, n_dims), width)
-            found = []
+            vectors, found = _widened(part["vectors"], width), []
             for query_id, point in zip(query_ids, _widened(points, width)):
-                margins = (normals @ np.float32(point[:n_dims]) - cuts).reshape(n_trees, n_nodes)
+                margins = normals @ point[:n_dims].astype(normals.dtype) - cuts
                 rows = _leaf_rows(margins, orders, ids != query_id, candidates, k)
-                distances = np.sqrt(np.square(vectors[rows] - point).sum(axis=1))
-                best = np.argsort(distances, kind="stable")[:k]
+                distances = _distances(vectors, rows, point)
+                close = np.flatnonzero(distances <= np.sort(distances)[:k].max(initial=0))
+                best = close[np.argsort(distances[close], kind="stable")[:k]]
                 found.append((np.full(len(best), query_id), ids[rows[best]], distances[best]))
             return tuple(map(np.concatenate, zip(*found)))
 
@@ -85,11 +77,18 @@ class ProjectionForest:
 
 def _nonzero(vectors: DataFrame) -> DataFrame:
     rows = usable(vectors).where(F.exists("embedding", lambda x: x != 0))
-    return rows.withColumn("embedding", F.col("embedding").cast("array<double>"))
+    kind = "array<float>" if ("embedding", "array<float>") in rows.dtypes else "array<double>"
+    return rows.withColumn("embedding", F.col("embedding").cast(kind))
 
 
 def _widened(matrix: np.ndarray, width: int) -> np.ndarray:
-    return np.pad(matrix, ((0, 0), (0, width - matrix.shape[1])))
+    return np.pad(matrix.astype(float), ((0, 0), (0, width - matrix.shape[1])))
+
+
+def _distances(vectors: np.ndarray, rows: np.ndarray, point: np.ndarray) -> np.ndarray:
+    differences = vectors.take(rows, axis=0)
+    differences -= point
+    return np.sqrt(np.einsum("ij,ij->i", differences, differences))
 
 
 def _grow(vectors: np.ndarray, depth: int, rng: np.random.Generator) -> tuple[np.ndarray, ...]:
@@ -99,7 +98,7 @@ def _grow(vectors: np.ndarray, depth: int, rng: np.random.Generator) -> tuple[np
     median. So the tree is balanced, even over equal vectors, and needs no pointers.
     """
     n_rows, n_dims = vectors.shape
-    normals, cuts = np.empty((2**depth - 1, n_dims), np.float32), np.empty(2**depth - 1)
+    normals, cuts = np.empty((2**depth - 1, n_dims), vectors.dtype), np.empty(2**depth - 1)
     order = np.arange(n_rows, dtype=np.int32)
     for level in range(depth):
         halves = np.arange((2 << level) + 1) * n_rows >> (level + 1)
@@ -107,9 +106,9 @@ def _grow(vectors: np.ndarray, depth: int, rng: np.random.Generator) -> tuple[np
         one = rng.integers(sizes)
         other = (one + rng.integers(1, sizes)) % sizes
         line = vectors[order[first + one]] - vectors[order[first + other]]
-        line /= np.maximum(np.linalg.norm(line, axis=1, keepdims=True), np.finfo(float).tiny)
-        node = np.repeat(np.arange(len(sizes)), sizes)
-        along = np.einsum("ij,ij->i", vectors[order], line[node])
+        line /= np.maximum(np.linalg.norm(line, axis=1, keepdims=True), np.finfo(line.dtype).tiny)
+        node = np.repeat(np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes))), sizes)
+        along = np.einsum("ij,ij->i", vectors.take(order, axis=0), line.take(node, axis=0))
         moves = np.lexsort((along, node))
         order, along = order[moves], along[moves]
         nodes = slice((1 << level) - 1, (2 << level) - 1)

@@ -1,6 +1,7 @@
 """What both vector searches share: blocks of vectors, their meeting in tiles, and the merge."""
 
-from collections.abc import Callable, Iterator
+import io
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,12 @@ from pyspark.sql import functions as F
 from weektally.llm.arrays import list_sizes
 from weektally.session import stage
 
-# Takes one row of an index, and the ids and vectors of a block of queries. Returns the query ids,
-# the row ids and the scores of each query's best rows in that part of the index.
-Search = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
+# The index of one block of vectors, as named arrays.
+Part = Mapping[str, np.ndarray]
+
+# Takes a part, and the ids and vectors of a block of queries. Returns the query ids, the row ids
+# and the scores of each query's best rows in that part.
+Search = Callable[[Part, np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -37,29 +41,22 @@ def as_matrix(vectors: pa.Array) -> np.ndarray:
     return matrix
 
 
-def one_row(**arrays: np.ndarray) -> pa.Table:
-    """A table that holds each array, flattened, as a list."""
-    lists = (pa.ListArray.from_arrays([0, own.size], own.ravel()) for own in arrays.values())
-    return pa.table(list(lists), list(arrays))
-
-
-def stored(row: pa.RecordBatch, name: str) -> np.ndarray:
-    """An array of ``one_row``."""
-    return row[name].flatten().to_numpy()
-
-
 def build_index(
-    rows: DataFrame, block_rows: int, build: Callable[..., pa.Table], schema: str
+    rows: DataFrame, block_rows: int, build: Callable[[np.ndarray, np.ndarray], Part]
 ) -> DataFrame:
-    """A stored table with a row ``build(ids, matrix)`` for each block, whose ids ascend."""
+    """A stored table ``part, arrays`` with ``build(ids, matrix)`` of each block, whose ids ascend.
+
+    The arrays are one value in NumPy's archive format, which Spark moves without looking into it.
+    """
 
     def build_block(key: tuple, block: pa.Table) -> pa.Table:
-        block = block.sort_by("vec_id")
-        built = build(block["vec_id"].to_numpy(), as_matrix(block["embedding"].combine_chunks()))
-        return built.append_column("part", pa.array(key))
+        block, archive = block.sort_by("vec_id"), io.BytesIO()
+        matrix = as_matrix(block["embedding"].combine_chunks())
+        np.savez(archive, **build(block["vec_id"].to_numpy(), matrix))
+        return pa.table({"part": pa.array(key), "arrays": [archive.getvalue()]})
 
     blocks, _ = in_blocks(rows, block_rows)
-    return stage(blocks.groupBy("block").applyInArrow(build_block, f"{schema}, part bigint"))
+    return stage(blocks.groupBy("block").applyInArrow(build_block, "part bigint, arrays binary"))
 
 
 def search_index(
@@ -73,9 +70,9 @@ def search_index(
 
     def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for tile in (batch.slice(row, 1) for row in range(len(batch))):
-                ids, vectors = tile["queries"].flatten().flatten()
-                found = search(tile, ids.to_numpy(), as_matrix(vectors))
+            for archive, block in zip(batch["arrays"], batch["queries"]):
+                part, (ids, vectors) = np.load(io.BytesIO(archive.as_py())), block.values.flatten()
+                found = search(part, ids.to_numpy(), as_matrix(vectors))
                 yield pa.record_batch(list(found), ["query_id", "vec_id", "score"])
 
     def each_of(count: int) -> Column:
