@@ -106,22 +106,20 @@ class LanguageModel:
         characters, drawn by hash, so reruns agree. A task needs about 8 MB for each language at
         the default. More than ``max_languages`` labels are an error.
         """
-        starts = F.sequence(F.lit(1), F.length("text"), F.lit(SNIPPET_CHARS))
-        texts = labelled.select("doc_id", F.make_valid_utf8("text").alias("text"), "lang")
-        pieces = (
-            _sample(texts.where(F.col("lang").isNotNull()), snippets)
-            .select("*", F.explode(starts).alias("start"))
-            .withColumn("text", F.substr("text", "start", F.lit(SNIPPET_CHARS)))
-        )
-        sample = (
-            _sample(pieces, snippets)
-            .groupBy("lang")
-            .agg(F.array_join(F.sort_array(F.collect_set("text")), " "))
-            .limit(max_languages + 1)
-            .collect()
-        )
-        if len(sample) > max_languages:
+        rows = labelled.where(F.col("lang").isNotNull())
+        counts = dict(rows.groupBy("lang").count().limit(max_languages + 1).collect())
+        if len(counts) > max_languages:
             raise ValueError(f"The labels name more than {max_languages} languages.")
+        if not counts:
+            return cls({})
+        # The scan lets through about twice the texts that are needed, however many there are.
+        n_rows = F.map_from_arrays(F.lit([*counts]), F.lit([*counts.values()]))[F.col("lang")]
+        drawn = rows.where(F.pmod(F.xxhash64("text", "doc_id"), n_rows) < 2 * snippets)
+        texts = _sample(drawn.withColumn("text", F.make_valid_utf8("text")), snippets)
+        stretches = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{SNIPPET_CHARS}}}"), 0)
+        pieces = texts.withColumn("text", F.explode(stretches))
+        reference = F.array_join(F.sort_array(F.collect_set("text")), " ")
+        sample = _sample(pieces, snippets).groupBy("lang").agg(reference).collect()
         references = {lang: _letters(pa.array([text]))[0] for lang, text in sorted(sample)}
         return cls({lang: SuffixAutomaton.of(data.tobytes()) for lang, data in references.items()})
 
