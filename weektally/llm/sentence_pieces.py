@@ -20,7 +20,7 @@ from weektally.llm.arrays import (
     ranges,
     text_portions,
 )
-from weektally.llm.columns import unpack
+from weektally.llm.columns import with_fields
 from weektally.llm.piece_model import MARK, Kind, PieceModel, Segmenter
 
 _REMEMBERED_WORDS = 400_000
@@ -32,12 +32,18 @@ def tokenize(documents: DataFrame, model: PieceModel) -> DataFrame:
 
     Columns of those names are replaced. A null text has null ids, no tokens and a round trip.
     """
-    return unpack(
-        documents.select(F.struct("*").alias("row"), encode("text", model).alias("ids")),
-        ids=F.col("ids"),
-        n_tokens=F.greatest(F.size("ids"), F.lit(0)).cast("bigint"),
-        round_trip=decode("ids", model).eqNullSafe(F.col("row.text")),
-    )
+
+    # One function does both ways, so the ids need no second Python process and no second transfer.
+    @F.arrow_udf("ids array<int>, n_tokens bigint, round_trip boolean")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = _Encoder(model), _Decoder(model)
+        for texts in (texts[part] for texts in batches for part in text_portions(texts)):
+            ids = encoder.ids(texts)
+            same = pc.equal(decoder.texts(ids), texts.cast(pa.binary())).fill_null(True)
+            fields = [ids, list_sizes(ids).astype(np.int64), same]
+            yield pa.StructArray.from_arrays(fields, ["ids", "n_tokens", "round_trip"])
+
+    return with_fields(documents, there_and_back(F.make_valid_utf8("text")))
 
 
 def encode(text: Column | str, model: PieceModel) -> Column:
