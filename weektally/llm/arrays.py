@@ -42,7 +42,13 @@ def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice
 
 def in_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold a bounded amount of ``text``."""
-    return (batch[part] for batch in batches for part in text_portions(batch["text"]))
+    return (batch[part] for batch in releasing(batches) for part in text_portions(batch["text"]))
+
+
+def releasing(batches: Iterable) -> Iterator:
+    """A task's input. At its end Arrow's spare memory is given back, since the worker lives on."""
+    yield from batches
+    pa.default_memory_pool().release_unused()
 
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

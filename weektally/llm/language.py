@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weektally.llm.arrays import bytes_of, expand, text_portions
+from weektally.llm.arrays import bytes_of, expand, releasing, text_portions
 from weektally.llm.columns import with_fields
 
 UNDETERMINED = "und"
@@ -152,7 +152,7 @@ class LanguageModel:
         @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
         def language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             parsers = [automaton.parser() for automaton in self.automata.values()]
-            for texts in batches:
+            for texts in releasing(batches):
                 for part in text_portions(texts):
                     yield verdicts(texts[part], parsers)
 

@@ -18,6 +18,7 @@ from weektally.llm.arrays import (
     list_sizes,
     portions,
     ranges,
+    releasing,
     text_portions,
 )
 from weektally.llm.columns import with_fields
@@ -37,7 +38,7 @@ def tokenize(documents: DataFrame, model: PieceModel) -> DataFrame:
     @F.arrow_udf("ids array<int>, n_tokens bigint, round_trip boolean")
     def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, decoder = _Encoder(model), _Decoder(model)
-        for texts in (texts[part] for texts in batches for part in text_portions(texts)):
+        for texts in (batch[part] for batch in releasing(batches) for part in text_portions(batch)):
             ids = encoder.ids(texts)
             same = pc.equal(decoder.texts(ids), texts.cast(pa.binary())).fill_null(True)
             fields = [ids, list_sizes(ids).astype(np.int64), same]
@@ -58,7 +59,7 @@ def encode(text: Column | str, model: PieceModel) -> Column:
     @F.arrow_udf("array<int>")
     def piece_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _Encoder(model)
-        for texts in batches:
+        for texts in releasing(batches):
             for part in text_portions(texts):
                 yield encoder.ids(texts[part])
 
