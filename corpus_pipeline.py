@@ -7,6 +7,7 @@ given, extra ones included, whatever their names. An empty table passes through
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weektally.llm.arrays import PORTION_BYTES
 from weektally.llm.language import LanguageModel
 from weektally.llm.near_dedup import drop_near_duplicates
 from weektally.llm.piece_model import PieceModel
@@ -24,6 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The languages are learned from the rows that have a ``lang``; the others are judged too. If no
     row has one, a letter is enough. Repeated rows all stay or all go.
     """
+    _use_small_batches(spark)
     return LanguageModel.fit(docs).keep_identified(docs)
 
 
@@ -32,6 +34,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
     Rows without words or without an id are nobody's duplicates and stay.
     """
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -41,6 +44,7 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A document that this leaves without a word goes. Null and empty texts and rows without an id
     stay as they are, and repeated rows are treated alike.
     """
+    _use_small_batches(spark)
     others = F.struct("*").withField("text", F.lit(""))
     cut = remove_later_repeats(docs.select("doc_id", "text", others.alias("others")))
     changed = F.col("others").withField("text", F.col("kept_text"))
@@ -64,6 +68,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null text has null ids and an empty one none. The model is that in ``$TOKENIZER_DIR``.
     """
+    _use_small_batches(spark)
     return tokenize(docs, PieceModel.load()).drop("text")
 
 
@@ -82,3 +87,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """The operators work on small portions, so larger Arrow batches would only tie up memory.
+
+    A batch ends with the row that passes the limit, so the limit leaves room for that row. It stays
+    on the session, because a stage's result is computed after the stage returns.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", PORTION_BYTES * 7 // 8)
