@@ -73,5 +73,11 @@ def test_repeated_ids_missing_ids_and_clashing_columns(spark):
     assert sorted(kept, key=str) == sorted(((*row, "s") for row in expected), key=str)
 
 
+def test_filtering_the_result_does_not_cut_the_texts_twice(spark):
+    kept = remove_later_repeats(frame(spark, [(1, "abab"), (2, "ab")]), 2).where("kept_text <> ''")
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert kept.select("doc_id", "kept_text").collect() == [(1, "ab")]
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_later_repeats(frame(spark, [])).collect() == []

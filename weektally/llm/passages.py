@@ -271,7 +271,9 @@ class WindowRemover:
                 for part in text_portions(texts):
                     yield between(texts[part], spans[part])
 
-        return F.arrow_udf(rest, "n_tokens bigint, pieces array<binary>")(text, spans)
+        # Spark would otherwise cut again, in a second Python process, for a filter on the result.
+        cut = F.arrow_udf(rest, "n_tokens bigint, pieces array<binary>").asNondeterministic()
+        return cut(text, spans)
 
 
 def span_total(spans: Column) -> Column:
