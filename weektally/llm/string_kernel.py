@@ -22,7 +22,7 @@ class SubsequenceKernel:
     The cosine of the weights is raised to ``degree``, so that mere common syllables count little.
     """
 
-    decay: float = 0.7
+    decay: float = 0.9
     max_gaps: int = 3
     degree: int = 3
 

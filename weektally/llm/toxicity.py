@@ -6,8 +6,10 @@ words (the Nyström method), which makes a sentence's margin a sum of one number
 A document is as toxic as its worst sentence.
 """
 
+import random
 from collections.abc import Iterator
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +49,7 @@ class ToxicityModel:
         rounds: int = 2,
         cost: float = 1.0,
         kernel: SubsequenceKernel = SubsequenceKernel(),
+        disguised_share: float = 0.5,
     ) -> "ToxicityModel":
         """Learn from ``documents (doc_id, text)`` and ``labels (doc_id, toxic)``, 0 or 1.
 
@@ -57,6 +60,9 @@ class ToxicityModel:
         of the landmarks are the words that best tell the classes apart, and the others are the
         clean words most easily mistaken for them.
 
+        A ``disguised_share`` of the toxic sentences is learned a second time with a stray letter in
+        the insult, so that the margin is wide enough for such spellings (virtual examples).
+
         Null labels and texts are skipped, equal texts count once, and of conflicting labels toxic
         wins. If no two toxic texts share a word, the model calls everything clean.
         """
@@ -69,6 +75,7 @@ class ToxicityModel:
             clean = pa.array([], pa.list_(pa.binary()))
             for _ in range(rounds):
                 toxic, hard = model._worst_sentences(sample)
+                toxic = pa.concat_arrays([toxic, model._disguised(toxic, disguised_share)])
                 clean = pa.concat_arrays([clean, hard])
                 added = model._most_alike(clean, n_landmarks // 2 // rounds)
                 model = cls.of_sentences(toxic, clean, model.landmarks + added, cost, kernel)
@@ -142,6 +149,17 @@ class ToxicityModel:
             for wanted in (True, False)
         )
 
+    def _disguised(self, sentences: pa.Array, share: float) -> pa.Array:
+        """A ``share`` of the sentences that one word makes toxic, with a letter put into it."""
+        scorer, rng, copies = _WordScorer(self), random.Random(0), []
+        for words in sentences.to_pylist():
+            added = scorer.of_words(words)
+            if added.max() + self.bias > 0 and rng.random() < share:
+                insult = words.pop(added.argmax())
+                cut, letter = rng.randint(1, len(insult)), rng.choice(ascii_lowercase).encode()
+                copies.append([*words, insult[:cut] + letter + insult[cut:]])
+        return pa.array(copies, sentences.type)
+
     def _most_alike(self, sentences: pa.Array, count: int) -> list[bytes]:
         """The words of ``sentences`` that add most to a margin and are not landmarks yet."""
         words = sorted(set(sentences.flatten().unique().to_pylist()) - set(self.landmarks))
