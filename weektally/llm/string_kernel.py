@@ -3,6 +3,7 @@
 The kernel is from Lodhi et al., "Text Classification using String Kernels" (2002).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -13,6 +14,9 @@ from weektally.llm.arrays import bounds_of, bytes_of, ranges
 
 _SUBSEQUENCE_BYTES = 3
 
+# The postings of this many words are merged at a time, which keeps the arrays in the cache.
+_BLOCK_WORDS = 32
+
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
@@ -67,24 +71,38 @@ class Landmarks:
         landmark, code, weight = kernel.features(self._words)
         order = np.argsort(code, kind="stable")
         self._landmark, self._weight = landmark[order], weight[order]
-        self._codes, self._counts = np.unique(code, return_counts=True)
+        codes, counts = np.unique(code, return_counts=True)
+        # List 0 is empty, and stands for every subsequence that no landmark has.
+        self._list = np.zeros(1 << 8 * _SUBSEQUENCE_BYTES, np.min_scalar_type(len(codes)))
+        self._list[codes] = np.arange(1, len(codes) + 1)
+        self._counts = np.append(0, counts)
         self._firsts = bounds_of(self._counts)
 
     def similarities(self, words: pa.Array) -> np.ndarray:
         """The kernel of each word, at least one, with each landmark."""
+        return np.concatenate([*self._similarities(words)])
+
+    def weighted(self, words: pa.Array, weights: np.ndarray) -> np.ndarray:
+        """``similarities(words) @ weights``, without ever holding that matrix."""
+        return np.concatenate([block @ weights for block in self._similarities(words)])
+
+    def _similarities(self, words: pa.Array) -> Iterator[np.ndarray]:
         word, code, weight = self._kernel.features(words)
-        place = self._codes[:-1].searchsorted(code)
-        shared = self._codes[place] == code
-        word, weight, place = word[shared], weight[shared], place[shared]
-        counts = self._counts[place]
-        posting = ranges(self._firsts[place], counts)
-        cell = np.repeat(word * len(self._words), counts) + self._landmark.take(posting)
-        products = np.repeat(weight, counts) * self._weight.take(posting)
-        cosines = np.bincount(cell, products, len(words) * len(self._words))
-        powers = cosines.astype(float)
-        for _ in range(self._kernel.degree - 1):
-            powers *= cosines
-        return powers.reshape(len(words), -1)
+        order = np.argsort(word, kind="stable")
+        word, lists, weight = word[order], self._list.take(code[order]), weight[order]
+        counts, firsts, width = self._counts.take(lists), self._firsts.take(lists), len(self._words)
+        for first in range(0, len(words), _BLOCK_WORDS):
+            n_words = min(_BLOCK_WORDS, len(words) - first)
+            own = slice(*word.searchsorted([first, first + n_words]))
+            posting = ranges(firsts[own], counts[own])
+            cell, products = self._landmark.take(posting), self._weight.take(posting)
+            cell += np.repeat((word[own] - first) * width, counts[own])
+            products *= np.repeat(weight[own], counts[own])
+            cosines = np.bincount(cell, products, n_words * width)
+            powers = cosines.astype(float)
+            for _ in range(self._kernel.degree - 1):
+                powers *= cosines
+            yield powers.reshape(n_words, width)
 
     def whitening(self) -> np.ndarray:
         """Maps similarities to Nyström features, whose inner products approximate the kernel."""

@@ -9,6 +9,7 @@ A document is as toxic as its worst sentence.
 import random
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 from string import ascii_lowercase
 
 import numpy as np
@@ -151,9 +152,10 @@ class ToxicityModel:
 
     def _disguised(self, sentences: pa.Array, share: float) -> pa.Array:
         """A ``share`` of the sentences that one word makes toxic, with a letter put into it."""
-        scorer, rng, copies = _WordScorer(self), random.Random(0), []
-        for words in sentences.to_pylist():
-            added = scorer.of_words(words)
+        coded, rng, copies = pc.dictionary_encode(sentences.flatten()), random.Random(0), []
+        per_word = _WordScorer(self).of_words(coded.dictionary)[coded.indices.to_numpy()]
+        per_sentence = np.split(per_word, np.cumsum(list_sizes(sentences)))
+        for words, added in zip(sentences.to_pylist(), per_sentence):
             if added.max() + self.bias > 0 and rng.random() < share:
                 insult = words.pop(added.argmax())
                 cut, letter = rng.randint(1, len(insult)), rng.choice(ascii_lowercase).encode()
@@ -163,8 +165,8 @@ class ToxicityModel:
     def _most_alike(self, sentences: pa.Array, count: int) -> list[bytes]:
         """The words of ``sentences`` that add most to a margin and are not landmarks yet."""
         words = sorted(set(sentences.flatten().unique().to_pylist()) - set(self.landmarks))
-        ranking = np.argsort(-_WordScorer(self).of_words(words), kind="stable")
-        return [words[i] for i in ranking[:count]]
+        added = _WordScorer(self).of_words(pa.array(words, pa.binary()))
+        return [words[i] for i in np.argsort(-added, kind="stable")[:count]]
 
 
 class _WordScorer:
@@ -174,21 +176,23 @@ class _WordScorer:
         self._landmarks = model.landmarks and Landmarks(model.kernel, model.landmarks)
         self._weights, self._known = model.weights, {}
 
-    def of_words(self, words: list[bytes]) -> np.ndarray:
+    def of_words(self, words: pa.Array) -> np.ndarray:
         if not self._landmarks:
             return np.zeros(len(words))
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        new = sorted((word for word in words if word not in self._known), key=len)
+        spelled = words.to_numpy(zero_copy_only=False)
+        added = np.fromiter(map(self._known.get, spelled, repeat(np.nan)), float, len(words))
+        new = np.flatnonzero(np.isnan(added))
+        new = new[np.argsort(pc.binary_length(words).to_numpy()[new], kind="stable")]
         for first in range(0, len(new), _WORDS_AT_ONCE):
             part = new[first : first + _WORDS_AT_ONCE]
-            added = self._landmarks.similarities(pa.array(part)) @ self._weights
-            self._known.update(zip(part, added.tolist()))
-        return np.fromiter(map(self._known.get, words), float, len(words))
+            added[part] = self._landmarks.weighted(words.take(part), self._weights)
+        self._known.update(zip(spelled[new], added[new].tolist()))
+        return added
 
     def of_sentences(self, sentences: Sentences) -> np.ndarray:
-        words = sentences.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        return sentences.sums(self.of_words(words))
+        return sentences.sums(self.of_words(sentences.vocabulary))
 
 
 def _sample(documents: DataFrame, labels: DataFrame, rows_per_class: int) -> DataFrame:
