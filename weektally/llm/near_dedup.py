@@ -85,7 +85,10 @@ def _verdicts(documents: DataFrame, minhash: MinHash, tile_rows: int) -> DataFra
 
 
 def _shared_lists(texts: DataFrame, minhash: MinHash, hold: Hold) -> tuple[DataFrame, DataFrame]:
-    """Each document's set; and if it could have a partner, its shared ``keys``, rarest first."""
+    """Each document's set; and if it could have a partner, its shared ``keys``, rarest first.
+
+    Each key is listed once, so a row's list does not grow with the times that it is repeated.
+    """
     with staging(texts.sparkSession) as hold_briefly:
         signed = texts.mapInArrow(minhash.sign, f"doc_id bigint, version bigint, {_SIGNED}")
         signed = hold_briefly(signed.drop("parity"))
@@ -97,7 +100,7 @@ def _shared_lists(texts: DataFrame, minhash: MinHash, hold: Hold) -> tuple[DataF
             postings.join(lengths, "key")
             .repartition("doc_id")
             .groupBy("doc_id")
-            .agg(F.collect_list(F.struct("count", "key")).alias("lists"))
+            .agg(F.collect_set(F.struct("count", "key")).alias("lists"))
             .where(F.size("lists") >= minhash.min_collisions)
             .select("doc_id", F.sort_array("lists")["key"].alias("keys"))
         )

@@ -110,7 +110,10 @@ class WindowRemover:
             return stage(verdicts.select(*_DOCUMENT, spans.alias("spans")))
 
     def _suspects(self, texts: DataFrame, hold: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Per document, its runs of windows whose anchor also occurs elsewhere."""
+        """Per document, its runs of windows whose anchor also occurs elsewhere.
+
+        Each is listed once, so a row's list does not grow with the times that it is repeated.
+        """
         with staging(texts.sparkSession) as hold_briefly:
             schema = f"{_PLACE}, stop int, lead int, anchor bigint"
             runs = hold_briefly(texts.mapInArrow(self._runs, schema))
@@ -121,7 +124,7 @@ class WindowRemover:
                 runs.join(shared, "anchor")
                 .repartition(*_DOCUMENT)
                 .groupBy(*_DOCUMENT)
-                .agg(F.collect_list(run).alias("runs"), F.count("*").alias("n_runs"))
+                .agg(F.collect_set(run).alias("runs"), F.count("*").alias("n_runs"))
             )
 
     def _runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
