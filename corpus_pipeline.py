@@ -4,6 +4,8 @@ Each stage takes what its predecessor kept. All but the last return the columns
 given, extra ones included, whatever their names. An empty table passes through every stage.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,11 @@ from weektally.llm.queries import training_mix
 from weektally.llm.sentence_pieces import tokenize
 from weektally.llm.suffix_dedup import remove_later_repeats
 from weektally.llm.tokens import WORD_PATTERN
-from weektally.session import stage
+from weektally.session import stage, staging
 from weektally.sources.tables import read_table
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null or have no letter, or no language likelier than all others together.
@@ -82,11 +86,24 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, each result stored in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the table ``documents``, each result stored in the shared folder.
+
+    A stage's table goes away once the next one stands, so two of them exist at most. The session's
+    settings are left as they were.
+    """
+
+    def stored(n_stages: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if not n_stages:
+            return read_table(spark, sf_dir, "documents")
+        _, apply = STAGES[n_stages - 1]
+        with staging(spark) as hold:
+            return store(apply(spark, stored(n_stages - 1, hold), sf_dir))
+
+    before = spark.conf.get(_BATCH_BYTES)
+    try:
+        return stored(len(STAGES), stage)
+    finally:
+        spark.conf.set(_BATCH_BYTES, before)
 
 
 def _use_small_batches(spark: SparkSession) -> None:
@@ -95,4 +112,4 @@ def _use_small_batches(spark: SparkSession) -> None:
     A batch ends with the row that passes the limit, so the limit leaves room for that row. It stays
     on the session, because a stage's result is computed after the stage returns.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", PORTION_BYTES * 7 // 8)
+    spark.conf.set(_BATCH_BYTES, PORTION_BYTES * 7 // 8)
