@@ -1,11 +1,13 @@
 import random
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import frame, words
-from weektally.session import stage
+from weektally.session import shared_folder, stage
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 CLASHING = ("score", "row", "others", "kept_text", "key", "ids")
@@ -53,3 +55,20 @@ def test_each_stage_takes_nulls_in_every_column(spark, place, n_rows):
     rows = [(None, None, None, None, None), (1, "", None, None, 0), (None, "a b", None, None, None)]
     _, apply = corpus_pipeline.STAGES[place]
     assert len(apply(spark, frame(spark, rows, SCHEMA), "").collect()) == n_rows
+
+
+def test_a_run_keeps_only_its_last_stage_and_changes_no_setting(spark, tmp_path, configure):
+    text, setting = "kalo mine suré tavo", "spark.sql.execution.arrow.maxBytesPerBatch"
+    rows = [(doc_id, text, "aa", "web", len(text)) for doc_id in (1, 2)]
+    frame(spark, rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    configure({setting: "12345678"})
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(shared.rglob("_SUCCESS"))
+
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    marks = set(shared.rglob("_SUCCESS")) - earlier
+    left = (pq.read_table(mark.parent).column_names for mark in marks)
+    # The operators' own tables of verdicts and sizes have no language column.
+    assert [columns for columns in left if "lang" in columns] == [result.columns]
+    assert spark.conf.get(setting) == "12345678"
+    assert result.select("doc_id", "round_trip").collect() == [(1, True), (1, True)]
