@@ -3,7 +3,7 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.sample_rows import app, connection, frame, week
@@ -118,6 +118,20 @@ def test_a_late_row_shuffles_no_stored_week(spark, small_dir, tmp_path, monkeypa
     assert re.search("BroadcastHashJoin.*LeftSemi, BuildRight", plans[0])
 
 
+def test_a_batch_is_shuffled_once_and_written_once(spark, tmp_path, monkeypatch, many_tasks):
+    job, plans, write = DistinctRows(spark, str(tmp_path)), [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    job.apply(frame(spark, "connections", [connection(1)]), "0")
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    job.apply(frame(spark, "connections", [connection(1), connection(2), connection(2)]), "1")
+    assert [len(re.findall(r"\bExchange", plan)) for plan in plans] == [1]
+    assert sorted(row.account_id for row in job.rows().collect()) == [1, 2]
+
+
 def test_few_senders_do_not_narrow_the_scan(spark, small_dir):
     files = read_table(spark, small_dir, "export_files").selectExpr("path", "binary(body) content")
     plan = plan_of(send_files(files, HttpReceiver("https://receiver.example/in")))

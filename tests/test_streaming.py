@@ -85,6 +85,21 @@ def test_rows_are_recognised_across_restarts(spark, tmp_path, feed):
     assert count_after(connection(active=0), connection(tier=PAID + " ")) == 5
 
 
+@pytest.mark.parametrize("copies", [1, 300_000])
+def test_the_stored_or_else_the_earliest_copy_stays(spark, tmp_path, copies):
+    def batch(*rows):
+        return spark.range(copies).crossJoin(frame(spark, "connections", list(rows))).drop("id")
+
+    def named(name, account_id, hours):
+        return connection(account_id, app_name=name, loaded_at=NOON + timedelta(hours=hours))
+
+    job = DistinctRows(spark, str(tmp_path))
+    job.apply(batch(named("stored", None, 1), named("other", 1, 1)), "0")
+    job.apply(batch(named("again", None, 0), named("later", 2, 3), named("earlier", 2, 2)), "1")
+    kept = rows_of(job.rows().select("account_id", "app_name"))
+    assert kept == [(None, "stored"), (1, "other"), (2, "earlier")]
+
+
 def test_a_late_row_never_replaces_a_newer_week(spark, tmp_path, feed):
     def states_after(*rows):
         job = feed(ConnectionStates(spark, f"{tmp_path}/state"), connections=list(rows))

@@ -47,6 +47,8 @@ class LoadTable:
     :param partition: each row's date or bucket number.
     :param combine: for a table with a key, reduces rows to one per key. It must be able to take its
         own results as input. Without it, loads are appended.
+    :param gather: shuffle a load by partition, so that a task does not leave a small file in each.
+        Turn it off where loads lie in ranges of ``partition`` already.
     """
 
     def __init__(
@@ -56,9 +58,10 @@ class LoadTable:
         schema: str,
         partition: Column,
         combine: Callable[[DataFrame], DataFrame] | None = None,
+        gather: bool = True,
     ):
         self._spark, self._schema = spark, schema
-        self._partition, self._combine = partition, combine
+        self._partition, self._combine, self._gather = partition, combine, gather
         self._data, self._commits = Folder(spark, f"{root}/data"), Folder(spark, f"{root}/commits")
         self._numbers = Folder(spark, f"{root}/loads")
 
@@ -102,7 +105,8 @@ class LoadTable:
         if self._has(load):
             return
         contents = {name: {} for name in opening} | self._contents()
-        for name, folders in self._write(self._combine(rows) if self._combine else rows).items():
+        written = self._write(self._combine(rows) if self._combine else rows, self._gather)
+        for name, folders in written.items():
             contents[name] = contents.get(name, {}) | folders
         if due := [name for name, folders in contents.items() if self._is_due(folders)]:
             contents |= self._write(self._read(contents, due))
@@ -151,10 +155,11 @@ class LoadTable:
         paths = (literal_path(f"{self._data.uri}/{folder}") for folder in folders)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame) -> Contents:
+    def _write(self, rows: DataFrame, gather: bool = True) -> Contents:
         write = uuid.uuid4().hex
-        parted = rows.withColumn("part", self._partition).hint("rebalance", "part")
-        parted.write.partitionBy("part").parquet(f"{self._data.uri}/{write}")
+        parted = rows.withColumn("part", self._partition)
+        gathered = parted.hint("rebalance", "part") if gather else parted
+        gathered.write.partitionBy("part").parquet(f"{self._data.uri}/{write}")
         return self._written(write)
 
     def _written(self, write: str) -> Contents:

@@ -36,4 +36,4 @@ def _cut_into_lots(job: StreamJob, folder: str, table: str, lots: int, path: str
     optional = OPTIONAL_COLUMNS.get(table, {}).keys() - set(rows.columns)
     columns = (column for column in job.inputs[table] if column not in optional)
     lot = F.floor(place * lots / longest_file).alias("lot")
-    rows.select(*columns, lot).write.partitionBy("lot").parquet(path)
+    rows.select(*columns, lot).write.option("compression", "zstd").partitionBy("lot").parquet(path)

@@ -14,13 +14,17 @@ from weektally.model import (
     table_schema,
 )
 from weektally.operators.hot_keys import keep_first
+from weektally.operators.ranges import combine_in_ranges, sum_in_ranges
 from weektally.plans.report import build_report
-from weektally.session import staging, work_folder
+from weektally.session import work_folder
 from weektally.sinks.load_table import DEFAULT_BUCKETS, LoadTable, bucket_of
 from weektally.sources.tables import read_table
 from weektally.streaming.jobs import StreamJob
 from weektally.streaming.replay import replay
 
+# The keys of a batch of at most this many rows are sent to every executor.
+SMALL_BATCH_ROWS = 100_000
+
 
 class LiveReport(StreamJob):
     """Keeps the report on the newest week current. Rows of older weeks change nothing."""
@@ -60,28 +64,36 @@ class DistinctRows(StreamJob):
 
     The table is its own memory, and a batch is compared only with the weeks that it has rows for.
     A small batch filters those weeks as they are scanned, so a late row shuffles no stored week.
+    The batch and the stored keys then meet in one shuffle, which also orders the rows for storing.
     A correction with another tier or flag is a new row.
     """
 
     inputs = {"connections": tuple(TABLES["connections"])}
-    identity = (*CONNECTION_KEYS, "week_end", "tier", "active")
+    # In this order a task writes to few weeks, and an application's name repeats and compresses.
+    identity = ("week_end", "app_id", "account_id", "tier", "active")
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         schema = table_schema("connections")
-        self._table = LoadTable(spark, f"{root}/rows", schema, F.col("week_end"))
+        self._table = LoadTable(spark, f"{root}/rows", schema, F.col("week_end"), gather=False)
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        with staging(self.spark) as hold:
-            arrived = hold(keep_first(batch, self.identity, ["loaded_at"]))
-            stored = self._table.read(self._table.partitions_of(arrived))
-            seen = self._matching(stored, arrived, "left_semi")
-            self._table.add(load, self._matching(arrived, seen, "left_anti"))
+        stored = self._table.read(self._table.partitions_of(batch)).select(*self.identity)
+        if batch.count() <= SMALL_BATCH_ROWS:
+            stored = self._matching(stored, batch)
+        both = batch.withColumn("is_new", F.lit(True)).unionByName(
+            stored.withColumn("is_new", F.lit(False)), allowMissingColumns=True
+        )
+        first = combine_in_ranges(both, self.identity, self._earliest)
+        self._table.add(load, first.where("is_new").drop("is_new"))
+
+    def _earliest(self, rows: DataFrame) -> DataFrame:
+        return keep_first(rows, self.identity, ["is_new", "loaded_at"])
 
-    def _matching(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    def _matching(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         theirs = others.select(*(F.col(name).alias(f"their_{name}") for name in self.identity))
         equal = [F.col(name).eqNullSafe(F.col(f"their_{name}")) for name in self.identity]
-        return rows.join(theirs, equal, how)
+        return rows.join(F.broadcast(theirs), equal, "left_semi")
 
     def rows(self) -> DataFrame:
         return self._table.read()
@@ -132,10 +144,11 @@ def stream_snapshot_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replay the snapshots into a table without repeats, and return its totals per week."""
     job = DistinctRows(spark, work_folder(spark, "distinct-rows"))
     replay(job, sf_dir)
-    weeks = job.rows().groupBy("week_end")
+    rows = job.rows().select("week_end", "account_id", "active", F.lit(1).alias("n_rows"))
+    weeks = sum_in_ranges(rows, ["week_end", "account_id"]).groupBy("week_end")
     return weeks.agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("account_id").alias("n_accounts"),
+        sum_or_zero("n_rows").alias("n_rows"),
+        F.count("account_id").alias("n_accounts"),
         sum_or_zero("active").alias("active_sum"),
     )
 
