@@ -1,7 +1,11 @@
+import re
 from datetime import timedelta
 
+from tests.compare import rows_of
 from tests.sample_rows import app, connection, frame, week
-from weektally.quality.profile import latest_ready_report
+from tests.test_plans import plan_of
+from weektally.operators import ranges
+from weektally.quality.profile import latest_ready_report, profile_snapshots
 
 
 def test_stray_incomplete_and_doubled_snapshots_are_passed_over(spark):
@@ -12,3 +16,14 @@ def test_stray_incomplete_and_doubled_snapshots_are_passed_over(spark):
     connections = frame(spark, "connections", sound + incomplete + doubled + stray)
     report = latest_ready_report(connections, frame(spark, "apps", [app()]))
     assert report.collect() == [(week(0), "App 1", "A1", "t1", 5, 5, 0, 0)]
+
+
+def test_a_large_snapshot_is_cut_into_many_tasks_before_any_is_counted(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "ROWS_PER_TASK", 100)
+    odd = connection(app_id=2, tier=None, active=7)
+    links = frame(spark, "connections", [connection(), connection(), odd, connection(app_id=None)])
+    connections = spark.range(1000).toDF("account_id").crossJoin(links.drop("account_id"))
+    profile = profile_snapshots(connections, frame(spark, "apps", [app()]))
+    _, n_tasks, before_the_cut = re.split(r"rangepartitioning\(.*, (\d+)\)", plan_of(profile))
+    assert int(n_tasks) >= 40 and not re.search("Aggregate.*account_id", before_the_cut)
+    assert rows_of(profile) == [(week(0), 4000, 1000, 1000, 1000, 1000, 1000, None, False)]

@@ -14,6 +14,7 @@ from weektally.functions.measures import (
     sum_or_zero,
 )
 from weektally.model import CONNECTION_KEYS, TIERS
+from weektally.operators.ranges import sum_in_ranges
 from weektally.operators.snapshots import WEEK, latest_week
 from weektally.plans.report import build_report, tier_sums
 from weektally.sources.tables import read_table, read_tables
@@ -27,13 +28,18 @@ def profile_snapshots(connections: DataFrame, apps: DataFrame) -> DataFrame:
     A snapshot is ``ready`` if it is dated on a Sunday, at most a tenth of its rows repeat a
     connection, and it has at least four fifths of the rows of the week before, if there is one.
     """
-    keyed = all_present("app_id", "account_id")
-    per_connection = connections.groupBy("week_end", "app_id", "account_id").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(~keyed).alias("null_keys"),
-        F.when(keyed, F.count("*") - 1).otherwise(0).alias("surplus_rows"),
-        F.count_if(in_other_tier()).alias("other_tiers"),
-        F.count_if(has_odd_flag()).alias("odd_flags"),
+    keys = ("week_end", "app_id", "account_id")
+    flagged = connections.select(
+        *keys,
+        F.lit(1).alias("n_rows"),
+        in_other_tier().cast("int").alias("other_tiers"),
+        has_odd_flag().cast("int").alias("odd_flags"),
+    )
+    keyed, n_rows = all_present("app_id", "account_id"), F.col("n_rows")
+    per_connection = (
+        sum_in_ranges(flagged, keys)
+        .withColumn("null_keys", F.when(keyed, 0).otherwise(n_rows))
+        .withColumn("surplus_rows", F.when(keyed, n_rows - 1).otherwise(0))
     )
     counts = ("n_rows", "null_keys", "surplus_rows", "other_tiers", "odd_flags")
     sums = [F.sum(name).alias(name) for name in counts]
@@ -45,10 +51,10 @@ def profile_snapshots(connections: DataFrame, apps: DataFrame) -> DataFrame:
         .agg(*sums)
         .join(registered, "app_id", "left")
         .groupBy("week_end")
-        .agg(*sums, sum_or_zero(F.when(unknown, F.col("n_rows"))).alias("unknown_apps"))
+        .agg(*sums, sum_or_zero(F.when(unknown, n_rows)).alias("unknown_apps"))
     )
 
-    weekday, n_rows = F.dayofweek("week_end"), F.col("n_rows")
+    weekday = F.dayofweek("week_end")
     same_weekday = Window.partitionBy(weekday).orderBy("week_end")
     follows = F.date_diff("week_end", F.lag("week_end").over(same_weekday)) == WEEK
     ready = (
