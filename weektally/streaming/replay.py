@@ -1,11 +1,11 @@
 """Feeding stored tables to a streaming job, to try it on history."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weektally.model import OPTIONAL_COLUMNS
 from weektally.session import brief_folder
 from weektally.sources.tables import read_table
-from weektally.storage import Folder
 from weektally.streaming.jobs import StreamJob
 
 BATCH_BYTES = 64 << 30
@@ -17,23 +17,20 @@ def replay(job: StreamJob, folder: str, lots: int = 3, batch_bytes: int = BATCH_
     The rows land in ``lots``, each with the next stretch of every stored file. For each lot the job
     starts anew from its checkpoint, works in batches of about ``batch_bytes`` at most, and stops.
     """
-    with brief_folder(job.spark) as scratch:
-        staging = Folder(job.spark, scratch)
-        for table in job.inputs:
-            _cut_into_lots(job, folder, table, lots, f"{scratch}/waiting/{table}")
-            Folder(job.spark, f"{scratch}/landing/{table}").create()
-        options = {"maxBytesPerTrigger": batch_bytes, "recursiveFileLookup": "true"}
+    waiting = {table: _cut_into_lots(job, folder, table, lots) for table in job.inputs}
+    options = {"maxBytesPerTrigger": batch_bytes, "recursiveFileLookup": "true"}
+    with brief_folder(job.spark) as landing:
         for lot in range(lots):
-            for table in job.inputs:
-                if staging.has(waiting := f"waiting/{table}/lot={lot}"):
-                    staging.rename(waiting, f"landing/{table}/{lot}")
-            job.start(f"{scratch}/landing", **options).awaitTermination()
+            for table, parts in waiting.items():
+                parts[lot].write.option("compression", "zstd").parquet(f"{landing}/{table}/{lot}")
+            job.start(landing, **options).awaitTermination()
 
 
-def _cut_into_lots(job: StreamJob, folder: str, table: str, lots: int, path: str) -> None:
+def _cut_into_lots(job: StreamJob, folder: str, table: str, lots: int) -> list[DataFrame]:
+    """Each lot is a filter: to write them all at once, a task would sort all rows that it reads."""
     rows, place = read_table(job.spark, folder, table), F.col("_metadata.row_index")
     longest_file = (rows.select(place.alias("place")).agg(F.max("place")).first()[0] or 0) + 1
     optional = OPTIONAL_COLUMNS.get(table, {}).keys() - set(rows.columns)
-    columns = (column for column in job.inputs[table] if column not in optional)
-    lot = F.floor(place * lots / longest_file).alias("lot")
-    rows.select(*columns, lot).write.option("compression", "zstd").partitionBy("lot").parquet(path)
+    columns = [column for column in job.inputs[table] if column not in optional]
+    lot = F.floor(place * lots / longest_file)
+    return [rows.where(lot == number).select(*columns) for number in range(lots)]
